@@ -87,7 +87,7 @@ def quarter_label(col: Column | str) -> Column:
 
 def days_floor(start: Column | str, end: Column | str) -> Column:
     """Whole days from ``start`` to ``end``, floored (signed); null if either is null."""
-    micros = F.timestampdiff("MICROSECOND", _col(start), _col(end))
+    micros = F.timestamp_diff("MICROSECOND", _col(start), _col(end))
     return F.floor(micros / F.lit(MICROS_PER_DAY)).cast("bigint")
 
 
