@@ -105,8 +105,8 @@ def current_raw_items(items: DataFrame, mapping: Mapping[str, str], as_of=None)
     return current.withColumn("row_ord", row_ord())
 
 
-def type_deals(raw: DataFrame, day_first: bool = False) -> DataFrame:
-    """Type raw deal values into the deals table columns."""
+def deal_columns(day_first: bool = False) -> dict[str, Column]:
+    """Typed deals columns as expressions over a row of raw mapped values."""
     typed: dict[str, Column] = {
         "row_ord": F.col("row_ord"),
         "item_id": F.col("item_id"),
@@ -121,11 +121,11 @@ def type_deals(raw: DataFrame, day_first: bool = False) -> DataFrame:
         typed[c] = parse_money(c)
     for c in DEAL_TRIMMED_COLUMNS:
         typed[c] = clean_label(c)
-    return raw.select(*[typed[c].alias(c) for c in DEALS_COLUMNS])
+    return {c: typed[c] for c in DEALS_COLUMNS}
 
 
-def type_work_orders(raw: DataFrame, day_first: bool = False) -> DataFrame:
-    """Type raw work-order values into the work-orders table columns."""
+def work_order_columns(day_first: bool = False) -> dict[str, Column]:
+    """Typed work-orders columns as expressions over a row of raw mapped values."""
     typed: dict[str, Column] = {c: F.col(c) for c in WORK_ORDERS_COLUMNS if c != "deal_code"}
     typed["deal_code"] = clean_label("name")
     for c in ORDER_DATE_COLUMNS:
@@ -135,7 +135,17 @@ def type_work_orders(raw: DataFrame, day_first: bool = False) -> DataFrame:
     for c in ORDER_TRIMMED_COLUMNS:
         if c != "deal_code":
             typed[c] = clean_label(c)
-    return raw.select(*[typed[c].alias(c) for c in WORK_ORDERS_COLUMNS])
+    return {c: typed[c] for c in WORK_ORDERS_COLUMNS}
+
+
+def type_deals(raw: DataFrame, day_first: bool = False) -> DataFrame:
+    """Type raw deal values into the deals table columns."""
+    return raw.select(*[e.alias(c) for c, e in deal_columns(day_first).items()])
+
+
+def type_work_orders(raw: DataFrame, day_first: bool = False) -> DataFrame:
+    """Type raw work-order values into the work-orders table columns."""
+    return raw.select(*[e.alias(c) for c, e in work_order_columns(day_first).items()])
 
 
 def normalize_deals(deal_items: DataFrame, mapping: Mapping[str, str] = DEAL_MAPPING, as_of=None) -> DataFrame:

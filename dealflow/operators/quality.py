@@ -117,25 +117,37 @@ def _null_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return counts.select("_rows", F.inline(per_column))
 
 
-def missing_profile(df: DataFrame, dataset: str, columns: Sequence[str] | None = None, with_position: bool = False) -> DataFrame:
-    """One 'missing_data' issue per column more than 5% null.
+def missing_issues(counts: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """'missing_data' issues from per-column null counts.
 
-    Severity uses the unrounded share: 'High' above 25, 'Medium' above 10,
-    else 'Low'; the share is shown rounded to 2 places, half to even.
+    ``counts`` has dataset, col_pos, column_name, nulls and _rows (table
+    rows).  A column is reported when more than 5% is null; severity uses
+    the unrounded share: 'High' above 25, 'Medium' above 10, else 'Low'.
+    The share is shown rounded to 2 places, half to even.
     """
-    columns = list(columns or df.columns)
-    counts = _null_counts(df, columns)
     pct = F.lit(100.0) * F.col("nulls") / F.col("_rows")
     severity = (
         F.when(pct > MISSING_HIGH_PCT, F.lit("High"))
         .when(pct > MISSING_MEDIUM_PCT, F.lit("Medium"))
         .otherwise(F.lit("Low"))
     )
-    out = counts.where((F.col("_rows") > 0) & (pct > MISSING_REPORT_PCT)).select(
-        *_issue(dataset, "missing_data", F.col("column_name"), F.col("nulls"), F.bround(pct, 2), F.lit(None), severity),
-        F.col("col_pos"),
+    return counts.where((F.col("_rows") > 0) & (pct > MISSING_REPORT_PCT)).select(
+        F.col("dataset"),
+        F.lit("missing_data").alias("issue_type"),
+        F.col("column_name"),
+        F.col("nulls").cast("bigint").alias("issue_count"),
+        F.bround(pct, 2).alias("missing_percentage"),
+        F.lit(None).cast("string").alias("affected_values"),
+        severity.alias("severity"),
+        *keep,
     )
-    return out if with_position else out.drop("col_pos")
+
+
+def missing_profile(df: DataFrame, dataset: str, columns: Sequence[str] | None = None, with_position: bool = False) -> DataFrame:
+    """One 'missing_data' issue per column of ``df`` more than 5% null (see :func:`missing_issues`)."""
+    columns = list(columns or df.columns)
+    counts = _null_counts(df, columns).withColumn("dataset", F.lit(dataset))
+    return missing_issues(counts, keep=("col_pos",) if with_position else ())
 
 
 def join_fanout(work_orders: DataFrame) -> DataFrame:

@@ -1,0 +1,190 @@
+"""Streaming figures kept over each item's current version: monthly revenue and missing values.
+
+Landed rows are cleaned on the JVM side; per item, a small Python state
+function keeps the key of the version currently counted and emits signed
+delta rows when a newer version replaces it (a late older version emits
+nothing).  The deltas go to a Parquet file sink with exactly-once commits, and
+the maintained result is their sum, so it does not depend on batching,
+arrival order or restarts.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from dealflow.functions.dates import month_label
+from dealflow.functions.dates import parse_date_text
+from dealflow.functions.numbers import parse_money
+from dealflow.operators import quality
+from dealflow.operators.cleaning import deal_columns, extract_targets, work_order_columns
+from dealflow.schemas import DEAL_MAPPING, DEALS_COLUMNS, ORDER_MAPPING, WORK_ORDERS_COLUMNS
+from dealflow.sources.landed import row_ord, stream_landed
+from dealflow.streaming.runner import start
+
+MONEY_UNITS = 10_000  # decimal(18,4) amounts travel as whole ten-thousandths
+
+def fetched_micros() -> Column:
+    """Fetch time as microseconds since 1970-01-01, zone-free."""
+    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col("fetched_at"))
+
+
+def _version_cols() -> list[Column]:
+    return [
+        fetched_micros().alias("fetched_us"),
+        "page_id",
+        "pos",
+        (F.col("state") == "active").alias("active"),
+    ]
+
+
+def _newest(pdfs: Iterator[pd.DataFrame]):
+    best = None
+    for pdf in pdfs:
+        for row in pdf.itertuples(index=False):
+            k = (int(row.fetched_us), int(row.page_id), int(row.pos))
+            if best is None or k > best[0]:
+                best = (k, row)
+    return best
+
+
+# Monthly revenue -----------------------------------------------------------
+
+REVENUE_DELTA_SCHEMA = "month_start date, billed_units bigint, rows_delta int"
+REVENUE_STATE_SCHEMA = "fetched_us long, page_id long, pos int, month string, units long, counted boolean"
+
+
+def _revenue_step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    best = _newest(batches)
+    out = []
+    if best is not None:
+        k, row = best
+        old = state.get if state.exists else None
+        if old is None or k > (old[0], old[1], old[2]):
+            if old is not None and old[5] and old[3] is not None:
+                out.append((pd.Timestamp(old[3]).date(), -(old[4] or 0), -1))
+            month = None if pd.isna(row.month_start) else pd.Timestamp(row.month_start).date().isoformat()
+            units = None if pd.isna(row.billed_units) else int(row.billed_units)
+            counted = bool(row.active)
+            if counted and month is not None:
+                out.append((pd.Timestamp(month).date(), units or 0, 1))
+            state.update((k[0], k[1], k[2], month, units, counted))
+    yield pd.DataFrame(out, columns=["month_start", "billed_units", "rows_delta"])
+
+
+def start_monthly_revenue(
+    spark: SparkSession, order_items_path: str, output: str, checkpoint: str, max_files_per_trigger: int | None = None, **trigger
+) -> StreamingQuery:
+    """Keep billed totals per PO month over each work order's current active version."""
+    items = stream_landed(spark, order_items_path, "order_items", max_files_per_trigger)
+    narrow = extract_targets(
+        items,
+        {"po_date": ORDER_MAPPING["po_date"], "billed_value_excl_gst": ORDER_MAPPING["billed_value_excl_gst"]},
+    )
+    rows = narrow.select(
+        "item_id",
+        *_version_cols(),
+        F.trunc(parse_date_text("po_date").cast("date"), "month").alias("month_start"),
+        (parse_money("billed_value_excl_gst") * F.lit(MONEY_UNITS)).cast("bigint").alias("billed_units"),
+    )
+    deltas = rows.groupBy("item_id").applyInPandasWithState(
+        _revenue_step, REVENUE_DELTA_SCHEMA, REVENUE_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    )
+    writer = deltas.writeStream.format("parquet").option("path", output).outputMode("append")
+    return start(writer, checkpoint, **trigger)
+
+
+def read_monthly_revenue(spark: SparkSession, output: str) -> DataFrame:
+    """Monthly billed totals: month_start, month_year, billed."""
+    deltas = spark.read.schema(REVENUE_DELTA_SCHEMA).parquet(output)
+    totals = deltas.groupBy("month_start").agg(
+        F.sum("rows_delta").alias("_rows"), F.sum(F.col("billed_units").cast("decimal(38,0)")).alias("_units")
+    )
+    return totals.where(F.col("_rows") > 0).select(
+        "month_start",
+        month_label("month_start").alias("month_year"),
+        (F.coalesce(F.col("_units"), F.lit(0)) / F.lit(MONEY_UNITS)).cast("double").alias("billed"),
+    ).orderBy("month_start")
+
+
+# Missing-value profile -------------------------------------------------------
+
+PROFILE_DELTA_SCHEMA = "dataset string, rows_delta int, nulls_delta array<int>"
+PROFILE_STATE_SCHEMA = "fetched_us long, page_id long, pos int, flags string, counted boolean"
+
+
+def _profile_step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    dataset = key[0]
+    best = _newest(batches)
+    out = []
+    if best is not None:
+        k, row = best
+        old = state.get if state.exists else None
+        if old is None or k > (old[0], old[1], old[2]):
+            if old is not None and old[4]:
+                out.append((dataset, -1, [-int(c) for c in old[3]]))
+            flags = "".join("1" if f else "0" for f in row.null_flags)
+            counted = bool(row.active)
+            if counted:
+                out.append((dataset, 1, [int(c) for c in flags]))
+            state.update((k[0], k[1], k[2], flags, counted))
+    yield pd.DataFrame(out, columns=["dataset", "rows_delta", "nulls_delta"])
+
+
+def start_missing_profile(
+    spark: SparkSession,
+    deal_items_path: str,
+    order_items_path: str,
+    output: str,
+    checkpoint: str,
+    max_files_per_trigger: int | None = None,
+    **trigger,
+) -> StreamingQuery:
+    """Keep the per-column null counts of the current active deals and work orders."""
+    parts = []
+    for path, name, mapping, typed_columns, dataset in (
+        (deal_items_path, "deal_items", DEAL_MAPPING, deal_columns(), "Deals"),
+        (order_items_path, "order_items", ORDER_MAPPING, work_order_columns(), "Work Orders"),
+    ):
+        narrow = extract_targets(stream_landed(spark, path, name, max_files_per_trigger), mapping)
+        rows = narrow.withColumn("row_ord", row_ord()).select(
+            F.lit(dataset).alias("dataset"),
+            "item_id",
+            *_version_cols(),
+            F.array(*[e.isNull() for e in typed_columns.values()]).alias("null_flags"),
+        )
+        parts.append(rows)
+    deltas = parts[0].unionByName(parts[1]).groupBy("dataset", "item_id").applyInPandasWithState(
+        _profile_step, PROFILE_DELTA_SCHEMA, PROFILE_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    )
+    writer = deltas.writeStream.format("parquet").option("path", output).outputMode("append")
+    return start(writer, checkpoint, **trigger)
+
+
+def read_missing_profile(spark: SparkSession, output: str) -> DataFrame:
+    """The missing-value issues of the current tables, as :func:`dealflow.operators.quality.missing_profile` gives them."""
+    deltas = spark.read.schema(PROFILE_DELTA_SCHEMA).parquet(output)
+    rows = deltas.groupBy("dataset").agg(F.sum("rows_delta").cast("bigint").alias("_rows"))
+    nulls = (
+        deltas.select("dataset", F.posexplode("nulls_delta").alias("col_pos", "d"))
+        .groupBy("dataset", "col_pos")
+        .agg(F.sum("d").cast("bigint").alias("nulls"))
+    )
+    names = spark.createDataFrame(
+        [("Deals", i, c) for i, c in enumerate(DEALS_COLUMNS)] + [("Work Orders", i, c) for i, c in enumerate(WORK_ORDERS_COLUMNS)],
+        "dataset string, col_pos int, column_name string",
+    )
+    counts = nulls.join(rows, "dataset").join(F.broadcast(names), ["dataset", "col_pos"])
+    return quality.missing_issues(counts)
+
+
+# Executors need not have this package installed: the per-item state
+# functions above travel with the task, pickled by value.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
