@@ -21,7 +21,8 @@ SERIAL_MAX = 2958465
 
 _NUMERIC = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
 _ISO = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}([T ][0-9]{1,2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)?$"
-_ZONE_SUFFIX = r"(Z|[+-][0-9]{2}(:?[0-9]{2})?)$"
+# Date and optional time at the start of ISO text; any zone offset after it is dropped.
+_ISO_LOCAL = r"^([0-9]{4}-[0-9]{1,2}-[0-9]{1,2}([T ][0-9]{1,2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?)?)"
 _SLASH = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
 
 # Written forms tried, in order, after serials, ISO text and slashed
@@ -62,7 +63,7 @@ def parse_date_text(col: Column | str, day_first: bool = False) -> Column:
     ``day_first``), taking the other reading when the first is impossible.
     """
     s = strip_whitespace(_col(col))
-    iso = F.regexp_replace(s, _ZONE_SUFFIX, "").try_cast("timestamp_ntz")
+    iso = F.regexp_extract(s, _ISO_LOCAL, 1).try_cast("timestamp_ntz")
     month_first = _on_date(s, "M/d/yyyy")
     day_first_ = _on_date(s, "d/M/yyyy")
     slashed = F.coalesce(day_first_, month_first) if day_first else F.coalesce(month_first, day_first_)

@@ -425,3 +425,9 @@ def current_items_upsert(spark: SparkSession, root: str) -> DataFrame:
     snapshot.current_items_merge(spark, table, deal_items=t.deal_items)
     snapshot.current_items_merge(spark, table, order_items=t.order_items)
     return snapshot.current_items(spark, table)
+
+
+def win_probability_model(spark: SparkSession, root: str) -> DataFrame:
+    from dealflow.operators.model import win_probability_model as fit_and_score
+
+    return fit_and_score(_deals(_tables(spark, root)))
