@@ -5,14 +5,23 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from dealflow.functions.sqltext import ident, quote
 
-def cell_ids(cells: Column | str) -> Column:
+
+def cell_ids(cells: str) -> Column:
     """The ids of a cell list, in order; compute once and share between lookups."""
-    c = F.col(cells) if isinstance(cells, str) else cells
-    return F.transform(c, lambda x: x["id"])
+    return F.expr(f"transform({ident(cells)}, x -> x.id)")
+
+
+def cell_value_sql(cells: str, ids: str, cell_id: str) -> str:
+    """SQL for the value of the first cell whose id equals ``cell_id`` exactly."""
+    cell = f"get({ident(cells)}, array_position({ident(ids)}, {quote(cell_id)}) - 1)"
+    is_date = f"coalesce(instr({cell}.type, 'date') > 0, false)"
+    has_date = f"coalesce(array_contains(json_object_keys({cell}.value), 'date'), false)"
+    return f"CASE WHEN {is_date} AND {has_date} THEN get_json_object({cell}.value, '$.date') ELSE nullif({cell}.text, '') END"
 
 
-def cell_value(cells: Column | str, ids: Column | str, cell_id: str) -> Column:
+def cell_value(cells: str, ids: str, cell_id: str) -> Column:
     """Value of the first cell whose id equals ``cell_id`` exactly.
 
     A cell whose type contains 'date' and whose value is a JSON object with a
@@ -20,13 +29,4 @@ def cell_value(cells: Column | str, ids: Column | str, cell_id: str) -> Column:
     including one with broken JSON, gives its display text, with '' as null.
     A missing cell gives null.
     """
-    c = F.col(cells) if isinstance(cells, str) else cells
-    i = F.col(ids) if isinstance(ids, str) else ids
-    cell = F.get(c, F.array_position(i, F.lit(cell_id)) - 1)
-    is_date = F.coalesce(F.instr(cell["type"], "date") > 0, F.lit(False))
-    has_date_key = F.coalesce(
-        F.array_contains(F.json_object_keys(cell["value"]), F.lit("date")), F.lit(False)
-    )
-    return F.when(is_date & has_date_key, F.get_json_object(cell["value"], "$.date")).otherwise(
-        F.nullif(cell["text"], F.lit(""))
-    )
+    return F.expr(cell_value_sql(cells, ids, cell_id))

@@ -11,7 +11,8 @@ import datetime as dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from dealflow.functions.text import strip_whitespace
+from dealflow.functions.sqltext import quote, sql_of
+from dealflow.functions.text import strip_sql
 
 # Spreadsheet serial numbers count days from this date.
 SERIAL_EPOCH = "1899-12-30"
@@ -43,16 +44,33 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _on_date(text: Column, fmt: str) -> Column:
-    return F.try_to_date(text, fmt).cast("timestamp_ntz")
+def _on_date_sql(s: str, fmt: str) -> str:
+    return f"CAST(try_to_date({s}, {quote(fmt)}) AS TIMESTAMP_NTZ)"
 
 
-def serial_to_timestamp(number_text: Column) -> Column:
-    """Spreadsheet serial (days since 1899-12-30, truncated toward zero)."""
-    n = number_text.try_cast("double")
-    # Casting to int truncates toward zero; the guard keeps years 1 to 9999.
-    days = F.when((n > SERIAL_MIN - 1) & (n < SERIAL_MAX + 1), n.cast("int"))
-    return F.date_add(F.lit(SERIAL_EPOCH).cast("date"), days).cast("timestamp_ntz")
+def date_sql(e: str, day_first: bool = False) -> str:
+    """SQL parsing mixed date text ``e`` to timestamp_ntz (see :func:`parse_date_text`)."""
+    s = strip_sql(e)
+    n = f"try_cast({s} AS DOUBLE)"
+    serial = (
+        f"CAST(date_add(DATE'{SERIAL_EPOCH}', CASE WHEN {n} > {SERIAL_MIN - 1} AND {n} < {SERIAL_MAX + 1} "
+        f"THEN CAST({n} AS INT) END) AS TIMESTAMP_NTZ)"
+    )
+    iso = f"try_cast(regexp_extract({s}, {quote(_ISO_LOCAL)}, 1) AS TIMESTAMP_NTZ)"
+    first, second = ("d/M/yyyy", "M/d/yyyy") if day_first else ("M/d/yyyy", "d/M/yyyy")
+    slashed = f"coalesce({_on_date_sql(s, first)}, {_on_date_sql(s, second)})"
+    written = "coalesce(" + ", ".join(_on_date_sql(s, f) for f in WRITTEN_DATE_FORMATS) + ")"
+    return (
+        f"CASE WHEN {s} RLIKE {quote(_NUMERIC)} THEN {serial} "
+        f"WHEN {s} RLIKE {quote(_ISO)} THEN {iso} "
+        f"WHEN {s} RLIKE {quote(_SLASH)} THEN {slashed} "
+        f"ELSE {written} END"
+    )
+
+
+def serial_to_timestamp(number_text: str) -> Column:
+    """Spreadsheet serial (days since 1899-12-30, truncated toward zero) of a numeric-text column."""
+    return F.expr(date_sql(sql_of(number_text)))
 
 
 def parse_date_text(col: Column | str, day_first: bool = False) -> Column:
@@ -62,18 +80,7 @@ def parse_date_text(col: Column | str, day_first: bool = False) -> Column:
     and drop any zone offset.  Slashed dates read month first (day first when
     ``day_first``), taking the other reading when the first is impossible.
     """
-    s = strip_whitespace(_col(col))
-    iso = F.regexp_extract(s, _ISO_LOCAL, 1).try_cast("timestamp_ntz")
-    month_first = _on_date(s, "M/d/yyyy")
-    day_first_ = _on_date(s, "d/M/yyyy")
-    slashed = F.coalesce(day_first_, month_first) if day_first else F.coalesce(month_first, day_first_)
-    written = F.coalesce(*[_on_date(s, f) for f in WRITTEN_DATE_FORMATS])
-    return (
-        F.when(s.rlike(_NUMERIC), serial_to_timestamp(s))
-        .when(s.rlike(_ISO), iso)
-        .when(s.rlike(_SLASH), slashed)
-        .otherwise(written)
-    )
+    return F.expr(date_sql(sql_of(col), day_first))
 
 
 def month_label(col: Column | str) -> Column:

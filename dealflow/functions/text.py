@@ -5,16 +5,36 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from dealflow.functions.sqltext import quote, sql_of
+
 # Unicode whitespace (Java's Unicode-aware \s) plus the ASCII information
 # separators U+001C..U+001F, which Python's str.strip also removes.
 _WS = r"[\s\x{1C}-\x{1F}]"
-_EDGE_WS = rf"(?U)^{_WS}+|{_WS}+$"
+EDGE_WHITESPACE = rf"(?U)^{_WS}+|{_WS}+$"
+
+# Closure-probability synonyms (trimmed, lower-cased) and their standard label.
+PROBABILITY_LABELS = {"high": "High", "medium": "Medium", "med": "Medium", "low": "Low", "": "Unknown"}
+
+
+def strip_sql(e: str) -> str:
+    """SQL removing all leading and trailing Unicode whitespace of ``e``."""
+    return f"regexp_replace({e}, {quote(EDGE_WHITESPACE)}, '')"
+
+
+def clean_label_sql(e: str) -> str:
+    """SQL: null or '' gives null; otherwise surrounding whitespace removed."""
+    return f"CASE WHEN {e} IS NULL OR {e} = '' THEN NULL ELSE {strip_sql(e)} END"
+
+
+def probability_sql(e: str) -> str:
+    """SQL mapping a closure-probability label to High, Medium, Low or Unknown."""
+    cases = " ".join(f"WHEN {quote(k)} THEN {quote(v)}" for k, v in PROBABILITY_LABELS.items())
+    return f"CASE WHEN {e} IS NULL THEN 'Unknown' ELSE coalesce(CASE lower({strip_sql(e)}) {cases} END, {e}) END"
 
 
 def strip_whitespace(col: Column | str) -> Column:
     """Remove all leading and trailing Unicode whitespace; null stays null."""
-    c = F.col(col) if isinstance(col, str) else col
-    return F.regexp_replace(c, _EDGE_WS, "")
+    return F.expr(strip_sql(sql_of(col)))
 
 
 def blank_to_null(col: Column | str) -> Column:
@@ -29,7 +49,7 @@ def clean_label(col: Column | str) -> Column:
     Text made only of whitespace becomes '' and stays non-null.  Case and
     inner characters are kept.
     """
-    return strip_whitespace(blank_to_null(col))
+    return F.expr(clean_label_sql(sql_of(col)))
 
 
 def standardize_probability_label(col: Column | str) -> Column:
@@ -38,13 +58,4 @@ def standardize_probability_label(col: Column | str) -> Column:
     Case and surrounding whitespace are ignored for the mapping; any other
     label is returned exactly as given.
     """
-    c = F.col(col) if isinstance(col, str) else col
-    key = F.lower(strip_whitespace(c))
-    return (
-        F.when(c.isNull(), F.lit("Unknown"))
-        .when(key == "high", F.lit("High"))
-        .when(key.isin("medium", "med"), F.lit("Medium"))
-        .when(key == "low", F.lit("Low"))
-        .when(key == "", F.lit("Unknown"))
-        .otherwise(c)
-    )
+    return F.expr(probability_sql(sql_of(col)))
