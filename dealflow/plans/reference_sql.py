@@ -394,6 +394,197 @@ APPLY_FILTERS_SQL = _with(
 )
 
 
+_SCAN_BODY = BOARD_ITEMS_SCAN_SQL
+
+
+def _extract_cells_body() -> str:
+    parts = []
+    for board, mapping in (("deals", DEAL_MAPPING), ("work_orders", ORDER_MAPPING)):
+        cells = ", ".join(f"list_filter(column_values, lambda x: x.id = '{cid}')[1] AS c_{t}" for t, cid in mapping.items())
+        values = ", ".join(f"{_cell_value('c_' + t)} AS {t}" for t in mapping)
+        names = ", ".join(mapping)
+        parts.append(
+            f"""SELECT board, row_ord, target_column, value FROM (
+  SELECT board, row_ord, {values} FROM (SELECT board, row_ord, {cells} FROM scan WHERE board = '{board}')
+) UNPIVOT INCLUDE NULLS (value FOR target_column IN ({names}))"""
+        )
+    return f"WITH scan AS ({_SCAN_BODY}),\ncells AS ({parts[0]}\nUNION ALL\n{parts[1]})\n"
+
+
+_CELLS = _extract_cells_body()
+EXTRACT_CELLS_SQL = _CELLS + "SELECT board, row_ord, target_column, value FROM cells"
+NORMALIZE_DATES_SQL = _CELLS + (
+    "SELECT board, row_ord, target_column, value, " + _date(_strip("value")) + " AS parsed FROM cells "
+    "WHERE target_column IN ('close_date', 'tentative_close_date', 'created_date', 'data_delivery_date', 'po_date')"
+)
+COERCE_NUMBERS_SQL = _CELLS + (
+    "SELECT board, row_ord, target_column, value, " + _money(_strip("value")) + " AS number FROM cells "
+    "WHERE target_column IN ('deal_value', 'amount_excl_gst', 'amount_incl_gst', 'billed_value_excl_gst', 'collected_amount')"
+)
+CLEAN_TEXT_SQL = _CELLS + (
+    "SELECT board, row_ord, target_column, value, " + _label("value") + " AS cleaned FROM ("
+    "SELECT * FROM cells WHERE (board = 'deals' AND target_column IN ('owner_code', 'client_code', 'product_deal', 'sector')) "
+    "OR (board = 'work_orders' AND target_column IN ('customer_code', 'sector', 'type_of_work')) "
+    "UNION ALL SELECT board, row_ord, 'deal_code', name FROM scan WHERE board = 'work_orders')"
+)
+STANDARDIZE_PROBABILITY_SQL = _CELLS + (
+    "SELECT row_ord, value, " + _probability("value") + " AS probability FROM cells "
+    "WHERE board = 'deals' AND target_column = 'closure_probability'"
+)
+
+
+def _rejects(board: str, table: str, mapping, dates, money) -> str:
+    raw = _current_raw(table, mapping)
+    checks = " UNION ALL ".join(
+        f"SELECT item_id, '{c}' AS column_name, {c} AS raw_value, "
+        f"{_date(_strip(c)) if c in dates else _money(_strip(c))} IS NULL AS bad FROM raw"
+        for c in list(dates) + list(money)
+    )
+    return f"""SELECT '{board}' AS board, item_id, column_name, raw_value FROM (
+  WITH raw AS ({raw}) {checks}
+) WHERE raw_value IS NOT NULL AND {_strip('raw_value')} <> '' AND bad"""
+
+
+CLEANING_REJECTS_SQL = (
+    _rejects("deals", "deal_items", DEAL_MAPPING, DEAL_DATE_COLUMNS, ("deal_value",))
+    + "\nUNION ALL\n"
+    + _rejects("work_orders", "order_items", ORDER_MAPPING, ORDER_DATE_COLUMNS, ORDER_MONEY_COLUMNS)
+)
+
+_MAPPING_ROWS = ", ".join(
+    [f"('deals', '{t}', '{c}')" for t, c in DEAL_MAPPING.items()] + [f"('work_orders', '{t}', '{c}')" for t, c in ORDER_MAPPING.items()]
+)
+COLUMN_MAPPING_CHECK_SQL = f"""SELECT m.board, m.target_column, m.column_id, c.type AS catalogue_type,
+  CASE WHEN c.type IS NULL THEN 'missing'
+       WHEN m.target_column IN ('close_date', 'tentative_close_date', 'created_date', 'data_delivery_date', 'po_date')
+            AND NOT contains(c.type, 'date') THEN 'type_mismatch'
+       WHEN m.target_column IN ('deal_value', 'amount_excl_gst', 'amount_incl_gst', 'billed_value_excl_gst', 'collected_amount')
+            AND c.type <> 'numbers' THEN 'type_mismatch'
+       ELSE 'ok' END AS status
+FROM (VALUES {_MAPPING_ROWS}) m(board, target_column, column_id)
+LEFT JOIN board_columns c ON c.board = m.board AND c.column_id = m.column_id"""
+
+CURRENT_ITEMS_SQL = """SELECT board, item_id, name, fetched_at, updated_at, versions, column_values FROM (
+  SELECT *, count(DISTINCT fetched_at) OVER (PARTITION BY board, item_id) AS versions,
+    row_number() OVER (PARTITION BY board, item_id ORDER BY fetched_at DESC, page_id DESC, pos DESC) AS rn
+  FROM (SELECT 'deals' AS board, * FROM deal_items UNION ALL SELECT 'work_orders', * FROM order_items))
+WHERE rn = 1 AND state = 'active'"""
+
+_STATUS_VERSIONS = f"""SELECT item_id, fetched_at, status FROM (
+  SELECT item_id, fetched_at, {_cell_value("list_filter(column_values, lambda x: x.id = '" + DEAL_MAPPING["deal_status"] + "')[1]")} AS status,
+    row_number() OVER (PARTITION BY item_id, fetched_at ORDER BY page_id DESC, pos DESC) AS rn FROM deal_items) WHERE rn = 1"""
+DEAL_STATUS_HISTORY_SQL = f"""SELECT item_id, fetched_at AS valid_from, status,
+  lead(fetched_at) OVER (PARTITION BY item_id ORDER BY fetched_at) AS valid_to,
+  lead(fetched_at) OVER (PARTITION BY item_id ORDER BY fetched_at) IS NULL AS is_current
+FROM (SELECT *, lag(status) OVER (PARTITION BY item_id ORDER BY fetched_at) AS prev,
+        lag(fetched_at) OVER (PARTITION BY item_id ORDER BY fetched_at) AS prev_at FROM ({_STATUS_VERSIONS}))
+WHERE prev_at IS NULL OR prev IS DISTINCT FROM status"""
+
+DEAL_CHANGES_BETWEEN_SQL = f"""WITH b AS ({deals_sql(PREVIOUS_DEAL_FETCH_SQL)}),
+a AS ({deals_sql("(SELECT max(fetched_at) FROM deal_items)")})
+SELECT * FROM (
+  SELECT coalesce(a.item_id, b.item_id) AS item_id,
+    CASE WHEN b.item_id IS NULL THEN 'added' WHEN a.item_id IS NULL THEN 'removed'
+         WHEN a.deal_status IS DISTINCT FROM b.deal_status OR a.closure_probability IS DISTINCT FROM b.closure_probability
+           OR a.deal_value IS DISTINCT FROM b.deal_value OR a.deal_stage IS DISTINCT FROM b.deal_stage
+           OR a.close_date IS DISTINCT FROM b.close_date THEN 'changed' END AS change_type,
+    coalesce(a.deal_code, b.deal_code) AS deal_code, b.deal_status AS status_before, a.deal_status AS status_after,
+    b.deal_value AS value_before, a.deal_value AS value_after
+  FROM b FULL OUTER JOIN a ON a.item_id = b.item_id)
+WHERE change_type IS NOT NULL"""
+
+
+def _critical(table: str, analysis: str, fields) -> str:
+    parts = " UNION ALL ".join(
+        f"SELECT '{f}' AS field, count(*) FILTER (WHERE {f} IS NULL) AS nulls, count(*) AS total FROM {table}" for f in fields
+    )
+    return f"""SELECT '{analysis}' AS analysis, field, CAST(nulls AS BIGINT) AS null_count, CAST(total AS BIGINT) AS total_records,
+  CASE WHEN 100.0 * nulls / total > 10 THEN field || ': ' || format('{{:.1f}}', 100.0 * nulls / total) || '% missing (' || nulls || ' records)' END AS warning
+FROM ({parts}) WHERE nulls > 0"""
+
+
+CRITICAL_FIELD_NULLS_SQL = _with(
+    _critical("deals", "pipeline", ("deal_value", "closure_probability", "deal_stage", "close_date"))
+    + "\nUNION ALL\n"
+    + _critical("work_orders", "revenue", ("billed_value_excl_gst", "collected_amount", "po_date"))
+)
+
+
+def _positioned_missing(table: str, dataset: str, columns, block: int) -> str:
+    return f"SELECT *, {block} AS blk, list_position({list(columns)}, column_name) AS pos FROM ({_missing(table, dataset, columns)})"
+
+
+QUALITY_REPORT_SQL = _with(
+    f"""SELECT CAST(row_number() OVER (ORDER BY blk, pos) AS INTEGER) AS seq,
+  CAST(CASE severity WHEN 'High' THEN 1 WHEN 'Medium' THEN 2 ELSE 3 END AS INTEGER) AS severity_rank,
+  dataset, issue_type, column_name, issue_count, missing_percentage, affected_values, severity,
+  CASE issue_type
+    WHEN 'missing_data' THEN dataset || ' → `' || column_name || '`: ' || CAST(missing_percentage AS VARCHAR) || '% missing (' || issue_count || ' records)'
+    WHEN 'duplicates' THEN dataset || ' → Duplicates in `' || column_name || '`: ' || issue_count || ' rows (e.g., ' || affected_values || ')'
+    ELSE dataset || ' → ' || issue_count || ' deals have multiple work orders' END AS message
+FROM (
+  SELECT *, 0 AS blk, 0 AS pos FROM ({_duplicates('deals', 'Deals')})
+  UNION ALL {_positioned_missing('deals', 'Deals', DEALS_COLUMNS, 1)}
+  UNION ALL SELECT *, 2, 0 FROM ({_duplicates('work_orders', 'Work Orders')})
+  UNION ALL {_positioned_missing('work_orders', 'Work Orders', WORK_ORDERS_COLUMNS, 3)}
+  UNION ALL SELECT 'Join', 'one_to_many', 'deal_code', n, CAST(NULL AS DOUBLE), CAST(NULL AS VARCHAR), 'Medium', 4, 0
+    FROM (SELECT count(*) AS n FROM (SELECT deal_code FROM work_orders WHERE deal_code IS NOT NULL GROUP BY deal_code HAVING count(*) > 1)) WHERE n > 0
+)"""
+)
+
+OWNER_RISK_EXPOSURE_SQL = _with(
+    f"""SELECT owner, CAST(count(*) FILTER (WHERE risk_type = 'Stalled Deal') AS BIGINT) AS stalled_deals,
+  CAST(count(*) FILTER (WHERE risk_type = 'High Value Risk') AS BIGINT) AS high_value_risks,
+  CAST(count(*) FILTER (WHERE risk_type = 'Collection Risk') AS BIGINT) AS collection_risks,
+  CAST(count(*) AS BIGINT) AS total_risks
+FROM (
+  SELECT d.owner_code AS owner, r.risk_type FROM ({_STALLED_BODY} UNION ALL {_HIGH_VALUE_BODY}) r JOIN deals d ON d.row_ord = r.row_ord
+  UNION ALL
+  SELECT o.owner_code, r.risk_type FROM ({_COLLECTION_BODY}) r
+  JOIN (SELECT DISTINCT deal_code, owner_code FROM deals WHERE deal_code IS NOT NULL AND owner_code IS NOT NULL) o ON o.deal_code = r.id
+) WHERE owner IS NOT NULL GROUP BY owner"""
+)
+
+SNAPSHOT_REFRESH_SQL = _with(
+    f"""SELECT 'deals' AS table_name, (SELECT count(*) FROM deals) AS row_count, {AS_OF_SQL} AS last_updated
+UNION ALL SELECT 'work_orders', (SELECT count(*) FROM work_orders), {AS_OF_SQL}
+UNION ALL SELECT 'combined', (SELECT count(*) FROM deals), {AS_OF_SQL}
+UNION ALL SELECT 'quality', (SELECT count(*) FROM ({QUALITY_REPORT_SQL[QUALITY_REPORT_SQL.index('SELECT CAST(row_number()'):]})), {AS_OF_SQL}"""
+)
+
+_ALERT_VERSIONS = f"""SELECT item_id, fetched_at, {_label("name")} AS deal_code, billed,
+  coalesce(billed > 0 AND collected = 0, false) AS q
+FROM (SELECT item_id, fetched_at, name,
+        {_money(_strip(_cell_value("list_filter(column_values, lambda x: x.id = '" + ORDER_MAPPING["billed_value_excl_gst"] + "')[1]")))} AS billed,
+        {_money(_strip(_cell_value("list_filter(column_values, lambda x: x.id = '" + ORDER_MAPPING["collected_amount"] + "')[1]")))} AS collected,
+        row_number() OVER (PARTITION BY item_id, fetched_at ORDER BY page_id DESC, pos DESC) AS rn
+      FROM order_items) WHERE rn = 1"""
+STREAMING_COLLECTION_ALERTS_SQL = f"""SELECT item_id, fetched_at, deal_code, billed FROM (
+  SELECT *, lag(q) OVER (PARTITION BY item_id ORDER BY fetched_at) AS prev_q FROM ({_ALERT_VERSIONS}))
+WHERE q AND NOT coalesce(prev_q, false)"""
+
+FETCH_RUN_COMPLETENESS_SQL = """WITH RECURSIVE p AS (
+  SELECT *, corrupt_record IS NOT NULL OR coalesce(len(error_messages), 0) > 0 OR coalesce(board_count = 0, false) AS failed FROM board_pages),
+succ AS (
+  SELECT a.page_id, min(b.page_id) AS nxt FROM p a JOIN p b ON a.fetch_id = b.fetch_id AND a.next_cursor = b.request_cursor
+  GROUP BY a.page_id),
+starts AS (SELECT fetch_id, min(page_id) AS page_id FROM p WHERE request_cursor IS NULL GROUP BY fetch_id),
+walk(fetch_id, page_id) AS (
+  SELECT fetch_id, page_id FROM starts
+  UNION
+  SELECT w.fetch_id, s.nxt FROM walk w JOIN succ s ON s.page_id = w.page_id),
+reached AS (
+  SELECT w.fetch_id, count(*) AS pages_reached, coalesce(sum(p.item_count), 0) AS items_reached,
+    bool_or(s.nxt IS NULL AND p.next_cursor IS NULL) AS chain_ends, bool_or(p.failed) AS failed
+  FROM walk w JOIN p ON p.page_id = w.page_id LEFT JOIN succ s ON s.page_id = w.page_id GROUP BY w.fetch_id),
+runs AS (SELECT fetch_id, min(board) AS board, count(*) AS pages_landed FROM p GROUP BY fetch_id)
+SELECT r.fetch_id, r.board, CAST(r.pages_landed AS BIGINT) AS pages_landed, CAST(coalesce(x.pages_reached, 0) AS BIGINT) AS pages_reached,
+  CAST(coalesce(x.items_reached, 0) AS BIGINT) AS items_reached, coalesce(x.chain_ends, false) AS chain_ends,
+  coalesce(x.failed, false) AS failed,
+  coalesce(x.chain_ends, false) AND NOT coalesce(x.failed, false) AND coalesce(x.pages_reached, 0) = r.pages_landed AS complete
+FROM runs r LEFT JOIN reached x ON x.fetch_id = r.fetch_id"""
+
+
 def reference_queries() -> dict[str, str]:
     """Query name to reference SQL, for the queries whose result SQL states exactly."""
     return {
@@ -453,4 +644,21 @@ def reference_queries() -> dict[str, str]:
         "board_columns_scan": BOARD_COLUMNS_SCAN_SQL,
         "board_items_scan": BOARD_ITEMS_SCAN_SQL,
         "landing_reconciliation": LANDING_RECONCILIATION_SQL,
+        "extract_cells": EXTRACT_CELLS_SQL,
+        "normalize_dates": NORMALIZE_DATES_SQL,
+        "coerce_numbers": COERCE_NUMBERS_SQL,
+        "clean_text": CLEAN_TEXT_SQL,
+        "standardize_probability": STANDARDIZE_PROBABILITY_SQL,
+        "cleaning_rejects": CLEANING_REJECTS_SQL,
+        "column_mapping_check": COLUMN_MAPPING_CHECK_SQL,
+        "current_items_upsert": CURRENT_ITEMS_SQL,
+        "item_stream_ingest": CURRENT_ITEMS_SQL,
+        "deal_status_history": DEAL_STATUS_HISTORY_SQL,
+        "deal_changes_between": DEAL_CHANGES_BETWEEN_SQL,
+        "critical_field_nulls": CRITICAL_FIELD_NULLS_SQL,
+        "quality_report": QUALITY_REPORT_SQL,
+        "owner_risk_exposure": OWNER_RISK_EXPOSURE_SQL,
+        "snapshot_refresh": SNAPSHOT_REFRESH_SQL,
+        "streaming_collection_alerts": STREAMING_COLLECTION_ALERTS_SQL,
+        "fetch_run_completeness": FETCH_RUN_COMPLETENESS_SQL,
     }
