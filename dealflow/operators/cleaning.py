@@ -211,6 +211,15 @@ def _rejects(raw: DataFrame, board: str, dates, money, day_first: bool) -> DataF
     )
 
 
+def rejects_of_current(
+    deal_raw: DataFrame, order_raw: DataFrame, day_first: bool = False
+) -> DataFrame:
+    """Rejected date and money values of current raw items (see :func:`current_raw_items`)."""
+    deals = _rejects(deal_raw, DEALS_BOARD, DEAL_DATE_COLUMNS, DEAL_MONEY_COLUMNS, day_first)
+    orders = _rejects(order_raw, WORK_ORDERS_BOARD, ORDER_DATE_COLUMNS, ORDER_MONEY_COLUMNS, day_first)
+    return deals.unionByName(orders)
+
+
 def cleaning_rejects(
     deal_items: DataFrame,
     order_items: DataFrame,
@@ -223,14 +232,6 @@ def cleaning_rejects(
     Covers the current items of both boards; empty or missing cells are never
     listed, and neither are values that parse.
     """
-    deals = _rejects(
-        current_raw_items(deal_items, deal_mapping), DEALS_BOARD, DEAL_DATE_COLUMNS, DEAL_MONEY_COLUMNS, day_first
-    )
-    orders = _rejects(
-        current_raw_items(order_items, order_mapping),
-        WORK_ORDERS_BOARD,
-        ORDER_DATE_COLUMNS,
-        ORDER_MONEY_COLUMNS,
-        day_first,
+    return rejects_of_current(
+        current_raw_items(deal_items, deal_mapping), current_raw_items(order_items, order_mapping), day_first
     )
-    return deals.unionByName(orders)

@@ -408,7 +408,9 @@ def operational_metrics(spark: SparkSession, root: str) -> DataFrame:
 def snapshot_refresh(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)
     dest = work_folder(spark, "snapshot")
-    return snapshot.snapshot_refresh(spark, t.deal_items, t.order_items, dest, latest_fetch(t), board_pages=t.board_pages)
+    return snapshot.snapshot_refresh(
+        spark, t.deal_items, t.order_items, dest, latest_fetch(t), board_pages=t.board_pages, board_columns=t.board_columns
+    )
 
 
 def dashboard_refresh(spark: SparkSession, root: str) -> DataFrame:

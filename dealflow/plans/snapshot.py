@@ -17,12 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealflow.operators import quality
-from dealflow.operators.cleaning import (
-    cleaning_rejects,
-    extract_targets,
-    type_deals,
-    type_work_orders,
-)
+from dealflow.operators.cleaning import extract_targets, rejects_of_current, type_deals, type_work_orders
+from dealflow.operators.landing import landing_reconciliation
 from dealflow.operators.joins import join_deals_orders, rollup_work_orders
 from dealflow.operators.versions import active_only, newest_per_key
 from dealflow.plans import analyses
@@ -44,15 +40,17 @@ def _typed_from_state(state: DataFrame, typer) -> DataFrame:
     return typer(active_only(state).withColumn("row_ord", row_ord()))
 
 
-def _load_tables(deal_state: DataFrame, order_state: DataFrame) -> dict[str, DataFrame]:
-    deals = _typed_from_state(deal_state, type_deals)
-    work_orders = _typed_from_state(order_state, type_work_orders)
-    return {
+def _load_tables(deal_state: DataFrame, order_state: DataFrame) -> tuple[dict[str, DataFrame], list[DataFrame]]:
+    """The four snapshot tables from item state; typed tables are persisted as several tables read them."""
+    deals = _typed_from_state(deal_state, type_deals).persist()
+    work_orders = _typed_from_state(order_state, type_work_orders).persist()
+    tables = {
         "deals": deals,
         "work_orders": work_orders,
         "combined": join_deals_orders(deals, rollup_work_orders(work_orders)),
         "quality": quality.quality_report(deals, work_orders),
     }
+    return tables, [deals, work_orders]
 
 
 def _report_page_errors(board_pages: DataFrame | None) -> DataFrame | None:
@@ -73,28 +71,38 @@ def snapshot_refresh(
     board_pages: DataFrame | None = None,
     deal_mapping: Mapping[str, str] = DEAL_MAPPING,
     order_mapping: Mapping[str, str] = ORDER_MAPPING,
+    board_columns: DataFrame | None = None,
 ) -> DataFrame:
     """Rebuild deals, work orders, their join and the quality report, and publish them as one load.
 
-    Failed pages are reported and written as ``page_errors``; they do not
-    stop the load.  Returns table_name, row_count and last_updated (``as_of``)
-    for the four tables.  Each table is written once from the persisted item
-    state, so the landed items are scanned and shuffled once per board.
+    Returns table_name, row_count and last_updated (``as_of``) for the four
+    tables.  Audit tables are written with the load: ``cleaning_rejects``
+    always; with ``board_pages``, the failed pages (``page_errors``, which do
+    not stop the load) and pages whose landed items disagree with their
+    reported count (``landing_issues``); with ``board_columns``, the check of
+    the cell mappings against the catalogue (``mapping_check``).  Each board's
+    landed items are scanned and shuffled once: the item state is persisted
+    and every table is derived from it.
     """
     deal_state = _item_state(deal_items, deal_mapping).persist()
     order_state = _item_state(order_items, order_mapping).persist()
+    tables, typed = _load_tables(deal_state, order_state)
     try:
-        tables = _load_tables(deal_state, order_state)
         tables["item_state_deals"] = deal_state
         tables["item_state_work_orders"] = order_state
+        tables["cleaning_rejects"] = rejects_of_current(
+            active_only(deal_state), active_only(order_state)
+        )
         errors = _report_page_errors(board_pages)
         if errors is not None:
             tables["page_errors"] = errors
-        tables["cleaning_rejects"] = cleaning_rejects(deal_items, order_items, deal_mapping, order_mapping)
+            tables["landing_issues"] = landing_reconciliation(board_pages, deal_items, order_items)
+        if board_columns is not None:
+            tables["mapping_check"] = quality.column_mapping_check(board_columns, deal_mapping, order_mapping)
         return publish(spark, destination, tables, as_of, listed=SNAPSHOT_TABLES)
     finally:
-        deal_state.unpersist()
-        order_state.unpersist()
+        for df in typed + [deal_state, order_state]:
+            df.unpersist()
 
 
 def incremental_refresh(
@@ -122,14 +130,14 @@ def incremental_refresh(
     order_state = newest_per_key(
         order_prev.unionByName(extract_targets(new_order_items, order_mapping)), ["item_id"]
     ).persist()
+    tables, typed = _load_tables(deal_state, order_state)
     try:
-        tables = _load_tables(deal_state, order_state)
         tables["item_state_deals"] = deal_state
         tables["item_state_work_orders"] = order_state
         return publish(spark, destination, tables, as_of, listed=SNAPSHOT_TABLES)
     finally:
-        deal_state.unpersist()
-        order_state.unpersist()
+        for df in typed + [deal_state, order_state]:
+            df.unpersist()
 
 
 def dashboard_refresh(spark: SparkSession, snapshot: str, destination: str, as_of) -> DataFrame:
