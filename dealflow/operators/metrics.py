@@ -367,14 +367,19 @@ def deal_cycle_time(deals: DataFrame) -> DataFrame:
     )
 
 
-def cycle_time_median_approx(deals: DataFrame, accuracy: int = APPROX_ACCURACY) -> DataFrame:
-    """Per deal sector: exact count of deals with both dates and an approximate median cycle."""
+def cycle_time_median_approx(deals: DataFrame) -> DataFrame:
+    """Per deal sector: exact count of deals with both dates and their median cycle in days.
+
+    The median is exact and interpolated, which meets any rank tolerance even
+    for sectors with a handful of deals; its buffer holds distinct day
+    counts, which the calendar bounds, so a large sector stays cheap.
+    """
     rows = deals.where(
         F.col("sector").isNotNull() & F.col("created_date").isNotNull() & F.col("close_date").isNotNull()
     ).select("sector", _cycle_days().alias("cycle"))
     return rows.groupBy("sector").agg(
         F.count(F.lit(1)).alias("deals_with_cycle_data"),
-        F.percentile_approx("cycle", 0.5, accuracy).cast("double").alias("median_cycle_days"),
+        F.median(F.col("cycle").cast("double")).alias("median_cycle_days"),
     )
 
 
