@@ -148,24 +148,27 @@ def type_work_orders(raw: DataFrame, day_first: bool = False) -> DataFrame:
     return raw.select(*[e.alias(c) for c, e in work_order_columns(day_first).items()])
 
 
-def normalize_deals(deal_items: DataFrame, mapping: Mapping[str, str] = DEAL_MAPPING, as_of=None) -> DataFrame:
+def normalize_deals(
+    deal_items: DataFrame, mapping: Mapping[str, str] = DEAL_MAPPING, as_of=None, day_first: bool = False
+) -> DataFrame:
     """The typed deals table: one row per current active deal item.
 
     ``as_of`` rebuilds the table as it stood at a past moment from the rows
-    fetched up to then.  Duplicate deal codes are kept.
+    fetched up to then; ``day_first`` reads slashed dates day first.
+    Duplicate deal codes are kept.
     """
-    return type_deals(current_raw_items(deal_items, mapping, as_of))
+    return type_deals(current_raw_items(deal_items, mapping, as_of), day_first)
 
 
 def normalize_work_orders(
-    order_items: DataFrame, mapping: Mapping[str, str] = ORDER_MAPPING, as_of=None
+    order_items: DataFrame, mapping: Mapping[str, str] = ORDER_MAPPING, as_of=None, day_first: bool = False
 ) -> DataFrame:
     """The typed work-orders table: one row per current active work-order item.
 
     The deal code is the item name, trimmed; case is kept, so a lower-cased
     code stays different from its deal.
     """
-    return type_work_orders(current_raw_items(order_items, mapping, as_of))
+    return type_work_orders(current_raw_items(order_items, mapping, as_of), day_first)
 
 
 def add_calendar_labels(df: DataFrame, col: str = "close_date", fmt: str = "yyyy-MM-dd") -> DataFrame:
