@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from dealflow.functions.sqltext import quote, sql_of
+from dealflow.functions.sqltext import ident, quote, sql_of
 from dealflow.functions.text import strip_sql
 
 # Spreadsheet serial numbers count days from this date.
@@ -93,9 +93,44 @@ def quarter_label(col: Column | str) -> Column:
     return F.date_format(_col(col), "QQQ yyyy")
 
 
+def epoch_micros_sql(e: str) -> str:
+    """SQL for microseconds from 1970-01-01 00:00 to zoneless timestamp ``e``, from its fields alone.
+
+    Built from the calendar date and time of day, so no session time zone
+    (and no daylight-saving gap) enters the arithmetic.
+    """
+    return (
+        f"(CAST(datediff(CAST({e} AS DATE), DATE'1970-01-01') AS BIGINT) * {MICROS_PER_DAY}"
+        f" + CAST(hour({e}) AS BIGINT) * 3600000000 + CAST(minute({e}) AS BIGINT) * 60000000"
+        f" + CAST(CAST(date_format({e}, 'ss.SSSSSS') AS DECIMAL(8,6)) * 1000000 AS BIGINT))"
+    )
+
+
+def epoch_micros(col: Column | str) -> Column:
+    """Microseconds since 1970-01-01 00:00 of a zoneless timestamp, independent of the session zone."""
+    if isinstance(col, str):
+        return F.expr(epoch_micros_sql(ident(col)))
+    return _epoch_micros_col(col)
+
+
+def _epoch_micros_col(c: Column) -> Column:
+    days = F.datediff(c.cast("date"), F.lit("1970-01-01").cast("date")).cast("bigint")
+    seconds = F.date_format(c, "ss.SSSSSS").cast("decimal(8,6)")
+    return (
+        days * F.lit(MICROS_PER_DAY)
+        + F.hour(c).cast("bigint") * F.lit(3_600_000_000)
+        + F.minute(c).cast("bigint") * F.lit(60_000_000)
+        + (seconds * F.lit(1_000_000)).cast("bigint")
+    )
+
+
 def days_floor(start: Column | str, end: Column | str) -> Column:
-    """Whole days from ``start`` to ``end``, floored (signed); null if either is null."""
-    micros = F.timestamp_diff("MICROSECOND", _col(start), _col(end))
+    """Whole days from ``start`` to ``end``, floored (signed); null if either is null.
+
+    Both are zoneless timestamps; the elapsed time is their wall-clock
+    difference, whatever the session time zone.
+    """
+    micros = _epoch_micros_col(_col(end)) - _epoch_micros_col(_col(start))
     return F.floor(micros / F.lit(MICROS_PER_DAY)).cast("bigint")
 
 

@@ -1,22 +1,11 @@
-"""Streaming alerts: failed response pages and work orders billed with nothing collected."""
+"""Streaming alerts for failed response pages."""
 
 from __future__ import annotations
 
-import json
-import sys
-from collections.abc import Iterator
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from dealflow.functions.numbers import parse_money
-from dealflow.functions.text import clean_label
-from dealflow.operators.cleaning import extract_targets
-from dealflow.schemas import ORDER_MAPPING
 from dealflow.sources.landed import board_page_errors, stream_landed
 from dealflow.streaming.runner import start
 
@@ -33,106 +22,3 @@ def start_page_alerts(
 def read_page_alerts(spark: SparkSession, output: str) -> DataFrame:
     """Alerts written so far."""
     return spark.read.parquet(output)
-
-
-ALERT_SCHEMA = "item_id string, fetched_at timestamp_ntz, deal_code string, billed string, sign int"
-ALERT_STATE_SCHEMA = "versions string, alerts string"
-
-
-def _alert_transitions(versions: list[dict]) -> dict[str, dict]:
-    alerts = {}
-    prev_qualifies = False
-    for v in sorted(versions, key=lambda x: x["f"]):
-        if v["q"] and not prev_qualifies:
-            alerts[str(v["f"])] = {"f": v["f"], "c": v["c"], "b": v["b"]}
-        prev_qualifies = v["q"]
-    return alerts
-
-
-def _collection_alert_step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Merge one item's new versions into its state and emit alert additions and retractions.
-
-    State holds the item's versions (one per fetch time: the larger page,
-    then position, wins) and the alerts already emitted.  An alert marks a
-    qualifying version whose preceding version does not qualify; a late
-    version can add or withdraw alerts, so changes are emitted as signed rows.
-    """
-    (item_id,) = key
-    if state.exists:
-        raw_versions, raw_alerts = state.get
-        versions = {str(v["f"]): v for v in json.loads(raw_versions)}
-        emitted = json.loads(raw_alerts)
-    else:
-        versions, emitted = {}, {}
-    for pdf in batches:
-        for row in pdf.itertuples(index=False):
-            f = int(row.fetched_us)
-            v = {"f": f, "p": int(row.page_id), "o": int(row.pos), "q": bool(row.qualifies),
-                 "c": None if pd.isna(row.deal_code) else row.deal_code,
-                 "b": None if pd.isna(row.billed) else row.billed}
-            old = versions.get(str(f))
-            if old is None or (v["p"], v["o"]) > (old["p"], old["o"]):
-                versions[str(f)] = v
-    alerts = _alert_transitions(list(versions.values()))
-    out = []
-    for k, a in emitted.items():
-        if alerts.get(k) != a:
-            out.append((item_id, a["f"], a["c"], a["b"], -1))
-    for k, a in alerts.items():
-        if emitted.get(k) != a:
-            out.append((item_id, a["f"], a["c"], a["b"], 1))
-    state.update((json.dumps(list(versions.values())), json.dumps(alerts)))
-    frame = pd.DataFrame(out, columns=["item_id", "fetched_us", "deal_code", "billed", "sign"])
-    frame["fetched_at"] = pd.to_datetime(frame["fetched_us"], unit="us")
-    yield frame[["item_id", "fetched_at", "deal_code", "billed", "sign"]]
-
-
-def start_collection_alerts(
-    spark: SparkSession, order_items_path: str, output: str, checkpoint: str, max_files_per_trigger: int | None = None, **trigger
-) -> StreamingQuery:
-    """Alert when a work order's version becomes billed with nothing collected, late rows included.
-
-    Each landed row is cleaned on the JVM side (deal code, billed and
-    collected amounts); only the per-item comparison of versions runs in
-    Python, one small group per item.
-    """
-    items = stream_landed(spark, order_items_path, "order_items", max_files_per_trigger)
-    narrow = extract_targets(
-        items,
-        {"billed_value_excl_gst": ORDER_MAPPING["billed_value_excl_gst"], "collected_amount": ORDER_MAPPING["collected_amount"]},
-        keep=("item_id", "page_id", "pos", "fetched_at", "name"),
-    )
-    billed = parse_money("billed_value_excl_gst")
-    collected = parse_money("collected_amount")
-    rows = narrow.select(
-        "item_id",
-        F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), "fetched_at").alias(
-            "fetched_us"
-        ),
-        "page_id",
-        "pos",
-        clean_label("name").alias("deal_code"),
-        billed.cast("string").alias("billed"),
-        F.coalesce((billed > 0) & (collected == 0), F.lit(False)).alias("qualifies"),
-    )
-    alerts = rows.groupBy("item_id").applyInPandasWithState(
-        _collection_alert_step, ALERT_SCHEMA, ALERT_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
-    writer = alerts.writeStream.format("parquet").option("path", output).outputMode("append")
-    return start(writer, checkpoint, **trigger)
-
-
-def read_collection_alerts(spark: SparkSession, output: str) -> DataFrame:
-    """Current alerts: additions not withdrawn by a later retraction."""
-    changes = spark.read.schema(ALERT_SCHEMA).parquet(output)
-    return (
-        changes.groupBy("item_id", "fetched_at", "deal_code", "billed")
-        .agg(F.sum("sign").alias("_n"))
-        .where(F.col("_n") > 0)
-        .select("item_id", "fetched_at", "deal_code", F.col("billed").cast("decimal(18,4)").alias("billed"))
-    )
-
-
-# Executors need not have this package installed: the per-item state
-# functions above travel with the task, pickled by value.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

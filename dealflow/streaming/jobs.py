@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dealflow.session import work_folder
 from dealflow.sources.landed import table_path
-from dealflow.streaming import alerts, ingest, profiles
+from dealflow.streaming import alerts, changes, ingest
 from dealflow.streaming.runner import run_to_end
 
 
@@ -38,19 +38,19 @@ def item_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
 
 def streaming_monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
     out, ckpt = _folders(spark, "monthly-revenue")
-    run_to_end(profiles.start_monthly_revenue(spark, table_path(root, "order_items"), out, ckpt))
-    return profiles.read_monthly_revenue(spark, out)
+    run_to_end(changes.start_monthly_revenue(spark, table_path(root, "order_items"), out, ckpt))
+    return changes.read_monthly_revenue(spark, out)
 
 
 def streaming_missing_profile(spark: SparkSession, root: str) -> DataFrame:
     out, ckpt = _folders(spark, "missing-profile")
     run_to_end(
-        profiles.start_missing_profile(spark, table_path(root, "deal_items"), table_path(root, "order_items"), out, ckpt)
+        changes.start_missing_profile(spark, table_path(root, "deal_items"), table_path(root, "order_items"), out, ckpt)
     )
-    return profiles.read_missing_profile(spark, out)
+    return changes.read_missing_profile(spark, out)
 
 
 def streaming_collection_alerts(spark: SparkSession, root: str) -> DataFrame:
     out, ckpt = _folders(spark, "collection-alerts")
-    run_to_end(alerts.start_collection_alerts(spark, table_path(root, "order_items"), out, ckpt))
-    return alerts.read_collection_alerts(spark, out)
+    run_to_end(changes.start_collection_alerts(spark, table_path(root, "order_items"), out, ckpt))
+    return changes.read_collection_alerts(spark, out)

@@ -167,3 +167,21 @@ def test_as_of_literal_is_zoneless(spark, zone):
         assert add_aging(df, "2025-06-29 23:59:00").first().is_overdue is False
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+@pytest.mark.parametrize("zone", ["UTC", "America/New_York", "Europe/Berlin"])
+def test_day_counts_ignore_daylight_saving(spark, zone):
+    from dealflow.functions.dates import days_floor, epoch_micros
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        df = spark.createDataFrame(
+            [(D(2025, 3, 1), D(2025, 4, 1)), (D(2025, 3, 9, 2, 30), D(2025, 3, 10, 2, 29)), (D(2025, 3, 30, 2, 30), D(2025, 3, 29, 3, 0))],
+            "a timestamp_ntz, b timestamp_ntz",
+        )
+        got = [(r.d, r.ma, r.mb) for r in df.select(days_floor("a", "b").alias("d"), epoch_micros("a").alias("ma"), epoch_micros("b").alias("mb")).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert [g[0] for g in got] == [31, 0, -1]
+    epoch = D(1970, 1, 1)
+    assert got[1][1] == int((D(2025, 3, 9, 2, 30) - epoch).total_seconds() * 1_000_000)

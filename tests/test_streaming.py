@@ -14,7 +14,7 @@ from dealflow.operators import metrics, quality
 from dealflow.operators.cleaning import extract_targets, normalize_deals, normalize_work_orders
 from dealflow.plans import snapshot
 from dealflow.sources.landed import board_page_errors, load_landed, table_path
-from dealflow.streaming import alerts, ingest, profiles
+from dealflow.streaming import alerts, changes, ingest
 from dealflow.streaming.runner import run_to_end
 from tests.compare import assert_same_rows, rows_of
 
@@ -67,8 +67,8 @@ def run_in_two_goes(spark, files, start_fn):
 
 def test_monthly_revenue_stream(spark, orders_files):
     t, files = orders_files
-    out = run_in_two_goes(spark, files, lambda s, o, c: profiles.start_monthly_revenue(spark, s, o, c, max_files_per_trigger=1))
-    assert_same_rows(rows(profiles.read_monthly_revenue(spark, out)), rows(metrics.monthly_revenue_trend(normalize_work_orders(t.order_items))), "monthly")
+    out = run_in_two_goes(spark, files, lambda s, o, c: changes.start_monthly_revenue(spark, s, o, c, max_files_per_trigger=1))
+    assert_same_rows(rows(changes.read_monthly_revenue(spark, out)), rows(metrics.monthly_revenue_trend(normalize_work_orders(t.order_items))), "monthly")
 
 
 def test_item_ingest_stream(spark, orders_files):
@@ -89,10 +89,10 @@ def test_missing_profile_stream(spark, sf0001):
     t.order_items.write.mode("overwrite").parquet(order_src)
     out = tempfile.mkdtemp(prefix="dealflow-profile-") + "/out"
     ckpt = tempfile.mkdtemp(prefix="dealflow-profile-") + "/ckpt"
-    run_to_end(profiles.start_missing_profile(spark, deal_src, order_src, out, ckpt))
+    run_to_end(changes.start_missing_profile(spark, deal_src, order_src, out, ckpt))
     expected = quality.missing_profile(normalize_deals(t.deal_items), "Deals").unionByName(
         quality.missing_profile(normalize_work_orders(t.order_items), "Work Orders"))
-    assert_same_rows(rows(profiles.read_missing_profile(spark, out)), rows(expected), "profile")
+    assert_same_rows(rows(changes.read_missing_profile(spark, out)), rows(expected), "profile")
 
 
 def brute_force_alerts(spark, order_items):
@@ -113,8 +113,8 @@ def brute_force_alerts(spark, order_items):
 
 def test_collection_alert_stream(spark, orders_files):
     t, files = orders_files
-    out = run_in_two_goes(spark, files, lambda s, o, c: alerts.start_collection_alerts(spark, s, o, c, max_files_per_trigger=1))
-    got = rows(alerts.read_collection_alerts(spark, out))
+    out = run_in_two_goes(spark, files, lambda s, o, c: changes.start_collection_alerts(spark, s, o, c, max_files_per_trigger=1))
+    got = rows(changes.read_collection_alerts(spark, out))
     assert_same_rows(got, rows_of([dict(zip(["a", "b", "c", "d"], r)) for r in brute_force_alerts(spark, t.order_items)], ["a", "b", "c", "d"]), "alerts")
 
 
