@@ -44,11 +44,13 @@ def _load_tables(deal_state: DataFrame, order_state: DataFrame) -> tuple[dict[st
     """The four snapshot tables from item state; typed tables are persisted as several tables read them."""
     deals = _typed_from_state(deal_state, type_deals).persist()
     work_orders = _typed_from_state(order_state, type_work_orders).persist()
+    rollup = rollup_work_orders(work_orders)
     tables = {
         "deals": deals,
         "work_orders": work_orders,
-        "combined": join_deals_orders(deals, rollup_work_orders(work_orders)),
+        "combined": join_deals_orders(deals, rollup),
         "quality": quality.quality_report(deals, work_orders),
+        "rollup": rollup,
     }
     return tables, [deals, work_orders]
 
@@ -105,6 +107,24 @@ def snapshot_refresh(
             df.unpersist()
 
 
+def _changed_items(merged: DataFrame, previous: DataFrame) -> DataFrame:
+    """Item ids whose newest version differs from the stored one (new items included)."""
+    version = ["fetched_at", "page_id", "pos"]
+    prev = previous.select("item_id", *[F.col(c).alias(f"_prev_{c}") for c in version])
+    joined = merged.select("item_id", *version).join(prev, "item_id", "left")
+    differs = F.col("_prev_fetched_at").isNull()
+    for c in version:
+        differs = differs | (F.col(c) != F.col(f"_prev_{c}"))
+    return joined.where(differs).select("item_id")
+
+
+def _retyped(previous_table: DataFrame, merged: DataFrame, changed: DataFrame, typer) -> DataFrame:
+    """The previous typed table with changed items replaced by their new typed rows (or dropped)."""
+    kept = previous_table.join(changed, "item_id", "left_anti").select(*previous_table.columns)
+    fresh = typer(active_only(merged).join(changed, "item_id", "left_semi").withColumn("row_ord", row_ord()))
+    return kept.unionByName(fresh)
+
+
 def incremental_refresh(
     spark: SparkSession,
     destination: str,
@@ -117,26 +137,62 @@ def incremental_refresh(
     """Bring a published snapshot up to date from newly landed item rows only.
 
     The stored item state is merged with the new rows (newest version wins,
-    whatever order rows land in), and the four tables are rebuilt from the
-    merged state, so the result equals a full rebuild over all landings while
-    the landed history is never read again.  Merging the same rows twice
+    whatever order rows land in).  Only items whose newest version changed
+    are cleaned again; rollups are recomputed for the deal codes those work
+    orders had or now have; combined rows are rebuilt for changed deals and
+    deals with an affected code; the quality report is recomputed from the
+    new tables.  The result equals a full rebuild over all landings, the
+    landed history is never read again, and merging the same rows twice
     changes nothing.
     """
-    deal_prev = read_table(spark, destination, "item_state_deals")
-    order_prev = read_table(spark, destination, "item_state_work_orders")
+    prev = {name: read_table(spark, destination, name) for name in ("deals", "work_orders", "combined", "rollup")}
+    deal_prev_state = read_table(spark, destination, "item_state_deals")
+    order_prev_state = read_table(spark, destination, "item_state_work_orders")
     deal_state = newest_per_key(
-        deal_prev.unionByName(extract_targets(new_deal_items, deal_mapping)), ["item_id"]
+        deal_prev_state.unionByName(extract_targets(new_deal_items, deal_mapping)), ["item_id"]
     ).persist()
     order_state = newest_per_key(
-        order_prev.unionByName(extract_targets(new_order_items, order_mapping)), ["item_id"]
+        order_prev_state.unionByName(extract_targets(new_order_items, order_mapping)), ["item_id"]
     ).persist()
-    tables, typed = _load_tables(deal_state, order_state)
+    changed_deals = _changed_items(deal_state, deal_prev_state).persist()
+    changed_orders = _changed_items(order_state, order_prev_state).persist()
+    deals = _retyped(prev["deals"], deal_state, changed_deals, type_deals).persist()
+    work_orders = _retyped(prev["work_orders"], order_state, changed_orders, type_work_orders).persist()
+    affected_codes = (
+        prev["work_orders"].join(changed_orders, "item_id", "left_semi").select("deal_code")
+        .unionByName(work_orders.join(changed_orders, "item_id", "left_semi").select("deal_code"))
+        .where(F.col("deal_code").isNotNull())
+        .distinct()
+    )
+    rollup = (
+        prev["rollup"].join(affected_codes, "deal_code", "left_anti").select(*prev["rollup"].columns)
+        .unionByName(rollup_work_orders(work_orders.join(affected_codes, "deal_code", "left_semi").select(*work_orders.columns)))
+    )
+    touched_deals = (
+        deals.join(changed_deals, "item_id", "left_semi").select(*deals.columns)
+        .unionByName(deals.join(affected_codes, "deal_code", "left_semi").select(*deals.columns))
+        .dropDuplicates(["item_id"])
+    )
+    combined = (
+        prev["combined"]
+        .join(changed_deals.withColumnRenamed("item_id", "item_id_deal"), "item_id_deal", "left_anti")
+        .join(affected_codes, "deal_code", "left_anti")
+        .select(*prev["combined"].columns)
+        .unionByName(join_deals_orders(touched_deals, rollup))
+    )
+    tables = {
+        "deals": deals,
+        "work_orders": work_orders,
+        "combined": combined,
+        "quality": quality.quality_report(deals, work_orders),
+        "rollup": rollup,
+        "item_state_deals": deal_state,
+        "item_state_work_orders": order_state,
+    }
     try:
-        tables["item_state_deals"] = deal_state
-        tables["item_state_work_orders"] = order_state
         return publish(spark, destination, tables, as_of, listed=SNAPSHOT_TABLES)
     finally:
-        for df in typed + [deal_state, order_state]:
+        for df in (deals, work_orders, changed_deals, changed_orders, deal_state, order_state):
             df.unpersist()
 
 
