@@ -7,6 +7,7 @@ from dealflow.sources.landed import (
     board_page_errors,
     load_landed,
 )
+from dealflow.sources.responses import read_responses, response_columns, response_errors, response_items
 
 __all__ = [
     "LandedTables",
@@ -14,4 +15,8 @@ __all__ = [
     "board_items_scan",
     "board_page_errors",
     "load_landed",
+    "read_responses",
+    "response_columns",
+    "response_errors",
+    "response_items",
 ]
