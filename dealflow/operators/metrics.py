@@ -469,3 +469,39 @@ def deal_value_quantiles_approx(
     sketch = F.percentile_approx(F.col("deal_value").cast("double"), ps, accuracy)
     per_p = F.transform(F.array(*[F.lit(p) for p in ps]), lambda p, i: F.struct(p.alias("p"), F.get(F.col("_q"), i).alias("value")))
     return deals.agg(sketch.alias("_q")).select(F.inline(per_p))
+
+
+# Age buckets of receivables: (label, lowest age in days, highest age in days).
+AGING_BUCKETS = (("0-30", 0, 30), ("31-60", 31, 60), ("61-90", 61, 90), ("91-180", 91, 180), ("over 180", 181, None))
+
+
+def receivables_aging(work_orders: DataFrame, as_of) -> DataFrame:
+    """Billed, collected and receivable amounts per age of the PO date as of a moment.
+
+    Age is whole days from PO date to ``as_of``, floored.  Buckets are
+    0-30, 31-60, 61-90, 91-180 and over 180 days; work orders without a PO
+    date, or dated after ``as_of``, form their own buckets ('no PO date',
+    'future').  ``bucket_order`` sorts the report.
+    """
+    from dealflow.functions.dates import timestamp_literal
+
+    age = days_floor(F.col("po_date"), timestamp_literal(as_of))
+    bucket = F.when(F.col("po_date").isNull(), F.lit("no PO date")).when(age < 0, F.lit("future"))
+    order = F.when(F.col("po_date").isNull(), F.lit(len(AGING_BUCKETS) + 1)).when(age < 0, F.lit(0))
+    for i, (label, low, high) in enumerate(AGING_BUCKETS, start=1):
+        cond = age >= low if high is None else (age >= low) & (age <= high)
+        bucket = bucket.when(cond, F.lit(label))
+        order = order.when(cond, F.lit(i))
+    agg = work_orders.groupBy(bucket.alias("aging_bucket"), order.alias("bucket_order")).agg(
+        F.count(F.lit(1)).alias("work_orders"),
+        sum0("billed_value_excl_gst").alias("_billed"),
+        sum0("collected_amount").alias("_collected"),
+    )
+    return agg.select(
+        "aging_bucket",
+        F.col("bucket_order").cast("int").alias("bucket_order"),
+        "work_orders",
+        F.col("_billed").cast("double").alias("billed"),
+        F.col("_collected").cast("double").alias("collected"),
+        (F.col("_billed") - F.col("_collected")).cast("double").alias("receivable"),
+    ).orderBy("bucket_order")

@@ -235,6 +235,11 @@ def receivables_by_customer(spark: SparkSession, root: str) -> DataFrame:
     return metrics.receivables_by_customer(_work_orders(_tables(spark, root)))
 
 
+def receivables_aging(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return metrics.receivables_aging(_work_orders(t), latest_fetch(t))
+
+
 def sector_performance(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)
     return metrics.sector_performance_from(_deals(t), _work_orders(t))

@@ -585,6 +585,22 @@ SELECT r.fetch_id, r.board, CAST(r.pages_landed AS BIGINT) AS pages_landed, CAST
 FROM runs r LEFT JOIN reached x ON x.fetch_id = r.fetch_id"""
 
 
+_AGE = _days("po_date", AS_OF_SQL)
+RECEIVABLES_AGING_SQL = _with(
+    f"""SELECT aging_bucket, CAST(bucket_order AS INTEGER) AS bucket_order, count(*) AS work_orders,
+  CAST(coalesce(sum(billed_value_excl_gst), 0) AS DOUBLE) AS billed,
+  CAST(coalesce(sum(collected_amount), 0) AS DOUBLE) AS collected,
+  CAST(coalesce(sum(billed_value_excl_gst), 0) - coalesce(sum(collected_amount), 0) AS DOUBLE) AS receivable
+FROM (SELECT *,
+  CASE WHEN po_date IS NULL THEN 'no PO date' WHEN {_AGE} < 0 THEN 'future' WHEN {_AGE} <= 30 THEN '0-30'
+       WHEN {_AGE} <= 60 THEN '31-60' WHEN {_AGE} <= 90 THEN '61-90' WHEN {_AGE} <= 180 THEN '91-180' ELSE 'over 180' END AS aging_bucket,
+  CASE WHEN po_date IS NULL THEN 6 WHEN {_AGE} < 0 THEN 0 WHEN {_AGE} <= 30 THEN 1 WHEN {_AGE} <= 60 THEN 2
+       WHEN {_AGE} <= 90 THEN 3 WHEN {_AGE} <= 180 THEN 4 ELSE 5 END AS bucket_order
+  FROM work_orders)
+GROUP BY aging_bucket, bucket_order"""
+)
+
+
 def reference_queries() -> dict[str, str]:
     """Query name to reference SQL, for the queries whose result SQL states exactly."""
     return {
@@ -661,4 +677,5 @@ def reference_queries() -> dict[str, str]:
         "snapshot_refresh": SNAPSHOT_REFRESH_SQL,
         "streaming_collection_alerts": STREAMING_COLLECTION_ALERTS_SQL,
         "fetch_run_completeness": FETCH_RUN_COMPLETENESS_SQL,
+        "receivables_aging": RECEIVABLES_AGING_SQL,
     }

@@ -164,3 +164,14 @@ def test_quality_on_small_tables(deals, orders):
     assert "Deals → `deal_value`: 33.33% missing (2 records)" in msgs
     ranks = [(r.severity_rank, r.seq) for r in report]
     assert ranks == sorted(ranks)
+
+
+def test_receivables_aging(orders):
+    got = {r.aging_bucket: (r.bucket_order, r.work_orders, r.billed, r.collected, r.receivable)
+           for r in metrics.receivables_aging(orders, "2025-03-01 00:00:00").collect()}
+    assert got == {
+        "0-30": (1, 2, 1300.0, 300.0, 1000.0),
+        "31-60": (2, 1, 500.0, 0.0, 500.0),
+        "future": (0, 1, 0.0, 0.0, 0.0),
+        "no PO date": (6, 1, 200.0, 100.0, 100.0),
+    }
