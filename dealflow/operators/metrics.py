@@ -426,8 +426,30 @@ def sector_conversion_rates(deals: DataFrame) -> DataFrame:
 
 
 def operational_metrics(deals: DataFrame) -> DataFrame:
-    """Cycle time and win and loss rates of the same deals in one row."""
-    return deal_cycle_time(deals).crossJoin(conversion_rates(deals))
+    """Cycle time and win and loss rates of the same deals in one row, from one aggregate pass.
+
+    The cycle is null unless both dates are present, and the mean, median
+    and count skip nulls, so they cover exactly the deals with both dates.
+    """
+    cycle = _cycle_days().cast("double")
+    agg = deals.agg(
+        F.avg(cycle).alias("avg_cycle_days"),
+        F.median(cycle).alias("median_cycle_days"),
+        F.count(cycle).alias("deals_with_cycle_data"),
+        F.count(F.lit(1)).alias("total_deals"),
+        F.count_if(_status_is("won")).alias("won_deals"),
+        F.count_if(_status_is("lost")).alias("lost_deals"),
+    )
+    return agg.select(
+        "avg_cycle_days",
+        "median_cycle_days",
+        "deals_with_cycle_data",
+        "total_deals",
+        "won_deals",
+        "lost_deals",
+        _rate(F.col("won_deals"), F.col("total_deals")).alias("conversion_rate"),
+        _rate(F.col("lost_deals"), F.col("total_deals")).alias("loss_rate"),
+    )
 
 
 def probability_calibration(

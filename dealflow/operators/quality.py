@@ -85,19 +85,16 @@ def duplicate_keys(df: DataFrame, dataset: str, key: str = "deal_code", sample:
             ).alias("_sample")
         )
     )
-    return (
-        total.crossJoin(shown)
-        .where(F.col("_rows").isNotNull())
-        .select(
-            *_issue(
-                dataset,
-                "duplicates",
-                F.lit(key),
-                F.col("_rows"),
-                F.lit(None),
-                F.col("_sample"),
-                F.when(F.col("_rows") > DUPLICATE_HIGH_ROWS, F.lit("High")).otherwise(F.lit("Medium")),
-            )
+    # Both parts are single rows; the sample joins as a scalar subquery.
+    return total.where(F.col("_rows").isNotNull()).select(
+        *_issue(
+            dataset,
+            "duplicates",
+            F.lit(key),
+            F.col("_rows"),
+            F.lit(None),
+            shown.scalar(),
+            F.when(F.col("_rows") > DUPLICATE_HIGH_ROWS, F.lit("High")).otherwise(F.lit("Medium")),
         )
     )
 

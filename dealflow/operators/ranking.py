@@ -50,8 +50,8 @@ def exact_quantiles(df: DataFrame, col: str, probabilities: Sequence[float]) ->
     """
     values = df.where(F.col(col).isNotNull()).select(F.col(col).cast("double").alias("_v"))
     ranked = number_rows(values, ["_v"], name="_r", start=0)
-    total = ranked.agg(F.count(F.lit(1)).alias("_n"))
-    with_n = ranked.crossJoin(F.broadcast(total))
+    total = ranked.agg(F.count(F.lit(1))).scalar()
+    with_n = ranked.withColumn("_n", total)
     aggs = [F.max("_n").alias("_n")]
     targets = []
     for i, p in enumerate(probabilities):
@@ -65,7 +65,7 @@ def exact_quantiles(df: DataFrame, col: str, probabilities: Sequence[float]) ->
     keep = targets[0]
     for t in targets[1:]:
         keep = keep | t
-    picked = with_n.where(keep).agg(*aggs)
+    picked = with_n.where(keep).agg(*aggs).withColumn("_n", total)
     rows = []
     for i, p in enumerate(probabilities):
         h = (F.col("_n") - 1) * F.lit(float(p))

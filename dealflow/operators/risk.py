@@ -1,8 +1,7 @@
 """Risk rules over deals and work orders, and the risk register built from them.
 
 Each rule is a filter plus a message, with no shuffle except where a
-threshold over all deals is needed: the value percentile is a one-row result
-joined back by broadcast.
+threshold over all deals is needed: the value percentile is a scalar subquery.
 """
 
 from __future__ import annotations
@@ -65,9 +64,9 @@ def high_value_low_probability(
     deals: DataFrame, q: float = HIGH_VALUE_QUANTILE, accuracy: int | None = None
 ) -> DataFrame:
     """Deals valued above the q-quantile of all deal values whose probability is exactly 'Low'."""
-    threshold = F.broadcast(deal_value_threshold(deals, q, accuracy))
-    rows = deals.crossJoin(threshold).where(
-        (F.col("deal_value").cast("double") > F.col("threshold")) & (F.col("closure_probability") == F.lit("Low"))
+    threshold = deal_value_threshold(deals, q, accuracy).scalar()
+    rows = deals.where(
+        (F.col("deal_value").cast("double") > threshold) & (F.col("closure_probability") == F.lit("Low"))
     )
     return rows.select(
         "row_ord",
