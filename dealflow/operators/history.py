@@ -79,3 +79,28 @@ def deal_changes_between(deal_items: DataFrame, t1, t2, mapping: Mapping[str, st
         F.col("b.deal_value").alias("value_before"),
         F.col("a.deal_value").alias("value_after"),
     ).where(F.col("change_type").isNotNull())
+
+
+def stage_transition_counts(deal_items: DataFrame, mapping: Mapping[str, str] = DEAL_MAPPING) -> DataFrame:
+    """How often deals moved from one stage to another between consecutive refreshes.
+
+    Versions are as in :func:`deal_status_history` (one per item and fetch
+    time, the larger page then position winning), with the stage text as
+    extracted.  Each pair of consecutive versions whose stages differ (null
+    equal to null) counts one move from ``from_stage`` to ``to_stage``.
+    """
+    narrow = extract_targets(
+        deal_items.select("item_id", "page_id", "pos", "fetched_at", "column_values"),
+        {"stage": mapping["deal_stage"]},
+        keep=("item_id", "page_id", "pos", "fetched_at"),
+    )
+    versions = newest_per_key(narrow, ["item_id", "fetched_at"], order=("page_id", "pos"))
+    by_item = Window.partitionBy("item_id").orderBy("fetched_at")
+    moves = versions.select(
+        F.lag("stage").over(by_item).alias("from_stage"),
+        F.col("stage").alias("to_stage"),
+        F.lag("fetched_at").over(by_item).isNotNull().alias("_has_prev"),
+    ).where(F.col("_has_prev") & ~F.col("from_stage").eqNullSafe(F.col("to_stage")))
+    return moves.groupBy("from_stage", "to_stage").agg(F.count(F.lit(1)).alias("moves")).orderBy(
+        F.desc("moves"), "from_stage", "to_stage"
+    )

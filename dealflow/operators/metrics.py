@@ -527,3 +527,21 @@ def receivables_aging(work_orders: DataFrame, as_of) -> DataFrame:
         F.col("_collected").cast("double").alias("collected"),
         (F.col("_billed") - F.col("_collected")).cast("double").alias("receivable"),
     ).orderBy("bucket_order")
+
+
+def owner_pipeline_by_stage(deals: DataFrame) -> DataFrame:
+    """Deals and deal value per owner and stage, for workload beyond plain counts.
+
+    Rows without an owner or a stage are left out; values sum as in the
+    other pipeline figures (0 when none is present).
+    """
+    return (
+        deals.where(F.col("owner_code").isNotNull() & F.col("deal_stage").isNotNull())
+        .groupBy(F.col("owner_code").alias("owner"), "deal_stage")
+        .agg(
+            F.count(F.lit(1)).alias("deal_count"),
+            _dsum("deal_value").alias("total_value"),
+            F.count("deal_value").alias("values_used"),
+        )
+        .orderBy("owner", "deal_stage")
+    )

@@ -208,6 +208,14 @@ def deal_changes_between(spark: SparkSession, root: str) -> DataFrame:
     return history.deal_changes_between(t.deal_items, previous_deal_fetch(t), t.deal_items.agg(F.max("fetched_at")).scalar())
 
 
+def stage_transition_counts(spark: SparkSession, root: str) -> DataFrame:
+    return history.stage_transition_counts(_tables(spark, root).deal_items)
+
+
+def owner_pipeline_by_stage(spark: SparkSession, root: str) -> DataFrame:
+    return metrics.owner_pipeline_by_stage(_deals(_tables(spark, root)))
+
+
 def deal_status_history(spark: SparkSession, root: str) -> DataFrame:
     return history.deal_status_history(_tables(spark, root).deal_items)
 

@@ -601,6 +601,21 @@ GROUP BY aging_bucket, bucket_order"""
 )
 
 
+OWNER_PIPELINE_BY_STAGE_SQL = _with(
+    """SELECT owner_code AS owner, deal_stage, count(*) AS deal_count,
+  CAST(coalesce(sum(deal_value), 0) AS DOUBLE) AS total_value, count(deal_value) AS values_used
+FROM deals WHERE owner_code IS NOT NULL AND deal_stage IS NOT NULL GROUP BY owner_code, deal_stage"""
+)
+
+_STAGE_VERSIONS = f"""SELECT item_id, fetched_at, stage FROM (
+  SELECT item_id, fetched_at, {_cell_value("list_filter(column_values, lambda x: x.id = '" + DEAL_MAPPING["deal_stage"] + "')[1]")} AS stage,
+    row_number() OVER (PARTITION BY item_id, fetched_at ORDER BY page_id DESC, pos DESC) AS rn FROM deal_items) WHERE rn = 1"""
+STAGE_TRANSITION_COUNTS_SQL = f"""SELECT from_stage, to_stage, count(*) AS moves FROM (
+  SELECT lag(stage) OVER (PARTITION BY item_id ORDER BY fetched_at) AS from_stage, stage AS to_stage,
+    lag(fetched_at) OVER (PARTITION BY item_id ORDER BY fetched_at) AS prev_at FROM ({_STAGE_VERSIONS}))
+WHERE prev_at IS NOT NULL AND from_stage IS DISTINCT FROM to_stage GROUP BY from_stage, to_stage"""
+
+
 def reference_queries() -> dict[str, str]:
     """Query name to reference SQL, for the queries whose result SQL states exactly."""
     return {
@@ -678,4 +693,6 @@ def reference_queries() -> dict[str, str]:
         "streaming_collection_alerts": STREAMING_COLLECTION_ALERTS_SQL,
         "fetch_run_completeness": FETCH_RUN_COMPLETENESS_SQL,
         "receivables_aging": RECEIVABLES_AGING_SQL,
+        "owner_pipeline_by_stage": OWNER_PIPELINE_BY_STAGE_SQL,
+        "stage_transition_counts": STAGE_TRANSITION_COUNTS_SQL,
     }

@@ -78,3 +78,21 @@ def test_scan_drops_landed_copies(items):
     scan = board_items_scan(items, items.where("false"))
     assert scan.count() == 12
     assert scan.select("row_ord").distinct().count() == 12
+
+
+def test_stage_transitions(spark):
+    from dealflow.operators.history import stage_transition_counts
+    rows = [
+        item_row("1", 100, 0, T1, "DL-1", values={"deal_stage": "Lead"}),
+        item_row("1", 200, 0, T2, "DL-1", values={"deal_stage": "Demo"}),
+        item_row("1", 200, 0, T2, "DL-1", values={"deal_stage": "Demo"}),
+        item_row("1", 300, 0, T3, "DL-1", values={"deal_stage": "Final"}),
+        item_row("2", 100, 1, T1, "DL-2", values={"deal_stage": "Lead"}),
+        item_row("2", 300, 1, T3, "DL-2", values={"deal_stage": "Demo"}),
+        item_row("2", 200, 1, T2, "DL-2", values={"deal_stage": "Lead"}),
+        item_row("3", 100, 2, T1, "DL-3", values={}),
+        item_row("3", 200, 2, T2, "DL-3", values={"deal_stage": "Lead"}),
+        item_row("4", 300, 3, T3, "DL-4", values={"deal_stage": "Lead"}),
+    ]
+    got = {(r.from_stage, r.to_stage): r.moves for r in stage_transition_counts(items_frame(spark, rows)).collect()}
+    assert got == {("Lead", "Demo"): 2, ("Demo", "Final"): 1, (None, "Lead"): 1}
