@@ -28,6 +28,7 @@ from dealflow.operators import quality
 from dealflow.operators.cleaning import deal_columns, extract_targets, work_order_columns
 from dealflow.schemas import DEAL_MAPPING, DEALS_COLUMNS, ORDER_MAPPING, WORK_ORDERS_COLUMNS
 from dealflow.sources.landed import row_ord, stream_landed
+from dealflow.streaming.logs import compact_log, read_log
 from dealflow.streaming.runner import start
 
 MONEY_UNITS = 10_000  # decimal(18,4) amounts travel as whole ten-thousandths
@@ -113,7 +114,7 @@ def start_monthly_revenue(
 
 def read_monthly_revenue(spark: SparkSession, output: str) -> DataFrame:
     """Monthly billed totals: month_start, month_year, billed."""
-    deltas = spark.read.parquet(f"{output.rstrip('/')}/deltas")
+    deltas = read_log(spark, output, "deltas")
     totals = deltas.groupBy("month_start").agg(
         F.sum("rows_delta").alias("_rows"), F.sum(F.col("billed_units").cast("decimal(38,0)")).alias("_units")
     )
@@ -173,7 +174,7 @@ def start_missing_profile(
 
 def read_missing_profile(spark: SparkSession, output: str) -> DataFrame:
     """The missing-value issues of the current tables, as the batch profile gives them."""
-    deltas = spark.read.parquet(f"{output.rstrip('/')}/deltas")
+    deltas = read_log(spark, output, "deltas")
     rows = deltas.groupBy("dataset").agg(F.sum("rows_delta").cast("bigint").alias("_rows"))
     nulls = (
         deltas.select("dataset", F.posexplode("nulls_delta").alias("col_pos", "d"))
@@ -261,10 +262,49 @@ def start_collection_alerts(
 
 def read_collection_alerts(spark: SparkSession, output: str) -> DataFrame:
     """Current alerts: additions not withdrawn by a later retraction."""
-    changes = spark.read.parquet(f"{output.rstrip('/')}/deltas")
+    changes = read_log(spark, output, "deltas")
     return (
         changes.groupBy("item_id", "fetched_at", "deal_code", "billed")
         .agg(F.sum("sign").alias("_n"))
         .where(F.col("_n") > 0)
         .select("item_id", "fetched_at", "deal_code", "billed")
     )
+
+
+def compact_monthly_revenue(spark: SparkSession, output: str) -> int | None:
+    """Fold the monthly-revenue deltas into one row per month."""
+    return compact_log(
+        spark,
+        output,
+        "deltas",
+        lambda d: d.groupBy("month_start").agg(
+            F.sum("billed_units").cast("bigint").alias("billed_units"), F.sum("rows_delta").cast("int").alias("rows_delta")
+        ),
+    )
+
+
+def compact_missing_profile(spark: SparkSession, output: str) -> int | None:
+    """Fold the missing-profile deltas into one row per dataset."""
+
+    def reduce(d: DataFrame) -> DataFrame:
+        rows = d.groupBy("dataset").agg(F.sum("rows_delta").cast("int").alias("rows_delta"))
+        nulls = (
+            d.select("dataset", F.posexplode("nulls_delta").alias("i", "n"))
+            .groupBy("dataset", "i")
+            .agg(F.sum("n").cast("int").alias("n"))
+            .groupBy("dataset")
+            .agg(F.transform(F.array_sort(F.collect_list(F.struct("i", "n"))), lambda x: x["n"]).alias("nulls_delta"))
+        )
+        return rows.join(nulls, "dataset").select("dataset", "rows_delta", "nulls_delta")
+
+    return compact_log(spark, output, "deltas", reduce)
+
+
+def compact_collection_alerts(spark: SparkSession, output: str) -> int | None:
+    """Fold alert additions and retractions into one row per alert."""
+    return compact_log(
+        spark,
+        output,
+        "deltas",
+        lambda d: d.groupBy("item_id", "fetched_at", "deal_code", "billed").agg(F.sum("sign").cast("int").alias("sign")),
+    )

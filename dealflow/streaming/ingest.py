@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from dealflow.operators.versions import active_only, newest_per_key
 from dealflow.sources.landed import stream_landed
+from dealflow.streaming.logs import compact_log, read_log
 from dealflow.streaming.runner import start
 
 
@@ -55,8 +56,18 @@ def start_item_ingest(
 
 def read_current_items(spark: SparkSession, output: str) -> DataFrame:
     """The current-items table kept by the stream: newest change per item, active items only."""
-    changes = spark.read.parquet(f"{output.rstrip('/')}/changes").drop("batch_id")
+    changes = read_log(spark, output, "changes")
     newest = newest_per_key(changes, ["board", "item_id"], order=("fetched_at", "page_id", "pos", "versions"))
     return active_only(newest).select(
         "board", "item_id", "name", "fetched_at", "updated_at", "versions", "column_values"
     )
+
+
+def compact_current_items(spark: SparkSession, output: str) -> int | None:
+    """Fold the change log into the newest change per item (archived and deleted items kept)."""
+    return compact_log(
+        spark,
+        output,
+        "changes",
+        lambda c: newest_per_key(c, ["board", "item_id"], order=("fetched_at", "page_id", "pos", "versions")).select(*c.columns),
+    )

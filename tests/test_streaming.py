@@ -50,18 +50,23 @@ def orders_files(spark, sf0001):
     return t, split_into_files(t.order_items, base, 3)
 
 
-def run_in_two_goes(spark, files, start_fn):
+def run_in_two_goes(spark, files, start_fn, compact=None):
     src = tempfile.mkdtemp(prefix="dealflow-stream-in-")
     out = tempfile.mkdtemp(prefix="dealflow-stream-out-") + "/out"
     ckpt = tempfile.mkdtemp(prefix="dealflow-stream-ckpt-") + "/ckpt"
     stage(spark, files, src, 2)
     run_to_end(start_fn(src, out, ckpt))
+    if compact is not None:
+        compact(spark, out)
     remaining = tempfile.mkdtemp(prefix="dealflow-stream-more-")
     for path in files[2:]:
         spark.read.parquet(path).coalesce(1).write.mode("append").parquet(remaining)
     spark.read.parquet(remaining).write.mode("append").parquet(src)
     run_to_end(start_fn(src, out, ckpt))
     run_to_end(start_fn(src, out, ckpt))
+    if compact is not None:
+        compact(spark, out)
+        compact(spark, out)
     return out
 
 
@@ -137,3 +142,36 @@ def test_single_file_source(spark, sf0001):
     ckpt = tempfile.mkdtemp(prefix="dealflow-single-") + "/ckpt"
     run_to_end(alerts.start_page_alerts(spark, table_path(sf0001, "board_pages"), out, ckpt))
     assert alerts.read_page_alerts(spark, out).count() == board_page_errors(load_landed(spark, sf0001).board_pages).count()
+
+
+def test_compacted_logs_give_the_same_results(spark, orders_files):
+    t, files = orders_files
+    out = run_in_two_goes(spark, files, lambda s, o, c: changes.start_monthly_revenue(spark, s, o, c, max_files_per_trigger=1),
+                          compact=changes.compact_monthly_revenue)
+    assert_same_rows(rows(changes.read_monthly_revenue(spark, out)), rows(metrics.monthly_revenue_trend(normalize_work_orders(t.order_items))), "monthly")
+    out = run_in_two_goes(spark, files, lambda s, o, c: changes.start_collection_alerts(spark, s, o, c, max_files_per_trigger=1),
+                          compact=changes.compact_collection_alerts)
+    want = rows_of([dict(zip(["a", "b", "c", "d"], r)) for r in brute_force_alerts(spark, t.order_items)], ["a", "b", "c", "d"])
+    assert_same_rows(rows(changes.read_collection_alerts(spark, out)), want, "alerts")
+    empty_deals = tempfile.mkdtemp(prefix="dealflow-stream-deals-")
+    t.deal_items.where("false").write.mode("overwrite").parquet(empty_deals)
+    out = run_in_two_goes(spark, files, lambda s, o, c: ingest.start_item_ingest(spark, empty_deals, s, o, c, max_files_per_trigger=1),
+                          compact=ingest.compact_current_items)
+    table = tempfile.mkdtemp(prefix="dealflow-items-batch-")
+    snapshot.current_items_merge(spark, table, order_items=t.order_items)
+    assert_same_rows(rows(ingest.read_current_items(spark, out)), rows(snapshot.current_items(spark, table)), "current items")
+
+
+def test_compacted_missing_profile(spark, sf0001):
+    t = load_landed(spark, sf0001)
+    deal_src = tempfile.mkdtemp(prefix="dealflow-deals-src-")
+    order_src = tempfile.mkdtemp(prefix="dealflow-orders-src-")
+    t.deal_items.write.mode("overwrite").parquet(deal_src)
+    t.order_items.write.mode("overwrite").parquet(order_src)
+    out = tempfile.mkdtemp(prefix="dealflow-profile-") + "/out"
+    ckpt = tempfile.mkdtemp(prefix="dealflow-profile-") + "/ckpt"
+    run_to_end(changes.start_missing_profile(spark, deal_src, order_src, out, ckpt, max_files_per_trigger=1))
+    changes.compact_missing_profile(spark, out)
+    expected = quality.missing_profile(normalize_deals(t.deal_items), "Deals").unionByName(
+        quality.missing_profile(normalize_work_orders(t.order_items), "Work Orders"))
+    assert_same_rows(rows(changes.read_missing_profile(spark, out)), rows(expected), "profile")
