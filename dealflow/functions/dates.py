@@ -73,7 +73,7 @@ def serial_to_timestamp(number_text: str) -> Column:
     return F.expr(date_sql(sql_of(number_text)))
 
 
-def parse_date_text(col: Column | str, day_first: bool = False) -> Column:
+def parse_date_text(col: str, day_first: bool = False) -> Column:
     """Mixed date text to ``timestamp_ntz``; anything unreadable gives null.
 
     Numeric text is always a spreadsheet serial.  ISO dates keep their time

@@ -19,7 +19,7 @@ def money_sql(e: str) -> str:
     return f"CAST(CASE WHEN {s} RLIKE {quote(PLAIN_NUMBER)} THEN try_cast({s} AS DECIMAL(18,4)) END AS DECIMAL(18,4))"
 
 
-def parse_money(col: Column | str) -> Column:
+def parse_money(col: str) -> Column:
     """Text to decimal(18,4), rounded half away from zero; null when not a plain number.
 
     Magnitudes that do not fit decimal(18,4) (1e14 and above) become null.

@@ -7,8 +7,6 @@ even when a job cleans many columns.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-
 
 def ident(name: str) -> str:
     """A column name quoted as a SQL identifier."""
@@ -20,8 +18,8 @@ def quote(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def sql_of(col: Column | str) -> str:
-    """SQL text of a column given by name; Column objects are not accepted."""
+def sql_of(col: str) -> str:
+    """SQL text of a column given by name."""
     if isinstance(col, str):
         return ident(col)
-    raise TypeError("pass a column name")
+    raise TypeError("pass a column name, not a Column")

@@ -32,7 +32,7 @@ def probability_sql(e: str) -> str:
     return f"CASE WHEN {e} IS NULL THEN 'Unknown' ELSE coalesce(CASE lower({strip_sql(e)}) {cases} END, {e}) END"
 
 
-def strip_whitespace(col: Column | str) -> Column:
+def strip_whitespace(col: str) -> Column:
     """Remove all leading and trailing Unicode whitespace; null stays null."""
     return F.expr(strip_sql(sql_of(col)))
 
@@ -43,7 +43,7 @@ def blank_to_null(col: Column | str) -> Column:
     return F.nullif(c, F.lit(""))
 
 
-def clean_label(col: Column | str) -> Column:
+def clean_label(col: str) -> Column:
     """Null or empty gives null; otherwise surrounding whitespace is removed.
 
     Text made only of whitespace becomes '' and stays non-null.  Case and
@@ -52,7 +52,7 @@ def clean_label(col: Column | str) -> Column:
     return F.expr(clean_label_sql(sql_of(col)))
 
 
-def standardize_probability_label(col: Column | str) -> Column:
+def standardize_probability_label(col: str) -> Column:
     """Map closure-probability labels to High, Medium, Low or Unknown.
 
     Case and surrounding whitespace are ignored for the mapping; any other
