@@ -368,7 +368,13 @@ def collection_risks(spark: SparkSession, root: str) -> DataFrame:
 
 def risk_register(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)
-    return risk.risk_register(_deals(t), _work_orders(t), latest_fetch(t))
+    # The percentile and the numbering each checkpoint eagerly; both read the
+    # cleaned deals, which are kept only while the register is built.
+    deals = _deals(t).persist()
+    try:
+        return risk.risk_register(deals, _work_orders(t), latest_fetch(t))
+    finally:
+        deals.unpersist()
 
 
 def risk_summary(spark: SparkSession, root: str) -> DataFrame:
