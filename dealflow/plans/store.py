@@ -78,17 +78,19 @@ def publish(
 
     Returns one row per listed table: table_name, row_count (rows written)
     and last_updated (``as_of``).  Tables not listed are written and
-    committed too but left out of the returned rows.
+    committed too but left out of the returned rows, and their size is not
+    counted.
     """
     listed = tuple(tables) if listed is None else listed
     log = load_log(spark, dest)
     prev = 0 if log is None else (log.agg(F.max("load_seq")).first()[0] or 0)
     load_id = f"{dt.datetime.now(dt.timezone.utc):%Y%m%d%H%M%S}-{uuid.uuid4().hex[:8]}"
-    counts = {}
+    counts: dict[str, int | None] = {}
     for name, df in tables.items():
         path = load_path(dest, name, load_id)
         df.write.mode("errorifexists").parquet(path)
-        counts[name] = spark.read.parquet(path).count()
+        # Only the listed tables report their size; counting reads file metadata.
+        counts[name] = spark.read.parquet(path).count() if name in listed else None
     stamp = spark.range(1).select(timestamp_literal(as_of).alias("t")).first()[0]
     records = [(prev + 1, load_id, name, counts[name], stamp, name in listed) for name in tables]
     spark.createDataFrame(records, LOG_SCHEMA).coalesce(1).write.mode("append").json(_log_path(dest))
