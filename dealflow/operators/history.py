@@ -15,21 +15,29 @@ from dealflow.schemas import DEAL_MAPPING
 CHANGE_FIELDS = ("deal_status", "closure_probability", "deal_value", "deal_stage", "close_date")
 
 
-def deal_status_history(deal_items: DataFrame, mapping: Mapping[str, str] = DEAL_MAPPING) -> DataFrame:
-    """One row per item and period during which its status text stayed the same.
+def fetch_versions(deal_items: DataFrame, targets: Mapping[str, str]) -> DataFrame:
+    """One row per item and fetch time with the raw values of ``targets`` (name -> cell id).
 
-    Versions are the item's distinct fetch times (within one fetch the larger
-    page, then position, wins; repeated landings count once).  Consecutive
-    versions with equal status, null equal to null, form one period.  The
-    versions are first reduced per (item, fetch) with a map-side combined
-    aggregate; the windows then run per item over its versions only.
+    Within one fetch the larger page, then position, wins; repeated landings
+    count once.  The rows are first narrowed to the wanted cells, then
+    reduced per (item, fetch) by a map-side combined aggregate.
     """
     narrow = extract_targets(
         deal_items.select("item_id", "page_id", "pos", "fetched_at", "column_values"),
-        {"status": mapping["deal_status"]},
+        targets,
         keep=("item_id", "page_id", "pos", "fetched_at"),
     )
-    versions = newest_per_key(narrow, ["item_id", "fetched_at"], order=("page_id", "pos"))
+    return newest_per_key(narrow, ["item_id", "fetched_at"], order=("page_id", "pos"))
+
+
+def deal_status_history(deal_items: DataFrame, mapping: Mapping[str, str] = DEAL_MAPPING) -> DataFrame:
+    """One row per item and period during which its status text stayed the same.
+
+    Versions come from :func:`fetch_versions`.  Consecutive versions with
+    equal status, null equal to null, form one period.  The windows run per
+    item over its versions only.
+    """
+    versions = fetch_versions(deal_items, {"status": mapping["deal_status"]})
     by_item = Window.partitionBy("item_id").orderBy("fetched_at")
     starts = versions.select(
         "item_id",
@@ -89,12 +97,7 @@ def stage_transition_counts(deal_items: DataFrame, mapping: Mapping[str, str] =
     extracted.  Each pair of consecutive versions whose stages differ (null
     equal to null) counts one move from ``from_stage`` to ``to_stage``.
     """
-    narrow = extract_targets(
-        deal_items.select("item_id", "page_id", "pos", "fetched_at", "column_values"),
-        {"stage": mapping["deal_stage"]},
-        keep=("item_id", "page_id", "pos", "fetched_at"),
-    )
-    versions = newest_per_key(narrow, ["item_id", "fetched_at"], order=("page_id", "pos"))
+    versions = fetch_versions(deal_items, {"stage": mapping["deal_stage"]})
     by_item = Window.partitionBy("item_id").orderBy("fetched_at")
     moves = versions.select(
         F.lag("stage").over(by_item).alias("from_stage"),
