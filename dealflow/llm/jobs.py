@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dealflow.llm import decontamination, packing, quality, token_counts, url_rules, warc
+from dealflow.llm import decontamination, embeddings, jaccard, packing, quality, token_counts, url_rules, warc
 from dealflow.session import work_folder
 
 
@@ -52,3 +52,13 @@ def score_document_quality(spark: SparkSession, root: str) -> DataFrame:
 def archive_crawled_pages(spark: SparkSession, root: str) -> DataFrame:
     """Every page's WARC record as read back from the archives."""
     return warc.archive_pages(_table(spark, root, "pages"), work_folder(spark, "archives"))
+
+
+def group_similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents that share nine tenths of their three-word shingles."""
+    return jaccard.similar_groups(_table(spark, root, "documents"))
+
+
+def link_similar_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Links and groups of embeddings with a cosine of at least 0.9."""
+    return embeddings.link_embeddings(_table(spark, root, "embeddings"))
