@@ -9,8 +9,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from dealflow.llm import decontamination, embeddings, jaccard, packing, quality, token_counts, url_rules, warc
+from dealflow.llm import decontamination, embeddings, jaccard, packing, quality, substrings, token_counts, url_rules, warc, word_spans
 from dealflow.session import work_folder
 
 
@@ -34,7 +35,12 @@ def count_document_tokens(spark: SparkSession, root: str) -> DataFrame:
 
 def pack_document_tokens(spark: SparkSession, root: str) -> DataFrame:
     """Every document's tokens laid out in sequences of at most 1024."""
-    return packing.pack_documents(_table(spark, root, "documents"), _tokenizer())
+    return pack_texts(_table(spark, root, "documents"))
+
+
+def pack_texts(docs: DataFrame) -> DataFrame:
+    """The given documents' tokens laid out in sequences of at most 1024."""
+    return packing.pack_documents(docs, _tokenizer())
 
 
 def find_benchmark_passages(spark: SparkSession, root: str) -> DataFrame:
@@ -62,3 +68,15 @@ def group_similar_documents(spark: SparkSession, root: str) -> DataFrame:
 def link_similar_embeddings(spark: SparkSession, root: str) -> DataFrame:
     """Links and groups of embeddings with a cosine of at least 0.9."""
     return embeddings.link_embeddings(_table(spark, root, "embeddings"))
+
+
+def remove_repeated_word_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Words of every document that belong to passages of earlier documents, and a digest of the rest."""
+    cut = word_spans.remove_copied(_table(spark, root, "documents"), work_folder(spark, "word-spans"))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def remove_repeated_substrings(spark: SparkSession, root: str) -> DataFrame:
+    """Bytes of every document that belong to strings occurring earlier, and a digest of the rest."""
+    cut = substrings.remove_repeated(_table(spark, root, "documents"), work_folder(spark, "substrings"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

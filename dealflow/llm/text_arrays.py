@@ -17,7 +17,7 @@ SLICE_BYTES = 1 << 21
 
 _ODD = 0x9E3779B97F4A7C15
 _rng = np.random.default_rng(20240229)
-_BYTE_CODES = _rng.integers(1, 2**63, (2, 256), dtype=np.uint64) | np.uint64(1)
+BYTE_CODES = _rng.integers(1, 2**63, (2, 256), dtype=np.uint64) | np.uint64(1)
 _GRAM_CODES = _rng.integers(1, 2**63, 4096, dtype=np.uint64) | np.uint64(1)
 _powers = {0: np.ones(1, np.uint64), 1: np.ones(1, np.uint64)}
 
@@ -39,7 +39,7 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
-def _power_table(n: int) -> tuple[np.ndarray, np.ndarray]:
+def power_table(n: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of an odd number and of its inverse modulo 2**64."""
     if len(_powers[0]) < n:
         for k, base in enumerate((_ODD, pow(_ODD, -1, 1 << 64))):
@@ -50,11 +50,11 @@ def _power_table(n: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def text_slices(texts: pa.Array, most: int = SLICE_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Runs of texts as (first row, bytes, offsets of each text's start and the end); null is empty."""
-    texts = texts.fill_null("") if texts.null_count else texts
+    """Runs of texts, or of binary values, as (first row, bytes, offsets of each one's start and the end); null is empty."""
+    wide = texts.cast(pa.large_binary())
+    wide = wide.fill_null(b"") if wide.null_count else wide
     if not len(texts):
         return
-    wide = texts.cast(pa.large_string())
     _, where, data = wide.buffers()
     offsets = np.frombuffer(where, np.int64)[wide.offset : wide.offset + len(wide) + 1]
     data = np.frombuffer(data, np.uint8) if data is not None and data.size else np.zeros(0, np.uint8)
@@ -89,8 +89,8 @@ def words_of(data: np.ndarray, offsets: np.ndarray, kind: np.ndarray, lower: boo
     text = np.repeat(np.arange(len(offsets) - 1), np.diff(bounds))
     if not len(starts):
         return Words(starts, ends, text, np.zeros(0, np.uint64), bounds)
-    codes = _BYTE_CODES[seed][_LOWER] if lower else _BYTE_CODES[seed]
-    powers, inverse = _power_table(len(data) + 1)
+    codes = BYTE_CODES[seed][_LOWER] if lower else BYTE_CODES[seed]
+    powers, inverse = power_table(len(data) + 1)
     values = np.zeros(len(data) + 1, np.uint64)
     np.multiply(codes[data], powers[:-1], out=values[:-1])
     edges = np.empty(2 * len(starts), np.int64)
