@@ -1,8 +1,8 @@
 """Connected components of a large link table, without gathering the links anywhere.
 
-Every node points to a smaller neighbour.  In each round a node's other neighbours are tied to its
-smallest one, and pointers skip to where their target points, so paths halve until every node points
-to the smallest of its component.
+Each task first reduces its own links to one pointer per node.  A node that only points is set aside:
+its component is that of its target.  What remains are links between targets, a much smaller graph,
+which is reduced in the same way until nothing is left.
 """
 
 from __future__ import annotations
@@ -62,19 +62,22 @@ def components(links: DataFrame) -> DataFrame:
     """
     checkpoint_root(links.sparkSession)
     a, b = links.columns
-    pointers = links.where(F.col(a).isNotNull() & F.col(b).isNotNull()).mapInArrow(_contract, _EDGES).distinct().checkpoint()
-    while True:
-        up = pointers.groupBy("child").agg(F.min("parent").alias("up"), F.count(F.lit(1)).alias("n"))
-        spare = up.where("n > 1").select(F.col("child").cast("string").alias("key"), "up")
-        tied = attach(pointers.withColumn("key", F.col("child").cast("string")), spare, "key").where("parent > up")
-        trees = up.select("child", F.col("up").alias("parent")).unionByName(tied.select(F.col("parent").alias("child"), F.col("up").alias("parent")))
-        above = up.select(F.col("child").cast("string").alias("key"), F.col("up").alias("further"))
-        moved = attach(trees.withColumn("key", F.col("parent").cast("string")), above, "key")
-        following = moved.select("child", F.coalesce("further", "parent").alias("parent"), F.col("further").isNotNull().alias("moved"))
-        following = following.groupBy("child", "parent").agg(F.max("moved").alias("moved")).checkpoint()
-        state = following.agg(F.count(F.lit(1)), F.count_distinct("child"), F.count_if("moved")).first()
-        pointers = following.select("child", "parent")
-        if state[0] == state[1] and not state[2]:
-            break
-    roots = pointers.select(F.col("parent").alias("node")).distinct().select("node", F.col("node").alias("component"))
-    return pointers.select(F.col("child").alias("node"), F.col("parent").alias("component")).unionByName(roots)
+    left = links.where(F.col(a).isNotNull() & F.col(b).isNotNull())
+    aside = []
+    while not aside or not left.isEmpty():
+        pointers = left.mapInArrow(_contract, _EDGES)
+        # A node has at most one target from each task.
+        nodes = pointers.groupBy("child").agg(F.collect_set("parent").alias("parents")).checkpoint()
+        targets = nodes.select(F.explode("parents").alias("child")).distinct().withColumn("target", F.lit(True))
+        nodes = nodes.join(targets, "child", "left").select("child", "parents", F.array_min("parents").alias("parent"), F.col("target").isNotNull().alias("target"))
+        aside.append(nodes.where("not target").select("child", "parent"))
+        ties = nodes.select(F.explode(F.when(F.col("target"), F.array_append("parents", F.col("child"))).otherwise(F.col("parents"))).alias("child"), "parent")
+        left = ties.where("child > parent").distinct().checkpoint()
+    known = aside.pop()
+    while aside:
+        further = known.select(F.col("child").cast("string").alias("key"), F.col("parent").alias("further"))
+        moved = attach(aside.pop().withColumn("key", F.col("parent").cast("string")), further, "key")
+        known = known.unionByName(moved.select("child", F.coalesce("further", "parent").alias("parent")))
+    known = known.checkpoint()
+    roots = known.select(F.col("parent").alias("node")).distinct().select("node", F.col("node").alias("component"))
+    return known.select(F.col("child").alias("node"), F.col("parent").alias("component")).unionByName(roots)

@@ -186,7 +186,7 @@ def similar_groups(
 ) -> DataFrame:
     """One row per document: the id, ``n_shingles`` and ``component_id``, the smallest id reachable by links.
 
-    Words are separated by ASCII white space, A-Z lower-cased.  A document's set holds its distinct
+    Ids are integers.  Words are separated by ASCII white space, A-Z lower-cased.  A document's set holds its distinct
     shingles, or all its words as one if it has fewer.  Two documents link when ``threshold`` (a
     fraction) or more of their union is shared.  Documents without words link with nothing.  A row
     with a null id has a null component and joins no others; rows that share an id stay apart
@@ -205,7 +205,7 @@ def similar_groups(
     candidates = components(near)
     sizes = candidates.groupBy("component").agg(F.count(F.lit(1)).alias("n"))
     pieces = F.greatest(F.least(F.lit(FEW_PIECES), F.ceil(F.col("n") / PIECE_ROWS)), F.ceil(F.col("n") / MOST_ROWS)).cast("int")
-    first = keyed.groupBy("node").agg(F.min("id").alias("first"))
+    first = keyed.groupBy("node").agg(F.min("id").cast("long").alias("first"), F.count(F.lit(1)).alias("copies"))
     candidates = attach(candidates.withColumn("key", F.col("component").cast("string")), sizes.select(F.col("component").cast("string").alias("key"), pieces.alias("pieces")), "key")
     wanted = candidates.join(first, "node").select("node", "first", "component", "pieces")
 
@@ -215,26 +215,27 @@ def similar_groups(
             found = pa.array([int(mix(_sums(s, np.array([0, len(s)])) + np.uint64(len(s))).view(np.int64)[0]) for s in sets], pa.int64())
             # An id can repeat with another text.
             right = pa.compute.equal(found, batch.column("node"))
-            out = [*(batch.column(c) for c in ("node", "component", "pieces")), pa.array([s.tobytes() for s in sets], pa.binary())]
-            yield pa.RecordBatch.from_arrays(out, ["node", "component", "pieces", "members"]).filter(right)
+            out = [*(batch.column(c) for c in ("node", "first", "component", "pieces")), pa.array([s.tobytes() for s in sets], pa.binary())]
+            yield pa.RecordBatch.from_arrays(out, ["node", "first", "component", "pieces", "members"]).filter(right)
 
-    members = source.join(wanted, source["id"] == wanted["first"]).select("text", "node", "component", "pieces")
-    sets = members.mapInArrow(collect_sets, "node long, component long, pieces int, members binary")
+    members = source.join(wanted, source["id"] == wanted["first"]).select("text", "node", "first", "component", "pieces")
+    sets = members.mapInArrow(collect_sets, "node long, first long, component long, pieces int, members binary")
     piece = F.pmod(F.xxhash64("node"), F.col("pieces")).cast("int")
     pairs = sets.withColumn("piece", piece).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)))
-    pairs = pairs.select("node", "members", "pieces", "component", F.least("piece", "other").alias("low"), F.greatest("piece", "other").alias("high"))
+    pairs = pairs.select("node", "first", "members", "pieces", "component", F.least("piece", "other").alias("low"), F.greatest("piece", "other").alias("high"))
 
     def multiply(group: pa.Table) -> pa.Table:
-        distinct = dict(zip(group["node"].to_pylist(), group["members"].to_pylist(), strict=True))
-        joined = product_links([np.frombuffer(m, np.uint64) for m in distinct.values()], list(distinct), threshold)
-        nodes, leaders = joined.pointers()
-        return pa.table({"node": pa.array(nodes, pa.int64()), "leader": pa.array(leaders, pa.int64()), "pieces": pa.array([group["pieces"][0].as_py()] * len(nodes), pa.int32())})
-
-    links = pairs.groupBy("component", "low", "high").applyInArrow(multiply, "node long, leader long, pieces int").checkpoint()
-    split = components(links.where("pieces > 1").select("node", "leader"))
-    leaders = links.where("pieces = 1").select("node", "leader").unionByName(split.select("node", F.col("component").alias("leader")))
-    led = first.join(leaders, "node", "left").select("node", "first", F.coalesce("leader", "node").alias("leader"))
-    lowest = led.groupBy("leader").agg(F.min("first").alias("component_id"))
-    named = attach(led.select("node", F.col("leader").cast("string").alias("key")), lowest.select(F.col("leader").cast("string").alias("key"), "component_id"), "key")
-    known = attach(described.select("id", "n_shingles", F.when(F.col("id").isNotNull(), F.col("node")).cast("string").alias("key")), named.select(F.col("node").cast("string").alias("key"), "component_id"), "key")
+        members = dict(zip(group["node"].to_pylist(), zip(group["first"].to_pylist(), group["members"].to_pylist(), strict=True), strict=True))
+        firsts, sets = zip(*members.values(), strict=True)
+        ids, leaders = product_links([np.frombuffer(m, np.uint64) for m in sets], list(firsts), threshold).pointers()
+        return pa.table({"first": pa.array(ids, pa.int64()), "leader": pa.array(leaders, pa.int64()), "pieces": pa.array([group["pieces"][0].as_py()] * len(ids), pa.int32())})
+
+    links = pairs.groupBy("component", "low", "high").applyInArrow(multiply, "first long, leader long, pieces int").checkpoint()
+    split = components(links.where("pieces > 1").select("first", "leader"))
+    leaders = links.where("pieces = 1").select("first", "leader").unionByName(split.select(F.col("node").alias("first"), F.col("component").alias("leader")))
+    named = first.join(leaders, "first").select(F.col("node").cast("string").alias("key"), F.col("leader").alias("component_id"))
+    # A set met once leads itself; only sets with copies or links are looked up.
+    alone = first.where("copies > 1").select(F.col("node").cast("string").alias("key"), F.col("first").alias("component_id"))
+    named = named.unionByName(alone.join(named.select("key"), "key", "left_anti"))
+    known = attach(described.select("id", "n_shingles", F.when(F.col("id").isNotNull(), F.col("node")).cast("string").alias("key")), named, "key")
     return known.select(F.col("id").alias(id_col), "n_shingles", F.coalesce("component_id", "id").alias("component_id"))
