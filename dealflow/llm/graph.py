@@ -16,8 +16,6 @@ from pyspark.sql import functions as F
 from dealflow.llm.skew import attach
 from dealflow.session import checkpoint_root
 
-_EDGES = "child long, parent long"
-
 
 class DisjointSets:
     """Sets of numbers, each led by its smallest."""
@@ -45,13 +43,14 @@ class DisjointSets:
 
 
 def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Links of one partition as one pointer per node."""
+    """Links of one partition as one pointer per node, and one row without a pointer per target."""
     sets = DisjointSets()
     for batch in batches:
         for a, b in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
             sets.join(a, b)
     nodes, leaders = sets.pointers()
-    yield pa.RecordBatch.from_arrays([pa.array(nodes, pa.int64()), pa.array(leaders, pa.int64())], ["child", "parent"])
+    targets = list(set(leaders))
+    yield pa.RecordBatch.from_arrays([pa.array(nodes + targets, pa.int64()), pa.array(leaders + [None] * len(targets), pa.int64())], ["node", "parent"])
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -65,14 +64,18 @@ def components(links: DataFrame) -> DataFrame:
     left = links.where(F.col(a).isNotNull() & F.col(b).isNotNull())
     aside = []
     while not aside or not left.isEmpty():
-        pointers = left.mapInArrow(_contract, _EDGES)
         # A node has at most one target from each task.
-        nodes = pointers.groupBy("child").agg(F.collect_set("parent").alias("parents")).checkpoint()
-        targets = nodes.select(F.explode("parents").alias("child")).distinct().withColumn("target", F.lit(True))
-        nodes = nodes.join(targets, "child", "left").select("child", "parents", F.array_min("parents").alias("parent"), F.col("target").isNotNull().alias("target"))
-        aside.append(nodes.where("not target").select("child", "parent"))
-        ties = nodes.select(F.explode(F.when(F.col("target"), F.array_append("parents", F.col("child"))).otherwise(F.col("parents"))).alias("child"), "parent")
-        left = ties.where("child > parent").distinct().checkpoint()
+        nodes = (
+            left.mapInArrow(_contract, "node long, parent long")
+            .groupBy("node")
+            .agg(F.collect_set("parent").alias("parents"), F.max(F.col("parent").isNull()).alias("target"))
+            .where(F.size("parents") > 0)
+            .select("*", F.array_min("parents").alias("parent"))
+            .checkpoint()
+        )
+        aside.append(nodes.where("not target").select(F.col("node").alias("child"), "parent"))
+        tied = F.when(F.col("target"), F.array_append("parents", F.col("node"))).otherwise(F.col("parents"))
+        left = nodes.select(F.explode(tied).alias("child"), "parent").where("child > parent").distinct().checkpoint()
     known = aside.pop()
     while aside:
         further = known.select(F.col("child").cast("string").alias("key"), F.col("parent").alias("further"))

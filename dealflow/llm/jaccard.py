@@ -233,9 +233,8 @@ def similar_groups(
     links = pairs.groupBy("component", "low", "high").applyInArrow(multiply, "first long, leader long, pieces int").checkpoint()
     split = components(links.where("pieces > 1").select("first", "leader"))
     leaders = links.where("pieces = 1").select("first", "leader").unionByName(split.select(F.col("node").alias("first"), F.col("component").alias("leader")))
-    named = first.join(leaders, "first").select(F.col("node").cast("string").alias("key"), F.col("leader").alias("component_id"))
-    # A set met once leads itself; only sets with copies or links are looked up.
-    alone = first.where("copies > 1").select(F.col("node").cast("string").alias("key"), F.col("first").alias("component_id"))
-    named = named.unionByName(alone.join(named.select("key"), "key", "left_anti"))
+    # A set without links that occurs once leads itself and needs no lookup.
+    named = first.join(leaders, "first", "left").where("copies > 1 or leader is not null")
+    named = named.select(F.col("node").cast("string").alias("key"), F.coalesce("leader", "first").alias("component_id"))
     known = attach(described.select("id", "n_shingles", F.when(F.col("id").isNotNull(), F.col("node")).cast("string").alias("key")), named, "key")
     return known.select(F.col("id").alias(id_col), "n_shingles", F.coalesce("component_id", "id").alias("component_id"))

@@ -5,20 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: A key is hot when it holds more than this share of the rows, so there are fewer than 1 / share hot keys.
-HOT_SHARE = 1e-3
+#: This many of the most frequent keys are looked up by broadcast; every other key holds a smaller share than one in as many.
+HOT_KEYS = 1000
 
 
 def attach(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     """``rows`` left-joined to ``table``, which has one row per ``key`` (a string column).
 
-    Hot keys are looked up in a broadcast of at most ``1 / HOT_SHARE`` table rows.  Their rows
+    The ``HOT_KEYS`` most frequent keys are looked up in a broadcast of as many table rows.  Their rows
     then take a key of their own that matches nothing, so the shuffled join spreads them evenly.
     """
     values = [c for c in table.columns if c != key]
-    counts = rows.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    total = counts.agg(F.sum("_n")).scalar()
-    hot_keys = counts.where(F.col("_n") > total * F.lit(HOT_SHARE)).where(F.col("_n") > 1).select(key)
+    counts = rows.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
+    hot_keys = counts.orderBy(F.desc("_n"), key).limit(HOT_KEYS).select(key)
     hot = table.join(F.broadcast(hot_keys), key, "left_semi").select(key, F.struct(*values).alias("_hot"))
     others = [c for c in rows.columns if c != key]
     spread = F.concat(F.lit("~"), F.xxhash64(*others).cast("string"))
