@@ -17,7 +17,9 @@ def cell_value_sql(cells: str, ids: str, cell_id: str) -> str:
     """SQL for the value of the first cell whose id equals ``cell_id`` exactly."""
     cell = f"get({ident(cells)}, array_position({ident(ids)}, {quote(cell_id)}) - 1)"
     is_date = f"coalesce(instr({cell}.type, 'date') > 0, false)"
-    has_date = f"coalesce(array_contains(json_object_keys({cell}.value), 'date'), false)"
+    # The readers below also take single quotes and text after the object; inside brackets only valid JSON parses.
+    valid = f"try_parse_json(concat('[', {cell}.value, ']')) IS NOT NULL"
+    has_date = f"{valid} AND coalesce(array_contains(json_object_keys({cell}.value), 'date'), false)"
     return f"CASE WHEN {is_date} AND {has_date} THEN get_json_object({cell}.value, '$.date') ELSE nullif({cell}.text, '') END"
 
 

@@ -7,6 +7,7 @@ on the session time zone.
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,9 +22,13 @@ SERIAL_MIN = -693593
 SERIAL_MAX = 2958465
 
 _NUMERIC = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
-_ISO = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}([T ][0-9]{1,2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)?$"
+_ISO = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?)?( ?(Z|[+-][0-9]{2}(:?[0-9]{2})?))?$"
 # Date and optional time at the start of ISO text; any zone offset after it is dropped.
-_ISO_LOCAL = r"^([0-9]{4}-[0-9]{1,2}-[0-9]{1,2}([T ][0-9]{1,2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?)?)"
+_ISO_LOCAL = r"^([0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?)?)"
+# Seconds may have more than four decimals.
+_FRACTION = r":[0-9]{2}\.[0-9]{5,}"
+# Signed or longer years and the year 0 are no dates.
+_NO_YEAR = r"^[+-]|[0-9]{5}|(^|[^0-9])0000([^0-9]|$)"
 _SLASH = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
 
 # Written forms tried, in order, after serials, ISO text and slashed
@@ -39,6 +44,8 @@ WRITTEN_DATE_FORMATS = (
 
 MICROS_PER_DAY = 86_400_000_000
 
+MONTH_NAMES = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec")
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -62,6 +69,7 @@ def date_sql(e: str, day_first: bool = False) -> str:
     written = "coalesce(" + ", ".join(_on_date_sql(s, f) for f in WRITTEN_DATE_FORMATS) + ")"
     return (
         f"CASE WHEN {s} RLIKE {quote(_NUMERIC)} THEN {serial} "
+        f"WHEN {s} RLIKE {quote(_NO_YEAR)} AND NOT {s} RLIKE {quote(_FRACTION)} THEN NULL "
         f"WHEN {s} RLIKE {quote(_ISO)} THEN {iso} "
         f"WHEN {s} RLIKE {quote(_SLASH)} THEN {slashed} "
         f"ELSE {written} END"
@@ -83,14 +91,46 @@ def parse_date_text(col: str, day_first: bool = False) -> Column:
     return F.expr(date_sql(sql_of(col), day_first))
 
 
+def date_text(col: Column | str, fmt: str) -> Column:
+    """A date or zoneless timestamp written by ``fmt``, from its calendar fields alone.
+
+    ``fmt`` may hold ``yyyy``, ``QQQ``, ``MMM``, ``MM``, ``M``, ``dd``, ``d``, ``HH``, ``mm`` and ``ss``; all else but
+    letters is copied.  No session time zone enters, so times that a zone skips stay as they are.
+    """
+    c = _col(col)
+
+    def padded(number: Column, width: int) -> Column:
+        return F.lpad(number.cast("string"), width, "0")
+
+    fields = {
+        "yyyy": lambda: padded(F.year(c), 4),
+        "QQQ": lambda: F.concat(F.lit("Q"), F.quarter(c).cast("string")),
+        "MMM": lambda: F.element_at(F.array(*[F.lit(m) for m in MONTH_NAMES]), F.month(c)),
+        "MM": lambda: padded(F.month(c), 2),
+        "M": lambda: F.month(c).cast("string"),
+        "dd": lambda: padded(F.dayofmonth(c), 2),
+        "d": lambda: F.dayofmonth(c).cast("string"),
+        "HH": lambda: padded(F.hour(c), 2),
+        "mm": lambda: padded(F.minute(c), 2),
+        "ss": lambda: padded(F.second(c), 2),
+    }
+    parts = []
+    for part in re.findall(r"([A-Za-z])(\1*)|([^A-Za-z]+)", fmt):
+        field = part[0] + part[1]
+        if field and field not in fields:
+            raise ValueError(f"unknown date field {field!r} in {fmt!r}")
+        parts.append(fields[field]() if field else F.lit(part[2]))
+    return F.concat(*parts)
+
+
 def month_label(col: Column | str) -> Column:
     """English three-letter month and four-digit year, such as 'Mar 2025'."""
-    return F.date_format(_col(col), "MMM yyyy")
+    return date_text(col, "MMM yyyy")
 
 
 def quarter_label(col: Column | str) -> Column:
     """Calendar quarter and year, such as 'Q1 2025'."""
-    return F.date_format(_col(col), "QQQ yyyy")
+    return date_text(col, "QQQ yyyy")
 
 
 def epoch_micros_sql(e: str) -> str:

@@ -10,13 +10,14 @@ and are listed by :func:`cleaning_rejects`.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dealflow.functions.cells import cell_ids, cell_value
-from dealflow.functions.dates import days_floor, month_label, parse_date_text, quarter_label, timestamp_literal
+from dealflow.functions.dates import date_text, days_floor, month_label, parse_date_text, quarter_label, timestamp_literal
 from dealflow.functions.numbers import parse_money
 from dealflow.functions.text import clean_label, standardize_probability_label, strip_whitespace
 from dealflow.operators.versions import active_only, landed_up_to, newest_per_key
@@ -55,22 +56,25 @@ def extract_targets(items: DataFrame, mapping: Mapping[str, str], keep: tuple[st
 
 
 def extract_cells(
-    scan: DataFrame,
+    deal_items: DataFrame,
+    order_items: DataFrame,
     deal_mapping: Mapping[str, str] = DEAL_MAPPING,
     order_mapping: Mapping[str, str] = ORDER_MAPPING,
+    columns: Collection[str] | None = None,
 ) -> DataFrame:
-    """One row per scanned item and mapped target: board, row_ord, target_column, value.
+    """One row per landed item position and mapped target: board, row_ord, target_column, value.
 
-    ``scan`` is the output of :func:`dealflow.sources.board_items_scan`; each
-    board uses its own mapping.
+    Each board uses its own mapping, limited to ``columns`` when given.  Rows landed twice appear
+    once; their cells are narrowed to the mapped values before the shuffle that finds them.
     """
     parts = []
-    for board, mapping in ((DEALS_BOARD, deal_mapping), (WORK_ORDERS_BOARD, order_mapping)):
-        wide = extract_targets(scan.where(F.col("board") == board), mapping, keep=("board", "row_ord"))
-        parts.append(
-            wide.unpivot(["board", "row_ord"], list(mapping), "target_column", "value")
-        )
-    return parts[0].unionByName(parts[1])
+    for board, items, mapping in ((DEALS_BOARD, deal_items, deal_mapping), (WORK_ORDERS_BOARD, order_items, order_mapping)):
+        wanted = {t: c for t, c in mapping.items() if columns is None or t in columns}
+        if wanted:
+            wide = extract_targets(items, wanted, keep=("page_id", "pos")).dropDuplicates(["page_id", "pos"])
+            narrow = wide.select(F.lit(board).alias("board"), row_ord().alias("row_ord"), *wanted)
+            parts.append(narrow.unpivot(["board", "row_ord"], list(wanted), "target_column", "value"))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def normalize_dates(cells: DataFrame, day_first: bool = False, columns=DATE_COLUMNS) -> DataFrame:
@@ -172,13 +176,13 @@ def normalize_work_orders(
 
 
 def add_calendar_labels(df: DataFrame, col: str = "close_date", fmt: str = "yyyy-MM-dd") -> DataFrame:
-    """Add ``date_text`` (``col`` written in the Spark pattern ``fmt``), ``month_year`` and ``quarter``.
+    """Add ``date_text`` (``col`` written by ``fmt``, see :func:`dealflow.functions.dates.date_text`), ``month_year`` and ``quarter``.
 
     A null date gives '', 'Unknown' and 'Unknown'.
     """
     return df.withColumns(
         {
-            "date_text": F.coalesce(F.date_format(col, fmt), F.lit("")),
+            "date_text": F.coalesce(date_text(col, fmt), F.lit("")),
             "month_year": F.coalesce(month_label(col), F.lit("Unknown")),
             "quarter": F.coalesce(quarter_label(col), F.lit("Unknown")),
         }

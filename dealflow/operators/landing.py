@@ -23,10 +23,12 @@ def page_failed():
 def _next_pages(pages: DataFrame) -> DataFrame:
     """Each page's successor: the run's page requested with its next cursor (smallest id)."""
     p = pages.select("fetch_id", "page_id", "next_cursor").where(F.col("next_cursor").isNotNull())
-    q = pages.select(
-        "fetch_id", F.col("page_id").alias("_q"), F.col("request_cursor").alias("next_cursor")
-    ).where(F.col("next_cursor").isNotNull())
-    succ = p.join(q, on=["fetch_id", "next_cursor"]).groupBy("page_id").agg(F.min("_q").alias("succ"))
+    q = (
+        pages.where(F.col("request_cursor").isNotNull())
+        .groupBy("fetch_id", F.col("request_cursor").alias("next_cursor"))
+        .agg(F.min("page_id").alias("succ"))
+    )
+    succ = p.join(q, on=["fetch_id", "next_cursor"]).groupBy("page_id").agg(F.min("succ").alias("succ"))
     return pages.select("page_id").join(succ, "page_id", "left")
 
 
@@ -133,9 +135,14 @@ def landing_reconciliation(board_pages: DataFrame, deal_items: DataFrame, order_
     ).where(F.col("status").isNotNull())
 
 
+def incomplete_landing(reconciliation: DataFrame) -> dict[str, int]:
+    """Number of pages that are short or whose items lack their page, by status."""
+    bad = reconciliation.where(F.col("status").isin("short", "no_page")).groupBy("status").count()
+    return {r["status"]: r["count"] for r in bad.collect()}
+
+
 def require_complete_landing(reconciliation: DataFrame) -> None:
-    """Fail when any page is short or any item row lacks its page."""
-    bad = reconciliation.where(F.col("status").isin("short", "no_page")).limit(5).collect()
-    if bad:
-        listed = ", ".join(f"{r['page_id']} ({r['status']})" for r in bad)
-        raise ValueError(f"landing incomplete: {listed}")
+    """Fail when any page is short or any item row lacks its page; ``reconciliation`` lists them all."""
+    if bad := incomplete_landing(reconciliation):
+        listed = ", ".join(f"{n} pages {status}" for status, n in sorted(bad.items()))
+        raise ValueError(f"landing incomplete: {listed}; the reconciliation table lists them")

@@ -19,10 +19,9 @@ from pyspark.sql.window import Window
 from dealflow.functions.dates import days_floor, month_label, quarter_label
 from dealflow.functions.text import strip_whitespace
 from dealflow.operators.joins import sum0
+from dealflow.operators.ranking import approximate_quantiles
 from dealflow.schemas import OTHER_PROBABILITY_WEIGHT, PROBABILITY_WEIGHTS
 
-# Rank error of approximate quantiles: 1 / accuracy of the value count.
-APPROX_ACCURACY = 10_000
 
 
 def _dsum(col: str) -> Column:
@@ -477,20 +476,9 @@ def probability_calibration(
     ).orderBy("closure_probability")
 
 
-def deal_value_quantiles_approx(
-    deals: DataFrame,
-    probabilities=(0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9),
-    accuracy: int = APPROX_ACCURACY,
-) -> DataFrame:
-    """Approximate quantiles of deal value (rank error 1 / ``accuracy``), one row per probability.
-
-    Each partition keeps a fixed-size quantile sketch that is merged after the
-    shuffle, so the buffer does not grow with the data.
-    """
-    ps = [float(p) for p in probabilities]
-    sketch = F.percentile_approx(F.col("deal_value").cast("double"), ps, accuracy)
-    per_p = F.transform(F.array(*[F.lit(p) for p in ps]), lambda p, i: F.struct(p.alias("p"), F.get(F.col("_q"), i).alias("value")))
-    return deals.agg(sketch.alias("_q")).select(F.inline(per_p))
+def deal_value_quantiles_approx(deals: DataFrame, probabilities=(0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9)) -> DataFrame:
+    """Approximate quantiles of deal value, one row per probability (see :func:`approximate_quantiles`)."""
+    return approximate_quantiles(deals, "deal_value", probabilities)
 
 
 # Age buckets of receivables: (label, lowest age in days, highest age in days).

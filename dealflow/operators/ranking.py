@@ -10,6 +10,7 @@ bounded by the number of partitions, never by the data.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -73,3 +74,24 @@ def exact_quantiles(df: DataFrame, col: str, probabilities: Sequence[float]) ->
         value = F.col(f"_lo{i}") + frac * (F.col(f"_hi{i}") - F.col(f"_lo{i}"))
         rows.append(F.struct(F.lit(float(p)).alias("p"), value.alias("value")))
     return picked.select(F.inline(F.array(*rows)))
+
+
+def approximate_quantiles(df: DataFrame, col: str, probabilities: Sequence[float], sketch_size: int = 4096) -> DataFrame:
+    """Quantiles as :func:`exact_quantiles` defines them, from one mergeable sketch; ``p`` and ``value``.
+
+    The values are counted first.  The two neighbouring ranks are then read from the sketch and
+    interpolated.  Small inputs fit the sketch whole; for others the rank is off by a few thousandths
+    of the count at most.
+    """
+    values = df.where(F.col(col).isNotNull()).select(F.col(col).cast("double").alias("v"))
+    n = values.count()
+
+    def at(rank: int) -> Column:
+        return F.kll_sketch_get_quantile_double("sketch", F.lit((rank + 0.5) / n)) if n else F.lit(None).cast("double")
+
+    rows = []
+    for p in map(float, probabilities):
+        place = max(n - 1, 0) * p
+        low, high = at(math.floor(place)), at(math.ceil(place))
+        rows.append(F.struct(F.lit(p).alias("p"), (low + (place - math.floor(place)) * (high - low)).alias("value")))
+    return values.agg(F.kll_sketch_agg_double("v", sketch_size).alias("sketch")).select(F.inline(F.array(*rows)))

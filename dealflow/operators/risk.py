@@ -6,18 +6,17 @@ threshold over all deals is needed: the value percentile is a scalar subquery.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dealflow.functions.dates import days_floor, timestamp_literal
 from dealflow.functions.formatting import format_amount
-from dealflow.operators.ranking import exact_quantiles, number_rows
+from dealflow.operators.ranking import approximate_quantiles, exact_quantiles, number_rows
 
 RISK_COLUMNS = ("row_ord", "risk_type", "id", "severity", "message")
 
 STALLED_DAYS = 90
 HIGH_VALUE_QUANTILE = 0.75
-APPROX_ACCURACY = 10_000
 
 
 def _status_is_open():
@@ -47,24 +46,20 @@ def stalled_deals(deals: DataFrame, as_of, days: int = STALLED_DAYS) -> DataFram
     )
 
 
-def deal_value_threshold(deals: DataFrame, q: float = HIGH_VALUE_QUANTILE, accuracy: int | None = None) -> DataFrame:
+def deal_value_threshold(deals: DataFrame, q: float = HIGH_VALUE_QUANTILE, approximate: bool = False) -> DataFrame:
     """One row, ``threshold``: the q-quantile of all non-null deal values.
 
-    Exact (linear interpolation between ranks) by default; with ``accuracy``
-    an approximate quantile whose rank error is at most 1 / accuracy.
+    Exact by default, with linear interpolation between ranks, else from a sketch.
     """
-    if accuracy is None:
-        return exact_quantiles(deals, "deal_value", [q]).select(F.col("value").alias("threshold"))
-    return deals.agg(
-        F.percentile_approx(F.col("deal_value").cast("double"), q, accuracy).alias("threshold")
-    )
+    quantiles = approximate_quantiles if approximate else exact_quantiles
+    return quantiles(deals, "deal_value", [q]).select(F.col("value").alias("threshold"))
 
 
 def high_value_low_probability(
-    deals: DataFrame, q: float = HIGH_VALUE_QUANTILE, accuracy: int | None = None
+    deals: DataFrame, q: float = HIGH_VALUE_QUANTILE, approximate: bool = False
 ) -> DataFrame:
     """Deals valued above the q-quantile of all deal values whose probability is exactly 'Low'."""
-    threshold = deal_value_threshold(deals, q, accuracy).scalar()
+    threshold = deal_value_threshold(deals, q, approximate).scalar()
     rows = deals.where(
         (F.col("deal_value").cast("double") > threshold) & (F.col("closure_probability") == F.lit("Low"))
     )
@@ -91,25 +86,38 @@ def collection_risks(work_orders: DataFrame) -> DataFrame:
     )
 
 
+def risk_rows(
+    deals: DataFrame,
+    work_orders: DataFrame,
+    as_of,
+    days: int = STALLED_DAYS,
+    q: float = HIGH_VALUE_QUANTILE,
+    approximate: bool = False,
+) -> DataFrame:
+    """All risks of the three rules, in no order; ``rule`` is 1, 2 or 3.
+
+    No deduplication: a deal can appear under several rules.
+    """
+    return (
+        stalled_deals(deals, as_of, days).withColumn("rule", F.lit(1))
+        .unionByName(high_value_low_probability(deals, q, approximate).withColumn("rule", F.lit(2)))
+        .unionByName(collection_risks(work_orders).withColumn("rule", F.lit(3)))
+    )
+
+
 def risk_register(
     deals: DataFrame,
     work_orders: DataFrame,
     as_of,
     days: int = STALLED_DAYS,
     q: float = HIGH_VALUE_QUANTILE,
-    accuracy: int | None = None,
+    approximate: bool = False,
 ) -> DataFrame:
     """Stalled deals, then high-value low-probability deals, then collection risks, numbered by ``seq``.
 
-    No deduplication: a deal can appear under several rules.  Within each
-    rule rows follow ``row_ord``.
+    Within each rule rows follow ``row_ord``.
     """
-    groups = (
-        stalled_deals(deals, as_of, days).withColumn("_rule", F.lit(1))
-        .unionByName(high_value_low_probability(deals, q, accuracy).withColumn("_rule", F.lit(2)))
-        .unionByName(collection_risks(work_orders).withColumn("_rule", F.lit(3)))
-    )
-    numbered = number_rows(groups, ["_rule", "row_ord"], name="seq")
+    numbered = number_rows(risk_rows(deals, work_orders, as_of, days, q, approximate), ["rule", "row_ord"], name="seq")
     return numbered.select("seq", *RISK_COLUMNS).orderBy("seq")
 
 
@@ -128,14 +136,14 @@ def owner_risk_exposure(register: DataFrame, deals: DataFrame) -> DataFrame:
 
     A stalled or high-value risk belongs to the owner of its deal row; a
     collection risk to every distinct owner among deals whose code equals its
-    id.  Owner lists per code are deduplicated before the join, so a code
-    shared by many deals adds one row per distinct owner, not per deal.
+    id.  Collection risks are counted and owners deduplicated per code before
+    the join, so a code adds one row per distinct owner however often it occurs.
     """
     by_row = deals.select("row_ord", "owner_code")
     deal_risks = (
         register.where(F.col("risk_type").isin("Stalled Deal", "High Value Risk"))
         .join(by_row, "row_ord")
-        .select("owner_code", "risk_type")
+        .select("owner_code", "risk_type", F.lit(1).cast("bigint").alias("risks"))
     )
     code_owners = (
         deals.where(F.col("deal_code").isNotNull() & F.col("owner_code").isNotNull())
@@ -144,17 +152,23 @@ def owner_risk_exposure(register: DataFrame, deals: DataFrame) -> DataFrame:
     )
     collection = (
         register.where(F.col("risk_type") == "Collection Risk")
+        .groupBy("id", "risk_type")
+        .agg(F.count(F.lit(1)).alias("risks"))
         .join(code_owners, "id")
-        .select("owner_code", "risk_type")
+        .select("owner_code", "risk_type", "risks")
     )
+
+    def total(kind: str) -> Column:
+        return F.coalesce(F.sum(F.when(F.col("risk_type") == kind, F.col("risks"))), F.lit(0))
+
     counts = (
         deal_risks.unionByName(collection)
         .where(F.col("owner_code").isNotNull())
         .groupBy(F.col("owner_code").alias("owner"))
         .agg(
-            F.count_if(F.col("risk_type") == "Stalled Deal").alias("stalled_deals"),
-            F.count_if(F.col("risk_type") == "High Value Risk").alias("high_value_risks"),
-            F.count_if(F.col("risk_type") == "Collection Risk").alias("collection_risks"),
+            total("Stalled Deal").alias("stalled_deals"),
+            total("High Value Risk").alias("high_value_risks"),
+            total("Collection Risk").alias("collection_risks"),
         )
     )
     return counts.withColumn(

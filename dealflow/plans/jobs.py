@@ -25,8 +25,10 @@ from dealflow.operators.filters import (
 from dealflow.plans import analyses, snapshot
 from dealflow.schemas import (
     DATE_COLUMNS,
+    DEAL_MAPPING,
     DEALS_BOARD,
     MONEY_COLUMNS,
+    ORDER_MAPPING,
     PIPELINE_CRITICAL_FIELDS,
     REVENUE_CRITICAL_FIELDS,
     WORK_ORDERS_BOARD,
@@ -61,8 +63,8 @@ def _work_orders(t: landed.LandedTables) -> DataFrame:
     return cleaning.normalize_work_orders(t.order_items)
 
 
-def _cells(t: landed.LandedTables) -> DataFrame:
-    return cleaning.extract_cells(landed.board_items_scan(t.deal_items, t.order_items))
+def _cells(t: landed.LandedTables, columns=None) -> DataFrame:
+    return cleaning.extract_cells(t.deal_items, t.order_items, columns=columns)
 
 
 # Sources --------------------------------------------------------------------
@@ -102,31 +104,27 @@ def extract_cells(spark: SparkSession, root: str) -> DataFrame:
 
 
 def normalize_dates(spark: SparkSession, root: str) -> DataFrame:
-    return cleaning.normalize_dates(_cells(_tables(spark, root)), columns=DATE_COLUMNS)
+    return cleaning.normalize_dates(_cells(_tables(spark, root), DATE_COLUMNS), columns=DATE_COLUMNS)
 
 
 def coerce_numbers(spark: SparkSession, root: str) -> DataFrame:
-    return cleaning.coerce_numbers(_cells(_tables(spark, root)), columns=MONEY_COLUMNS)
+    return cleaning.coerce_numbers(_cells(_tables(spark, root), MONEY_COLUMNS), columns=MONEY_COLUMNS)
 
 
 def clean_text(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)
-    scan = landed.board_items_scan(t.deal_items, t.order_items)
-    cells = cleaning.extract_cells(scan)
-    deal_rows = cells.where((F.col("board") == DEALS_BOARD) & F.col("target_column").isin("owner_code", "client_code", "product_deal", "sector"))
-    order_rows = cells.where(
-        (F.col("board") == WORK_ORDERS_BOARD) & F.col("target_column").isin("customer_code", "sector", "type_of_work")
+    deal_labels = {c: DEAL_MAPPING[c] for c in ("owner_code", "client_code", "product_deal", "sector")}
+    order_labels = {c: ORDER_MAPPING[c] for c in ("customer_code", "sector", "type_of_work")}
+    cells = cleaning.extract_cells(t.deal_items, t.order_items, deal_labels, order_labels)
+    names = t.order_items.select("page_id", "pos", "name").dropDuplicates(["page_id", "pos"]).select(
+        F.lit(WORK_ORDERS_BOARD).alias("board"), landed.row_ord().alias("row_ord"), F.lit("deal_code").alias("target_column"), F.col("name").alias("value")
     )
-    names = scan.where(F.col("board") == WORK_ORDERS_BOARD).select(
-        "board", "row_ord", F.lit("deal_code").alias("target_column"), F.col("name").alias("value")
-    )
-    return cleaning.clean_text(deal_rows.unionByName(order_rows).unionByName(names))
+    return cleaning.clean_text(cells.unionByName(names))
 
 
 def standardize_probability(spark: SparkSession, root: str) -> DataFrame:
-    cells = _cells(_tables(spark, root))
-    rows = cells.where((F.col("board") == DEALS_BOARD) & (F.col("target_column") == "closure_probability"))
-    return cleaning.standardize_probability(rows)
+    cells = _cells(_tables(spark, root), ("closure_probability",))
+    return cleaning.standardize_probability(cells.where(F.col("board") == DEALS_BOARD))
 
 
 def normalize_deals(spark: SparkSession, root: str) -> DataFrame:
@@ -359,7 +357,7 @@ def high_value_low_probability(spark: SparkSession, root: str) -> DataFrame:
 
 
 def high_value_low_probability_approx(spark: SparkSession, root: str) -> DataFrame:
-    return risk.high_value_low_probability(_deals(_tables(spark, root)), accuracy=risk.APPROX_ACCURACY)
+    return risk.high_value_low_probability(_deals(_tables(spark, root)), approximate=True)
 
 
 def collection_risks(spark: SparkSession, root: str) -> DataFrame:
@@ -378,13 +376,14 @@ def risk_register(spark: SparkSession, root: str) -> DataFrame:
 
 
 def risk_summary(spark: SparkSession, root: str) -> DataFrame:
-    return risk.risk_summary(risk_register(spark, root))
+    t = _tables(spark, root)
+    return risk.risk_summary(risk.risk_rows(_deals(t), _work_orders(t), latest_fetch(t)))
 
 
 def owner_risk_exposure(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)
     deals = _deals(t)
-    return risk.owner_risk_exposure(risk.risk_register(deals, _work_orders(t), latest_fetch(t)), deals)
+    return risk.owner_risk_exposure(risk.risk_rows(deals, _work_orders(t), latest_fetch(t)), deals)
 
 
 def overdue_open_deals(spark: SparkSession, root: str) -> DataFrame:
@@ -452,3 +451,17 @@ def win_probability_model(spark: SparkSession, root: str) -> DataFrame:
     from dealflow.operators.model import win_probability_model as fit_and_score
 
     return fit_and_score(_deals(_tables(spark, root)))
+
+
+def incremental_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """A snapshot of what had landed by the deals board's previous fetch, brought up to date from the later rows.
+
+    With a single fetch there is nothing later, and the snapshot holds it all.
+    """
+    t = _tables(spark, root)
+    cut, dest = F.coalesce(previous_deal_fetch(t), latest_fetch(t)), work_folder(spark, "incremental")
+    old, new = F.col("fetched_at") <= cut, F.col("fetched_at") > cut
+    snapshot.snapshot_refresh(spark, t.deal_items.where(old), t.order_items.where(old), dest, cut, t.board_pages.where(old))
+    return snapshot.incremental_refresh(
+        spark, dest, t.deal_items.where(new), t.order_items.where(new), latest_fetch(t), new_board_pages=t.board_pages.where(new)
+    )

@@ -42,8 +42,8 @@ def _date(s: str) -> str:
   WHEN {s} IS NULL THEN NULL
   WHEN regexp_full_match({s}, '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)') THEN
     CASE WHEN {num} > -693594 AND {num} < 2958466 THEN CAST(DATE '1899-12-30' + CAST(trunc({num}) AS INTEGER) AS TIMESTAMP) END
-  WHEN regexp_full_match({s}, '[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}([T ][0-9]{{1,2}}:[0-9]{{2}}(:[0-9]{{2}}(\\.[0-9]+)?)?)?(Z|[+-][0-9]{{2}}(:?[0-9]{{2}})?)?')
-    THEN TRY_CAST(regexp_extract({s}, '^([0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}([T ][0-9]{{1,2}}:[0-9]{{2}}(:[0-9]{{2}}(\\.[0-9]+)?)?)?)', 1) AS TIMESTAMP)
+  WHEN regexp_full_match({s}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}([T ][0-9]{{2}}:[0-9]{{2}}(:[0-9]{{2}}(\\.[0-9]+)?)?)?( ?(Z|[+-][0-9]{{2}}(:?[0-9]{{2}})?))?')
+    THEN TRY_CAST(regexp_extract({s}, '^([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}([T ][0-9]{{2}}:[0-9]{{2}}(:[0-9]{{2}}(\\.[0-9]+)?)?)?)', 1) AS TIMESTAMP)
   WHEN regexp_full_match({s}, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}') THEN coalesce(try_strptime({s}, '%m/%d/%Y'), try_strptime({s}, '%d/%m/%Y'))
   WHEN regexp_full_match({s}, '[0-9]{{4}}/[0-9]{{1,2}}/[0-9]{{1,2}}') THEN try_strptime({s}, '%Y/%m/%d')
   WHEN regexp_full_match({s}, '[0-9]{{1,2}}-[0-9]{{1,2}}-[0-9]{{4}}') THEN try_strptime({s}, '%m-%d-%Y')
@@ -690,6 +690,8 @@ def reference_queries() -> dict[str, str]:
         "quality_report": QUALITY_REPORT_SQL,
         "owner_risk_exposure": OWNER_RISK_EXPOSURE_SQL,
         "snapshot_refresh": SNAPSHOT_REFRESH_SQL,
+        # A split load ends with the same tables as a full one.
+        "incremental_refresh": SNAPSHOT_REFRESH_SQL,
         "streaming_collection_alerts": STREAMING_COLLECTION_ALERTS_SQL,
         "fetch_run_completeness": FETCH_RUN_COMPLETENESS_SQL,
         "receivables_aging": RECEIVABLES_AGING_SQL,

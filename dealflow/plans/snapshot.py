@@ -18,11 +18,11 @@ from pyspark.sql import functions as F
 
 from dealflow.operators import quality
 from dealflow.operators.cleaning import extract_targets, rejects_of_current, type_deals, type_work_orders
-from dealflow.operators.landing import landing_reconciliation
+from dealflow.operators.landing import incomplete_landing, landing_reconciliation
 from dealflow.operators.joins import join_deals_orders, rollup_work_orders
 from dealflow.operators.versions import active_only, newest_per_key
 from dealflow.plans import analyses
-from dealflow.plans.store import publish, read_table
+from dealflow.plans.store import latest_load, publish, read_table
 from dealflow.schemas import DEAL_MAPPING, ORDER_MAPPING
 from dealflow.sources.landed import board_page_errors, row_ord
 
@@ -59,11 +59,17 @@ def _report_page_errors(board_pages: DataFrame | None) -> DataFrame | None:
     if board_pages is None:
         return None
     errors = board_page_errors(board_pages)
-    for r in errors.limit(20).collect():
-        log.warning("page %s of %s failed (%s): %s", r["page_id"], r["board"], r["problem"], r["message"])
+    for r in errors.groupBy("board", "problem").count().orderBy("board", "problem").collect():
+        log.warning("%d pages of %s failed (%s); table page_errors lists them", r["count"], r["board"], r["problem"])
     return errors
 
 
+def _report_landing_issues(issues: DataFrame) -> DataFrame:
+    for status, n in sorted(incomplete_landing(issues).items()):
+        log.warning("landing incomplete: %d pages %s; table landing_issues lists them", n, status)
+    return issues
+
+
 def snapshot_refresh(
     spark: SparkSession,
     deal_items: DataFrame,
@@ -98,7 +104,7 @@ def snapshot_refresh(
         errors = _report_page_errors(board_pages)
         if errors is not None:
             tables["page_errors"] = errors
-            tables["landing_issues"] = landing_reconciliation(board_pages, deal_items, order_items)
+            tables["landing_issues"] = _report_landing_issues(landing_reconciliation(board_pages, deal_items, order_items))
         if board_columns is not None:
             tables["mapping_check"] = quality.column_mapping_check(board_columns, deal_mapping, order_mapping)
         return publish(spark, destination, tables, as_of, listed=SNAPSHOT_TABLES)
@@ -133,6 +139,7 @@ def incremental_refresh(
     as_of,
     deal_mapping: Mapping[str, str] = DEAL_MAPPING,
     order_mapping: Mapping[str, str] = ORDER_MAPPING,
+    new_board_pages: DataFrame | None = None,
 ) -> DataFrame:
     """Bring a published snapshot up to date from newly landed item rows only.
 
@@ -143,7 +150,8 @@ def incremental_refresh(
     deals with an affected code; the quality report is recomputed from the
     new tables.  The result equals a full rebuild over all landings, the
     landed history is never read again, and merging the same rows twice
-    changes nothing.
+    changes nothing.  ``cleaning_rejects`` is written anew, and ``page_errors``
+    gains the failed pages of ``new_board_pages``.
     """
     prev = {name: read_table(spark, destination, name) for name in ("deals", "work_orders", "combined", "rollup")}
     deal_prev_state = read_table(spark, destination, "item_state_deals")
@@ -188,8 +196,14 @@ def incremental_refresh(
         "rollup": rollup,
         "item_state_deals": deal_state,
         "item_state_work_orders": order_state,
+        "cleaning_rejects": rejects_of_current(active_only(deal_state), active_only(order_state)),
     }
     try:
+        errors = _report_page_errors(new_board_pages)
+        if errors is not None:
+            if latest_load(spark, destination, "page_errors") is not None:
+                errors = read_table(spark, destination, "page_errors").unionByName(errors).dropDuplicates(["page_id"])
+            tables["page_errors"] = errors
         return publish(spark, destination, tables, as_of, listed=SNAPSHOT_TABLES)
     finally:
         for df in (deals, work_orders, changed_deals, changed_orders, deal_state, order_state):
@@ -255,13 +269,11 @@ def current_items_merge(
         merged_input = stored.unionByName(incoming)
     except FileNotFoundError:
         merged_input = incoming
-    merged = newest_per_key(merged_input.drop("fetch_times"), ["board", "item_id"])
     # Fetch times per item are one per refresh, a small set.
-    times = merged_input.groupBy("board", "item_id").agg(
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("fetch_times")))).alias("fetch_times")
-    )
+    times = F.array_sort(F.array_distinct(F.flatten(F.collect_list("own_times")))).alias("fetch_times")
+    merged = newest_per_key(merged_input.withColumnRenamed("fetch_times", "own_times"), ["board", "item_id"], extra_aggs=[times])
     stamp = as_of if as_of is not None else F.current_timestamp()
-    publish(spark, table, {"current_items": merged.join(times, ["board", "item_id"])}, stamp)
+    publish(spark, table, {"current_items": merged.drop("own_times")}, stamp)
 
 
 def current_items(spark: SparkSession, table: str) -> DataFrame:

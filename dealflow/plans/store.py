@@ -45,7 +45,9 @@ def load_log(spark: SparkSession, dest: str) -> DataFrame | None:
     try:
         log = spark.read.schema(LOG_SCHEMA).json(_log_path(dest))
         log.limit(1).collect()
-    except AnalysisException:
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     return log
 

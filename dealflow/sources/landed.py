@@ -93,10 +93,10 @@ def board_items_scan(deal_items: DataFrame, order_items: DataFrame) -> DataFrame
     cols = ["item_id", "name", "state", "fetched_at", "updated_at", "column_values"]
 
     def labelled(items: DataFrame, board: str) -> DataFrame:
-        return items.select(F.lit(board).alias("board"), row_ord().alias("row_ord"), *cols)
+        return items.select(F.lit(board).alias("board"), "page_id", "pos", row_ord().alias("row_ord"), *cols)
 
     both = labelled(deal_items, DEALS_BOARD).unionByName(labelled(order_items, WORK_ORDERS_BOARD))
-    return both.dropDuplicates(["board", "row_ord"])
+    return both.dropDuplicates(["board", "page_id", "pos"]).drop("page_id", "pos")
 
 
 def board_page_errors(board_pages: DataFrame) -> DataFrame:

@@ -1,86 +1,55 @@
-"""Streams that keep figures over each item's current version, on the JVM only.
-
-Every landed row is cleaned and tagged with its micro-batch time
-(``current_timestamp()`` is fixed per micro-batch and recorded with the
-batch's offsets, so a replayed batch gets the same time).  A streaming
-aggregate keeps, per item, the set of its tagged versions; an item has one
-version per refresh (plus landed copies), so the set stays small.  For each
-item a batch touched, ``foreachBatch`` compares the newest version of all
-versions with the newest version of those from earlier batches and writes
-the signed difference of their contributions to ``deltas/batch_id=<n>``,
-overwriting it if the batch is replayed.  The maintained result is the sum
-of the deltas.  A late older version changes neither newest version, so it
-adds nothing; a newer one replaces the earlier contribution.
+"""Streams that keep figures over each item's current version.
+
+A stream keeps no operator state and reads no clock.  Each micro-batch is reduced to one narrow,
+cleaned row per item, the newest it brought, and written to ``versions/batch_id=<n>``; a replayed
+batch overwrites its own folder.  Picking the newest version is associative, so readers pick it
+again over all batches, whatever order rows landed in.  Compaction folds the batches into one row
+per item.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.window import Window
 
-from dealflow.functions.dates import epoch_micros, month_label, parse_date_text
+from dealflow.functions.dates import parse_date_text
 from dealflow.functions.numbers import parse_money
 from dealflow.functions.text import clean_label
-from dealflow.operators import quality
+from dealflow.operators import metrics, quality
 from dealflow.operators.cleaning import deal_columns, extract_targets, work_order_columns
+from dealflow.operators.versions import VERSION_ORDER, active_only, newest_per_key
 from dealflow.schemas import DEAL_MAPPING, DEALS_COLUMNS, ORDER_MAPPING, WORK_ORDERS_COLUMNS
 from dealflow.sources.landed import row_ord, stream_landed
 from dealflow.streaming.logs import compact_log, read_log
 from dealflow.streaming.runner import start
 
-MONEY_UNITS = 10_000  # decimal(18,4) amounts travel as whole ten-thousandths
-
-
-def fetched_micros() -> Column:
-    """Fetch time as microseconds since 1970-01-01, zone-free."""
-    return epoch_micros("fetched_at")
+_ITEM = ("item_id",)
+_PROFILED = ("dataset", "item_id")
+# Alerts compare an item's refreshes, so they keep one row for each.
+_REFRESH = ("item_id", "fetched_at")
 
 
-def _tagged_versions(rows: DataFrame, keys: Sequence[str], payload: Sequence[Column]) -> DataFrame:
-    """Per key, the set of its versions, each tagged with the batch it arrived in."""
-    # The batch time is fixed per micro-batch; it is taken in a projection, as
-    # aggregates accept only deterministic input.
-    tagged = rows.withColumn("_batch_time", F.current_timestamp())
-    entry = F.struct(
-        fetched_micros().alias("f"),
-        F.col("page_id").alias("p"),
-        F.col("pos").alias("o"),
-        F.col("_batch_time").alias("t"),
-        *payload,
-    )
-    # One version per refresh and landed copy: a small set per item.
-    return tagged.groupBy(*keys).agg(F.collect_set(entry).alias("entries"))
-
+def _newest(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return newest_per_key(rows, keys, order=[c for c in VERSION_ORDER if c not in keys])
 
-def _newest(entries: Column, fields: Sequence[str], earlier_only: bool) -> Column:
-    """Newest version (by fetch time, page, position) among all entries, or those from earlier batches."""
-    now = F.array_max(F.transform(entries, lambda e: e["t"]))
-    pool = F.filter(entries, lambda e: e["t"] < now) if earlier_only else entries
-    return F.array_max(F.transform(pool, lambda e: F.struct(e["f"].alias("f"), e["p"].alias("p"), e["o"].alias("o"), *[e[x].alias(x) for x in fields])))
 
+def _start_version_stream(rows: DataFrame, keys: Sequence[str], output: str, checkpoint: str, **trigger) -> StreamingQuery:
+    def write_versions(batch: DataFrame, batch_id: int) -> None:
+        _newest(batch, keys).write.mode("overwrite").parquet(f"{output.rstrip('/')}/versions/batch_id={batch_id}")
 
-def _start_delta_stream(rows: DataFrame, keys, payload, fields, to_deltas, output: str, checkpoint: str, **trigger) -> StreamingQuery:
-    state = _tagged_versions(rows, keys, payload)
+    return start(rows.writeStream.foreachBatch(write_versions), checkpoint, **trigger)
 
-    def write_deltas(batch: DataFrame, batch_id: int) -> None:
-        pairs = batch.select(
-            *keys,
-            _newest(F.col("entries"), fields, earlier_only=False).alias("cur"),
-            _newest(F.col("entries"), fields, earlier_only=True).alias("prev"),
-        )
-        to_deltas(pairs).write.mode("overwrite").parquet(f"{output.rstrip('/')}/deltas/batch_id={batch_id}")
 
-    writer = state.writeStream.outputMode("update").foreachBatch(write_deltas)
-    return start(writer, checkpoint, **trigger)
+def _read_versions(spark: SparkSession, output: str, keys: Sequence[str]) -> DataFrame:
+    return _newest(read_log(spark, output, "versions"), keys)
 
 
-def _changed() -> Column:
-    return F.col("prev").isNull() | (
-        F.struct(F.col("cur.f"), F.col("cur.p"), F.col("cur.o")) != F.struct(F.col("prev.f"), F.col("prev.p"), F.col("prev.o"))
-    )
+def _compact_versions(spark: SparkSession, output: str, keys: Sequence[str]) -> int | None:
+    return compact_log(spark, output, "versions", lambda rows: _newest(rows, keys).select(*rows.columns))
 
 
 # Monthly revenue ---------------------------------------------------------------
@@ -89,40 +58,27 @@ def _changed() -> Column:
 def start_monthly_revenue(
     spark: SparkSession, order_items_path: str, output: str, checkpoint: str, max_files_per_trigger: int | None = None, **trigger
 ) -> StreamingQuery:
-    """Keep billed totals per PO month over each work order's current active version."""
+    """Keep the PO date and billed amount of each work order's newest version."""
     items = stream_landed(spark, order_items_path, "order_items", max_files_per_trigger)
-    narrow = extract_targets(
-        items, {"po_date": ORDER_MAPPING["po_date"], "billed_value_excl_gst": ORDER_MAPPING["billed_value_excl_gst"]}
+    narrow = extract_targets(items, {c: ORDER_MAPPING[c] for c in ("po_date", "billed_value_excl_gst")})
+    rows = narrow.select(
+        "item_id",
+        *VERSION_ORDER,
+        "state",
+        parse_date_text("po_date").alias("po_date"),
+        parse_money("billed_value_excl_gst").alias("billed_value_excl_gst"),
     )
-    payload = [
-        (F.col("state") == "active").alias("a"),
-        F.trunc(parse_date_text("po_date").cast("date"), "month").alias("m"),
-        (parse_money("billed_value_excl_gst") * F.lit(MONEY_UNITS)).cast("bigint").alias("u"),
-    ]
-
-    def to_deltas(pairs: DataFrame) -> DataFrame:
-        def part(side: str, sign: int) -> Column:
-            s = F.col(side)
-            counted = s.isNotNull() & s["a"] & s["m"].isNotNull()
-            return F.when(counted, F.struct(s["m"].alias("month_start"), (F.coalesce(s["u"], F.lit(0)) * sign).alias("billed_units"), F.lit(sign).alias("rows_delta")))
+    return _start_version_stream(rows, _ITEM, output, checkpoint, **trigger)
 
-        moves = F.filter(F.array(part("prev", -1), part("cur", 1)), lambda x: x.isNotNull())
-        return pairs.where(_changed()).select(F.inline(moves))
 
-    return _start_delta_stream(narrow, ["item_id"], payload, ["a", "m", "u"], to_deltas, output, checkpoint, **trigger)
+def read_monthly_revenue(spark: SparkSession, output: str) -> DataFrame:
+    """Monthly billed totals of the current active work orders: month_start, month_year, billed."""
+    return metrics.monthly_revenue_trend(active_only(_read_versions(spark, output, _ITEM)))
 
 
-def read_monthly_revenue(spark: SparkSession, output: str) -> DataFrame:
-    """Monthly billed totals: month_start, month_year, billed."""
-    deltas = read_log(spark, output, "deltas")
-    totals = deltas.groupBy("month_start").agg(
-        F.sum("rows_delta").alias("_rows"), F.sum(F.col("billed_units").cast("decimal(38,0)")).alias("_units")
-    )
-    return totals.where(F.col("_rows") > 0).select(
-        "month_start",
-        month_label("month_start").alias("month_year"),
-        (F.coalesce(F.col("_units"), F.lit(0)) / F.lit(MONEY_UNITS)).cast("double").alias("billed"),
-    ).orderBy("month_start")
+def compact_monthly_revenue(spark: SparkSession, output: str) -> int | None:
+    """Fold the stored versions into one row per work order."""
+    return _compact_versions(spark, output, _ITEM)
 
 
 # Missing-value profile ---------------------------------------------------------
@@ -137,7 +93,7 @@ def start_missing_profile(
     max_files_per_trigger: int | None = None,
     **trigger,
 ) -> StreamingQuery:
-    """Keep the per-column null counts of the current active deals and work orders."""
+    """Keep which typed columns are null in the newest version of every deal and work order."""
     parts = []
     for path, name, mapping, typed_columns, dataset in (
         (deal_items_path, "deal_items", DEAL_MAPPING, deal_columns(), "Deals"),
@@ -148,163 +104,65 @@ def start_missing_profile(
             narrow.withColumn("row_ord", row_ord()).select(
                 F.lit(dataset).alias("dataset"),
                 "item_id",
-                "fetched_at",
-                "page_id",
-                "pos",
+                *VERSION_ORDER,
                 "state",
                 F.array(*[e.isNull().cast("int") for e in typed_columns.values()]).alias("null_flags"),
             )
         )
-    payload = [(F.col("state") == "active").alias("a"), F.col("null_flags").alias("n")]
-
-    def to_deltas(pairs: DataFrame) -> DataFrame:
-        def part(side: str, sign: int) -> Column:
-            s = F.col(side)
-            return F.when(
-                s.isNotNull() & s["a"],
-                F.struct(F.lit(sign).alias("rows_delta"), F.transform(s["n"], lambda x: x * sign).alias("nulls_delta")),
-            )
-
-        moves = F.filter(F.array(part("prev", -1), part("cur", 1)), lambda x: x.isNotNull())
-        return pairs.where(_changed()).select("dataset", F.inline(moves))
-
-    rows = parts[0].unionByName(parts[1])
-    return _start_delta_stream(rows, ["dataset", "item_id"], payload, ["a", "n"], to_deltas, output, checkpoint, **trigger)
+    return _start_version_stream(parts[0].unionByName(parts[1]), _PROFILED, output, checkpoint, **trigger)
 
 
 def read_missing_profile(spark: SparkSession, output: str) -> DataFrame:
     """The missing-value issues of the current tables, as the batch profile gives them."""
-    deltas = read_log(spark, output, "deltas")
-    rows = deltas.groupBy("dataset").agg(F.sum("rows_delta").cast("bigint").alias("_rows"))
-    nulls = (
-        deltas.select("dataset", F.posexplode("nulls_delta").alias("col_pos", "d"))
+    counts = (
+        active_only(_read_versions(spark, output, _PROFILED))
+        .select("dataset", F.posexplode("null_flags").alias("col_pos", "missing"))
         .groupBy("dataset", "col_pos")
-        .agg(F.sum("d").cast("bigint").alias("nulls"))
+        .agg(F.sum("missing").cast("bigint").alias("nulls"), F.count(F.lit(1)).alias("_rows"))
     )
     names = spark.createDataFrame(
         [("Deals", i, c) for i, c in enumerate(DEALS_COLUMNS)] + [("Work Orders", i, c) for i, c in enumerate(WORK_ORDERS_COLUMNS)],
         "dataset string, col_pos int, column_name string",
     )
-    counts = nulls.join(rows, "dataset").join(F.broadcast(names), ["dataset", "col_pos"])
-    return quality.missing_issues(counts)
+    return quality.missing_issues(counts.join(F.broadcast(names), ["dataset", "col_pos"]))
 
 
-# Collection alerts -------------------------------------------------------------
-
+def compact_missing_profile(spark: SparkSession, output: str) -> int | None:
+    """Fold the stored versions into one row per item."""
+    return _compact_versions(spark, output, _PROFILED)
 
-def _alerts(entries: Column) -> Column:
-    """Alerts of a version set: qualifying versions whose preceding version does not qualify.
 
-    Versions are one per fetch time (the larger page, then position, wins),
-    ordered by fetch time.
-    """
-    ordered = F.array_sort(
-        F.transform(
-            entries,
-            lambda e: F.struct(
-                e["f"].alias("f"), e["p"].alias("p"), e["o"].alias("o"), e["q"].alias("q"), e["c"].alias("c"),
-                e["b"].alias("b"), e["ts"].alias("ts"),
-            ),
-        )
-    )
-    last_of_fetch = F.filter(
-        ordered, lambda v, i: F.coalesce(F.get(ordered, i + 1)["f"] != v["f"], F.lit(True))
-    )
-    flagged = F.transform(
-        last_of_fetch,
-        lambda v, i: F.struct(v.alias("v"), F.coalesce(F.get(last_of_fetch, i - 1)["q"], F.lit(False)).alias("before")),
-    )
-    return F.transform(
-        F.filter(flagged, lambda x: x["v"]["q"] & ~x["before"]),
-        lambda x: F.struct(x["v"]["ts"].alias("ts"), x["v"]["c"].alias("c"), x["v"]["b"].alias("b")),
-    )
+# Collection alerts -------------------------------------------------------------
 
 
 def start_collection_alerts(
     spark: SparkSession, order_items_path: str, output: str, checkpoint: str, max_files_per_trigger: int | None = None, **trigger
 ) -> StreamingQuery:
-    """Alert when a work order's version becomes billed with nothing collected, late rows included."""
+    """Keep, for every refresh of a work order, whether it was billed with nothing collected."""
     items = stream_landed(spark, order_items_path, "order_items", max_files_per_trigger)
-    narrow = extract_targets(
-        items,
-        {"billed_value_excl_gst": ORDER_MAPPING["billed_value_excl_gst"], "collected_amount": ORDER_MAPPING["collected_amount"]},
+    narrow = extract_targets(items, {c: ORDER_MAPPING[c] for c in ("billed_value_excl_gst", "collected_amount")})
+    billed, collected = parse_money("billed_value_excl_gst"), parse_money("collected_amount")
+    rows = narrow.select(
+        "item_id",
+        *VERSION_ORDER,
+        F.coalesce((billed > 0) & (collected == 0), F.lit(False)).alias("unpaid"),
+        clean_label("name").alias("deal_code"),
+        billed.alias("billed"),
     )
-    billed = parse_money("billed_value_excl_gst")
-    collected = parse_money("collected_amount")
-    payload = [
-        F.col("fetched_at").alias("ts"),
-        F.coalesce((billed > 0) & (collected == 0), F.lit(False)).alias("q"),
-        clean_label("name").alias("c"),
-        billed.alias("b"),
-    ]
-    state = _tagged_versions(narrow, ["item_id"], payload)
-
-    def write_deltas(batch: DataFrame, batch_id: int) -> None:
-        now = F.array_max(F.transform(F.col("entries"), lambda e: e["t"]))
-        cur = _alerts(F.col("entries"))
-        prev = _alerts(F.filter(F.col("entries"), lambda e: e["t"] < now))
-        moves = F.concat(
-            F.transform(F.array_except(cur, prev), lambda a: F.struct(a.alias("a"), F.lit(1).alias("sign"))),
-            F.transform(F.array_except(prev, cur), lambda a: F.struct(a.alias("a"), F.lit(-1).alias("sign"))),
-        )
-        out = batch.select("item_id", F.inline(moves)).select(
-            "item_id",
-            F.col("a.ts").alias("fetched_at"),
-            F.col("a.c").alias("deal_code"),
-            F.col("a.b").alias("billed"),
-            "sign",
-        )
-        out.write.mode("overwrite").parquet(f"{output.rstrip('/')}/deltas/batch_id={batch_id}")
-
-    writer = state.writeStream.outputMode("update").foreachBatch(write_deltas)
-    return start(writer, checkpoint, **trigger)
+    return _start_version_stream(rows, _REFRESH, output, checkpoint, **trigger)
 
 
 def read_collection_alerts(spark: SparkSession, output: str) -> DataFrame:
-    """Current alerts: additions not withdrawn by a later retraction."""
-    changes = read_log(spark, output, "deltas")
+    """Refreshes at which a work order became billed with nothing collected, late rows included."""
+    history = Window.partitionBy("item_id").orderBy("fetched_at")
     return (
-        changes.groupBy("item_id", "fetched_at", "deal_code", "billed")
-        .agg(F.sum("sign").alias("_n"))
-        .where(F.col("_n") > 0)
+        _read_versions(spark, output, _REFRESH)
+        .withColumn("before", F.coalesce(F.lag("unpaid").over(history), F.lit(False)))
+        .where(F.col("unpaid") & ~F.col("before"))
         .select("item_id", "fetched_at", "deal_code", "billed")
     )
 
 
-def compact_monthly_revenue(spark: SparkSession, output: str) -> int | None:
-    """Fold the monthly-revenue deltas into one row per month."""
-    return compact_log(
-        spark,
-        output,
-        "deltas",
-        lambda d: d.groupBy("month_start").agg(
-            F.sum("billed_units").cast("bigint").alias("billed_units"), F.sum("rows_delta").cast("int").alias("rows_delta")
-        ),
-    )
-
-
-def compact_missing_profile(spark: SparkSession, output: str) -> int | None:
-    """Fold the missing-profile deltas into one row per dataset."""
-
-    def reduce(d: DataFrame) -> DataFrame:
-        rows = d.groupBy("dataset").agg(F.sum("rows_delta").cast("int").alias("rows_delta"))
-        nulls = (
-            d.select("dataset", F.posexplode("nulls_delta").alias("i", "n"))
-            .groupBy("dataset", "i")
-            .agg(F.sum("n").cast("int").alias("n"))
-            .groupBy("dataset")
-            .agg(F.transform(F.array_sort(F.collect_list(F.struct("i", "n"))), lambda x: x["n"]).alias("nulls_delta"))
-        )
-        return rows.join(nulls, "dataset").select("dataset", "rows_delta", "nulls_delta")
-
-    return compact_log(spark, output, "deltas", reduce)
-
-
 def compact_collection_alerts(spark: SparkSession, output: str) -> int | None:
-    """Fold alert additions and retractions into one row per alert."""
-    return compact_log(
-        spark,
-        output,
-        "deltas",
-        lambda d: d.groupBy("item_id", "fetched_at", "deal_code", "billed").agg(F.sum("sign").cast("int").alias("sign")),
-    )
+    """Fold the stored versions into one row per work order and refresh."""
+    return _compact_versions(spark, output, _REFRESH)

@@ -1,12 +1,11 @@
 """Streaming merge of landed item versions into a current-items table.
 
-Both item tables are read as file streams and kept in a streaming aggregate
-per (board, item_id): the newest version (latest fetch, then page, then
-position) and the set of fetch times.  The aggregate's state lives in the
-checkpoint, so a restart resumes from saved progress.  Each micro-batch
-writes the keys it changed to ``changes/batch_id=<n>``; a replayed batch
-overwrites its own folder, so nothing is applied twice.  The current table is
-the newest change per key, with archived and deleted items left out.
+Both item tables are read as file streams.  Each micro-batch writes the newest
+version it brought of every (board, item_id), and the item's fetch times, to
+``changes/batch_id=<n>``; a replayed batch overwrites its own folder, so
+nothing is applied twice.  The merge is associative, so the stream keeps no
+operator state: the current table is the newest change per key over all
+batches, with archived and deleted items left out.
 """
 
 from __future__ import annotations
@@ -20,6 +19,15 @@ from dealflow.sources.landed import stream_landed
 from dealflow.streaming.logs import compact_log, read_log
 from dealflow.streaming.runner import start
 
+_KEYS = ["board", "item_id"]
+
+
+def _merge(changes: DataFrame) -> DataFrame:
+    """Newest change per item with the fetch times of all its changes, one per refresh."""
+    times = F.array_distinct(F.flatten(F.collect_list("own_times"))).alias("fetch_times")
+    merged = newest_per_key(changes.withColumnRenamed("fetch_times", "own_times"), _KEYS, extra_aggs=[times])
+    return merged.select(*changes.columns)
+
 
 def start_item_ingest(
     spark: SparkSession,
@@ -35,39 +43,21 @@ def start_item_ingest(
     orders = stream_landed(spark, order_items_path, "order_items", max_files_per_trigger).withColumn(
         "board", F.lit("work_orders")
     )
-    merged = (
-        deals.unionByName(orders)
-        .groupBy("board", "item_id")
-        .agg(
-            F.max(F.struct("fetched_at", "page_id", "pos", "name", "state", "updated_at", "column_values")).alias("v"),
-            # One fetch time per refresh: a small set per item.
-            F.collect_set("fetched_at").alias("fetch_times"),
-        )
-    )
+    rows = deals.unionByName(orders).withColumn("fetch_times", F.array("fetched_at"))
 
     def write_changes(batch: DataFrame, batch_id: int) -> None:
-        batch.select("board", "item_id", "v.*", F.size("fetch_times").cast("bigint").alias("versions")).write.mode(
-            "overwrite"
-        ).parquet(f"{output.rstrip('/')}/changes/batch_id={batch_id}")
+        _merge(batch).write.mode("overwrite").parquet(f"{output.rstrip('/')}/changes/batch_id={batch_id}")
 
-    writer = merged.writeStream.outputMode("update").foreachBatch(write_changes)
-    return start(writer, checkpoint, **trigger)
+    return start(rows.writeStream.foreachBatch(write_changes), checkpoint, **trigger)
 
 
 def read_current_items(spark: SparkSession, output: str) -> DataFrame:
     """The current-items table kept by the stream: newest change per item, active items only."""
-    changes = read_log(spark, output, "changes")
-    newest = newest_per_key(changes, ["board", "item_id"], order=("fetched_at", "page_id", "pos", "versions"))
-    return active_only(newest).select(
-        "board", "item_id", "name", "fetched_at", "updated_at", "versions", "column_values"
+    return active_only(_merge(read_log(spark, output, "changes"))).select(
+        *_KEYS, "name", "fetched_at", "updated_at", F.size("fetch_times").cast("bigint").alias("versions"), "column_values"
     )
 
 
 def compact_current_items(spark: SparkSession, output: str) -> int | None:
     """Fold the change log into the newest change per item (archived and deleted items kept)."""
-    return compact_log(
-        spark,
-        output,
-        "changes",
-        lambda c: newest_per_key(c, ["board", "item_id"], order=("fetched_at", "page_id", "pos", "versions")).select(*c.columns),
-    )
+    return compact_log(spark, output, "changes", _merge)

@@ -25,7 +25,9 @@ def _batches(spark: SparkSession, output: str, log: str) -> DataFrame:
 def _latest_compaction(spark: SparkSession, output: str, log: str) -> int | None:
     try:
         row = spark.read.parquet(f"{output.rstrip('/')}/compacted_{log}").agg(F.max("through")).first()
-    except AnalysisException:
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     return None if row is None else row[0]
 

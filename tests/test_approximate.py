@@ -36,7 +36,7 @@ def test_deciles_within_band(deals):
 def test_high_value_approx_rows(deals):
     values = np.array([float(r.deal_value) for r in deals.where("deal_value is not null").select("deal_value").collect()])
     low, high = band(values, 0.75)
-    got = {r.row_ord for r in risk.high_value_low_probability(deals, accuracy=risk.APPROX_ACCURACY).collect()}
+    got = {r.row_ord for r in risk.high_value_low_probability(deals, approximate=True).collect()}
     low_rows = deals.where("closure_probability = 'Low' and deal_value is not null").select("row_ord", "deal_value").collect()
     must = {r.row_ord for r in low_rows if float(r.deal_value) > high}
     never = {r.row_ord for r in low_rows if float(r.deal_value) <= low}
