@@ -17,7 +17,7 @@ from functools import lru_cache
 import numpy as np
 
 #: Most words whose ids one Python worker keeps.
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 250_000
 
 _NOT_ALONE = re.compile(r" (?=[\s\u180e]|\Z)")
 _WORD_END = re.compile(r"( ?[A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]+)")
