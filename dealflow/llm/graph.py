@@ -2,7 +2,7 @@
 
 Each task first reduces its own links to one pointer per node.  A node that only points is set aside:
 its component is that of its target.  What remains are links between targets, a much smaller graph,
-which is reduced in the same way until nothing is left.
+which is reduced in the same way, on fewer tasks each time, until one task can settle the rest.
 """
 
 from __future__ import annotations
@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 from dealflow.llm.skew import attach
 from dealflow.session import checkpoint_root
 
+#: Most links that one task contracts after the first pass.
+TASK_LINKS = 250_000
+
 
 class DisjointSets:
     """Sets of numbers, each led by its smallest."""
@@ -62,8 +65,8 @@ def components(links: DataFrame) -> DataFrame:
     checkpoint_root(links.sparkSession)
     a, b = links.columns
     left = links.where(F.col(a).isNotNull() & F.col(b).isNotNull())
-    aside = []
-    while not aside or not left.isEmpty():
+    aside, rest = [], None
+    while rest is None or rest > TASK_LINKS:
         # A node has at most one target from each task.
         nodes = (
             left.mapInArrow(_contract, "node long, parent long")
@@ -76,7 +79,14 @@ def components(links: DataFrame) -> DataFrame:
         aside.append(nodes.where("not target").select(F.col("node").alias("child"), "parent"))
         tied = F.when(F.col("target"), F.array_append("parents", F.col("node"))).otherwise(F.col("parents"))
         left = nodes.select(F.explode(tied).alias("child"), "parent").where("child > parent").distinct().checkpoint()
-    known = aside.pop()
+        # Links spread thinly over many tasks would hardly contract.
+        rest = left.count()
+        left = left.coalesce(max(1, -(-rest // TASK_LINKS)))
+    known = left.mapInArrow(_contract, "node long, parent long").where("parent is not null").select(F.col("node").alias("child"), "parent").checkpoint()
+    # One task's links hold at most as many pointers, so these can be broadcast; later tables have no such bound.
+    further = known.select(F.col("child").alias("parent"), F.col("parent").alias("further"))
+    moved = aside.pop().join(F.broadcast(further), "parent", "left")
+    known = known.unionByName(moved.select("child", F.coalesce("further", "parent").alias("parent")))
     while aside:
         further = known.select(F.col("child").cast("string").alias("key"), F.col("parent").alias("further"))
         moved = attach(aside.pop().withColumn("key", F.col("parent").cast("string")), further, "key")
