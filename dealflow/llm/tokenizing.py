@@ -1,8 +1,8 @@
 """Public tokenizer files inside Spark tasks.
 
-The file's bytes travel with the task, so executors need no copy of their own.  Byte-level BPE
-works on one word at a time; each Python worker keeps the ids of words it has met, which spares
-most of the encoding, and gives the same ids as the library does for the whole text.
+The file's bytes travel with the task, so executors need no copy of their own.  A byte-level BPE
+vocabulary whose ids follow the order of its merges is the same thing as a table of ranks; tiktoken
+encodes with such a table several times faster than tokenizers does, and gives the same ids.
 """
 
 from __future__ import annotations
@@ -10,17 +10,16 @@ from __future__ import annotations
 import hashlib
 import json
 import os
-import re
 from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
 
-#: Most words whose ids one Python worker keeps.
-CACHED_WORDS = 250_000
+#: Longer texts, in characters, go to the tokenizers library: tiktoken gives up on white space of a million characters.
+LONG_TEXT = 500_000
 
-_NOT_ALONE = re.compile(r" (?=[\s\u180e]|\Z)")
-_WORD_END = re.compile(r"( ?[A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]+)")
+#: How byte-level BPE splits a text into words.
+WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 
 class TokenizerFile:
@@ -65,59 +64,42 @@ def _encoder(file: TokenizerFile) -> Callable[[str], bytes]:
         return _packed(tokenizer.encode(text, add_special_tokens=False).ids)
 
     spec = json.loads(file.data)
-    before = spec.get("pre_tokenizer") or {}
-    by_word = spec["model"].get("type") == "BPE" and not spec["model"].get("dropout") and not spec.get("normalizer")
-    if by_word and before.get("type") == "ByteLevel" and before.get("use_regex", True) and not before.get("add_prefix_space", True):
-        model, letters = tokenizer.model, _byte_letters()
+    ranks = byte_ranks(spec)
+    if ranks is None:
+        return whole
+    import tiktoken
 
-        def single(word: str) -> bytes:
-            return _packed([t.id for t in model.tokenize(word.encode().decode("latin-1").translate(letters))])
-
-        return _by_word(whole, single, [t["content"] for t in spec.get("added_tokens", [])])
-    return whole
-
-
-def _byte_letters() -> dict[int, str]:
-    """The visible character that stands for each byte in byte-level vocabularies."""
-    visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    others = [b for b in range(256) if b not in visible]
-    return {b: chr(b) for b in visible} | {b: chr(256 + i) for i, b in enumerate(others)}
-
-
-class _Words(dict):
-    """Ids of words, each with the space before it."""
-
-    def __init__(self, whole: Callable[[str], bytes], single: Callable[[str], bytes]):
-        super().__init__()
-        self.whole, self.single, self.stems = whole, single, {}
-
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= CACHED_WORDS:
-            self.clear()
-            self.stems.clear()
-        # Letters and the marks after them are encoded apart anyway; the letters recur more often.
-        parts = _WORD_END.fullmatch(" " + word)
-        ids = self.part(parts[1]) + self.part(parts[2]) if parts else self.whole(" " + word)
-        if len(word) <= 64:
-            self[word] = ids
-        return ids
-
-    def part(self, text: str) -> bytes:
-        ids = self.stems.get(text)
-        if ids is None:
-            ids = self.stems[text] = self.single(text)
-        return ids
-
-
-def _by_word(whole: Callable[[str], bytes], single: Callable[[str], bytes], specials: list[str]) -> Callable[[str], bytes]:
-    words = _Words(whole, single)
-    get = words.__getitem__
+    ranked = tiktoken.Encoding(file.digest, pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    specials = [t["content"] for t in spec.get("added_tokens", [])]
 
     def encode(text: str) -> bytes:
-        # A single space before a visible character always begins a new word; other white space may join.
-        if _NOT_ALONE.search(text) or any(s in text for s in specials):
+        if len(text) > LONG_TEXT or any(s in text for s in specials):
             return whole(text)
-        first, *rest = text.split(" ")
-        return whole(first) + b"".join(map(get, rest)) if rest else whole(first)
+        return _packed(ranked.encode_ordinary(text))
 
     return encode
+
+
+def byte_ranks(spec: dict) -> dict[bytes, int] | None:
+    """Ids by token bytes of a plain byte-level BPE whose ids follow its merges; None for any other tokenizer."""
+    model, before = spec["model"], spec.get("pre_tokenizer") or {}
+    plain = model.get("type") == "BPE" and not any(model.get(k) for k in ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges"))
+    by_byte = before.get("type") == "ByteLevel" and before.get("use_regex", True) and not before.get("add_prefix_space", True)
+    if not plain or not by_byte or spec.get("normalizer"):
+        return None
+    vocab = model["vocab"]
+    merged = ["".join(m.split(" ") if isinstance(m, str) else m) for m in model["merges"]]
+    order = [vocab[m] for m in merged]
+    letters = _byte_letters()
+    specials = {t["content"] for t in spec.get("added_tokens", [])}
+    tokens = {t: i for t, i in vocab.items() if t not in specials}
+    if order != sorted(set(order)) or tokens.keys() != {*letters, *merged} or max(tokens[c] for c in letters) > min(order, default=len(vocab)):
+        return None
+    return {bytes(letters[c] for c in token): i for token, i in tokens.items()}
+
+
+def _byte_letters() -> dict[str, int]:
+    """The byte that each visible character stands for in byte-level vocabularies."""
+    visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in visible]
+    return {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(others)}

@@ -185,14 +185,15 @@ def test_token_counts_match_the_library_and_fill_the_cache(spark, docs, texts, t
     assert token_counts.read_cache(docs, cache).count() == stored
 
 
-def test_word_cache_gives_the_ids_of_the_whole_text(tokenizer):
+def test_encoder_gives_the_ids_of_the_tokenizers_library(tokenizer):
     from tokenizers import Tokenizer
 
     from dealflow.llm.tokenizing import TokenizerFile
 
     odd = ["a  b", " a", "a \n b", "a\n ", "x<|endoftext|> y  <|endoftext|>", "it's 'tis ' s", "12 34,56 a_b -- \x1c x", "　 x ᠎ y", "é è,, ça.!"]
     library, encode = Tokenizer.from_file(tokenizer), TokenizerFile(tokenizer).encoder()
-    for text in odd + [t for t in made_up_texts() if t]:
+    long = ["a" * 300_000, " " * 300_000 + "x", " " * 1_200_000 + "x"]
+    for text in odd + long + [t for t in made_up_texts() if t]:
         assert np.frombuffer(encode(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
 
 
