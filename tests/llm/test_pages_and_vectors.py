@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from dealflow.llm import embeddings, quality, url_rules, warc
+from dealflow.llm import embeddings, graph, quality, url_rules, warc
 from dealflow.llm.graph import components
 from dealflow.llm.skew import attach
 from dealflow.session import work_folder
@@ -126,7 +126,9 @@ def test_quality_on_held_out_documents(spark):
     assert {r.score for r in quality.score_documents(table, nothing).collect()} == {0.5}
 
 
-def test_components_match_a_plain_search(spark):
+@pytest.mark.parametrize("task_links", [40, 250_000])
+def test_components_match_a_plain_search(spark, monkeypatch, task_links):
+    monkeypatch.setattr(graph, "TASK_LINKS", task_links)
     pick = random.Random(4)
     chain = [(i, i + 1) for i in range(100, 400)]
     hub = [(1000, 1000 + i) for i in range(1, 300)]
