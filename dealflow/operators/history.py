@@ -8,7 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from dealflow.functions.dates import MICROS_PER_DAY, epoch_micros
+from dealflow.functions.numbers import parse_money
 from dealflow.operators.cleaning import extract_targets, normalize_deals
+from dealflow.operators.ranking import number_rows
 from dealflow.operators.versions import newest_per_key
 from dealflow.schemas import DEAL_MAPPING
 
@@ -30,6 +33,16 @@ def fetch_versions(deal_items: DataFrame, targets: Mapping[str, str]) -> DataFra
     return newest_per_key(narrow, ["item_id", "fetched_at"], order=("page_id", "pos"))
 
 
+def _periods(versions: DataFrame, value: str) -> DataFrame:
+    """Runs of consecutive versions of an item with equal ``value``, each up to the next run's start."""
+    by_item = Window.partitionBy("item_id").orderBy("fetched_at")
+    same = F.lag(value).over(by_item).eqNullSafe(F.col(value)) & F.lag("fetched_at").over(by_item).isNotNull()
+    starts = versions.select("item_id", "fetched_at", value, same.alias("_same")).where(~F.col("_same"))
+    return starts.select(
+        "item_id", F.col("fetched_at").alias("valid_from"), value, F.lead("fetched_at").over(by_item).alias("valid_to")
+    )
+
+
 def deal_status_history(deal_items: DataFrame, mapping: Mapping[str, str] = DEAL_MAPPING) -> DataFrame:
     """One row per item and period during which its status text stayed the same.
 
@@ -37,21 +50,8 @@ def deal_status_history(deal_items: DataFrame, mapping: Mapping[str, str] = DEAL
     equal status, null equal to null, form one period.  The windows run per
     item over its versions only.
     """
-    versions = fetch_versions(deal_items, {"status": mapping["deal_status"]})
-    by_item = Window.partitionBy("item_id").orderBy("fetched_at")
-    starts = versions.select(
-        "item_id",
-        "fetched_at",
-        "status",
-        (~F.coalesce(F.lag("status").over(by_item).eqNullSafe(F.col("status")), F.lit(False))
-         | F.lag("fetched_at").over(by_item).isNull()).alias("_new"),
-    ).where("_new")
-    return starts.select(
-        "item_id",
-        F.col("fetched_at").alias("valid_from"),
-        "status",
-        F.lead("fetched_at").over(by_item).alias("valid_to"),
-    ).withColumn("is_current", F.col("valid_to").isNull())
+    periods = _periods(fetch_versions(deal_items, {"status": mapping["deal_status"]}), "status")
+    return periods.withColumn("is_current", F.col("valid_to").isNull())
 
 
 def deals_as_of(deal_items: DataFrame, t, mapping: Mapping[str, str] = DEAL_MAPPING) -> DataFrame:
@@ -107,3 +107,80 @@ def stage_transition_counts(deal_items: DataFrame, mapping: Mapping[str, str] =
     return moves.groupBy("from_stage", "to_stage").agg(F.count(F.lit(1)).alias("moves")).orderBy(
         F.desc("moves"), "from_stage", "to_stage"
     )
+
+
+def stage_dwell_time(deal_items: DataFrame, mapping: Mapping[str, str] = DEAL_MAPPING) -> DataFrame:
+    """Median days that deals spend in each stage, with the number of completed and open stays.
+
+    A stay is a run of consecutive versions (see :func:`deal_status_history`) with the same stage text.
+    It lasts until the next stay begins; an item's last stay is open and has no length.  The median is
+    exact: stays are numbered in one distributed sort, and the middle ones of each stage are averaged.
+    """
+    stays = _periods(fetch_versions(deal_items, {"deal_stage": mapping["deal_stage"]}), "deal_stage").where(
+        F.col("deal_stage").isNotNull()
+    )
+    days = (epoch_micros("valid_to") - epoch_micros("valid_from")) / MICROS_PER_DAY
+    lengths = stays.select("deal_stage", days.alias("days"))
+    ranked = number_rows(lengths, [F.col("deal_stage"), F.col("days").asc_nulls_last()], name="_seq")
+    stages = ranked.groupBy("deal_stage").agg(
+        F.min("_seq").alias("_first"),
+        F.count("days").alias("completed_stays"),
+        F.count_if(F.col("days").isNull()).alias("open_stays"),
+    )
+    place = F.col("_seq") - F.col("_first")
+    last = F.col("completed_stays") - 1
+    middle = F.when((place == F.floor(last / 2)) | (place == F.ceil(last / 2)), F.col("days"))
+    return (
+        ranked.join(stages, "deal_stage")
+        .groupBy("deal_stage")
+        .agg(
+            F.avg(middle).alias("median_days"),
+            F.first("completed_stays").alias("completed_stays"),
+            F.first("open_stays").alias("open_stays"),
+        )
+    )
+
+
+def open_value_bridge(deal_items: DataFrame, mapping: Mapping[str, str] = DEAL_MAPPING) -> DataFrame:
+    """How the value of open deals moved in each calendar month: added, increased, decreased, won, lost, gone.
+
+    An item is reduced to its last version of each month.  It changes the total only in months that have
+    one, so no item is repeated for the months between; opening and closing are running totals over months.
+    """
+    month = F.trunc("fetched_at", "month")
+    raw = extract_targets(
+        deal_items, {c: mapping[c] for c in ("deal_status", "deal_value")}, keep=("item_id", "page_id", "pos", "fetched_at", "state")
+    ).withColumn("month_start", month)
+    ends = newest_per_key(raw, ["item_id", "month_start"])
+    status = F.when(F.col("state") == "active", F.lower("deal_status"))
+    by_item = Window.partitionBy("item_id").orderBy("month_start")
+    after = ends.select("item_id", "month_start", status.alias("status"), parse_money("deal_value").alias("value")).select(
+        "item_id", "month_start", "status", F.when(F.col("status") == "open", F.coalesce("value", F.lit(0))).alias("after")
+    )
+    moves = after.withColumn("before", F.lag("after").over(by_item))
+    opened, closed = F.col("before").isNull(), F.col("after").isNull()
+    gone = {kind: closed & (F.col("status") == kind) for kind in ("won", "lost")}
+    change = F.col("after") - F.col("before")
+    parts = {
+        "added": F.when(opened, F.col("after")),
+        "increased": F.when(change > 0, change),
+        "decreased": F.when(change < 0, -change),
+        "won": F.when(gone["won"], F.col("before")),
+        "lost": F.when(gone["lost"], F.col("before")),
+        "left_otherwise": F.when(closed & ~F.coalesce(F.col("status").isin("won", "lost"), F.lit(False)), F.col("before")),
+    }
+    monthly = moves.groupBy("month_start").agg(*[F.sum(e).alias(c) for c, e in parts.items()])
+    span = deal_items.agg(F.min(month).alias("a"), F.max(month).alias("b")).where(F.col("a").isNotNull())
+    months = span.select(F.explode(F.expr("sequence(a, b, interval 1 month)")).alias("month_start"))
+    filled = months.join(monthly, "month_start", "left").select(
+        "month_start", *[F.coalesce(c, F.lit(0)).alias(c) for c in parts]
+    )
+    net = F.expr("added + increased - decreased - won - lost - left_otherwise")
+    # One row per calendar month, so this window stays small at any number of deals.
+    totals = filled.withColumn("net", net).withColumn("closing", F.sum("net").over(Window.orderBy("month_start")))
+    return totals.select(
+        "month_start",
+        (F.col("closing") - F.col("net")).cast("double").alias("opening"),
+        *[F.col(c).cast("double").alias(c) for c in parts],
+        F.col("closing").cast("double").alias("closing"),
+    )

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dealflow.functions.text import strip_whitespace
 from dealflow.schemas import DEALS_COLUMNS, ORDER_MONEY_COLUMNS, WORK_ORDERS_COLUMNS
 
 ROLLUP_COLUMNS = ("deal_code",) + tuple(c for c in WORK_ORDERS_COLUMNS if c not in ("row_ord", "deal_code"))
@@ -72,3 +73,22 @@ def orphan_work_orders(work_orders: DataFrame, deals: DataFrame) -> DataFrame:
         "billed_value_excl_gst",
         F.when(F.col("deal_code").isNull(), F.lit("no_code")).otherwise(F.lit("no_deal")).alias("reason"),
     )
+
+
+def orphan_rematches(work_orders: DataFrame, deals: DataFrame) -> DataFrame:
+    """Orphan work orders whose deal is found once case and padding of the deal code are ignored.
+
+    One row per such work order, with the number of matching deal rows and the code of the first one.
+    Deals are reduced to one row per folded code before the join, so shared codes do not multiply rows.
+    """
+    folded = F.lower(strip_whitespace("deal_code"))
+    codes = (
+        deals.select(folded.alias("_code"), "deal_code", "row_ord")
+        .where(F.col("_code") != "")
+        .groupBy("_code")
+        .agg(F.count(F.lit(1)).alias("matching_deals"), F.min_by("deal_code", "row_ord").alias("matched_code"))
+    )
+    orphans = orphan_work_orders(work_orders, deals).drop("reason").withColumn("_code", folded)
+    return orphans.join(codes, "_code").select(
+        "row_ord", "item_id", "deal_code", "billed_value_excl_gst", "matching_deals", "matched_code"
+    )

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dealflow.operators import cleaning, history, joins, landing, metrics, quality, risk
+from dealflow.operators import cleaning, corrections, forecast, history, joins, landing, metrics, quality, risk
 from dealflow.operators.filters import (
     apply_filters,
     filter_date_range,
@@ -35,6 +35,7 @@ from dealflow.schemas import (
 )
 from dealflow.session import work_folder
 from dealflow.sources import landed
+from dealflow.sources.saved_responses import SAVED_RESPONSE_SCHEMA, saved_response_items, unusable_responses
 
 EXAMPLE_FILTERS = {"sector": "energy", "status": "open|won", "date_range_start": "2024-01-01", "date_range_end": "2026-12-31"}
 
@@ -43,6 +44,11 @@ def _tables(spark: SparkSession, root: str) -> landed.LandedTables:
     return landed.load_landed(spark, root)
 
 
+def saved_responses(spark: SparkSession, folder: str) -> DataFrame:
+    """The saved API responses of a folder."""
+    return spark.read.schema(SAVED_RESPONSE_SCHEMA).parquet(landed.table_path(folder, "board_responses"))
+
+
 def latest_fetch(t: landed.LandedTables) -> Column:
     """Latest fetch time of any landed item, as a scalar subquery."""
     both = t.deal_items.select("fetched_at").unionByName(t.order_items.select("fetched_at"))
@@ -96,6 +102,18 @@ def column_mapping_check(spark: SparkSession, root: str) -> DataFrame:
     return quality.column_mapping_check(_tables(spark, root).board_columns)
 
 
+def cell_usage_profile(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return corrections.cell_usage_profile(t.board_columns, t.deal_items, t.order_items)
+
+
+def response_items(spark: SparkSession, root: str) -> DataFrame:
+    """Items of the saved responses; unusable responses go to a quarantine table of their own."""
+    responses = saved_responses(spark, root)
+    unusable_responses(responses).write.parquet(work_folder(spark, "unusable-responses"))
+    return saved_response_items(responses)
+
+
 # Cleaning -------------------------------------------------------------------
 
 
@@ -152,6 +170,14 @@ def cleaning_rejects(spark: SparkSession, root: str) -> DataFrame:
     return cleaning.cleaning_rejects(t.deal_items, t.order_items)
 
 
+def board_corrections(spark: SparkSession, root: str) -> DataFrame:
+    """The corrections as written to a table; nothing is sent to a board."""
+    t = _tables(spark, root)
+    dest = work_folder(spark, "board-corrections")
+    corrections.board_corrections(t.deal_items, t.order_items).write.parquet(dest)
+    return spark.read.parquet(dest)
+
+
 # Filters --------------------------------------------------------------------
 
 
@@ -196,6 +222,11 @@ def orphan_work_orders(spark: SparkSession, root: str) -> DataFrame:
     return joins.orphan_work_orders(_work_orders(t), _deals(t))
 
 
+def orphan_rematches(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return joins.orphan_rematches(_work_orders(t), _deals(t))
+
+
 def deals_as_of(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)
     return history.deals_as_of(t.deal_items, previous_deal_fetch(t))
@@ -210,6 +241,14 @@ def stage_transition_counts(spark: SparkSession, root: str) -> DataFrame:
     return history.stage_transition_counts(_tables(spark, root).deal_items)
 
 
+def stage_dwell_time(spark: SparkSession, root: str) -> DataFrame:
+    return history.stage_dwell_time(_tables(spark, root).deal_items)
+
+
+def open_value_bridge(spark: SparkSession, root: str) -> DataFrame:
+    return history.open_value_bridge(_tables(spark, root).deal_items)
+
+
 def owner_pipeline_by_stage(spark: SparkSession, root: str) -> DataFrame:
     return metrics.owner_pipeline_by_stage(_deals(_tables(spark, root)))
 
@@ -233,6 +272,11 @@ def monthly_revenue_trend(spark: SparkSession, root: str) -> DataFrame:
     return metrics.monthly_revenue_trend(_work_orders(_tables(spark, root)))
 
 
+def revenue_forecast(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return forecast.revenue_forecast(metrics.monthly_revenue_trend(_work_orders(t)), latest_fetch(t))
+
+
 def quarterly_sector_revenue(spark: SparkSession, root: str) -> DataFrame:
     return metrics.quarterly_sector_revenue(_work_orders(_tables(spark, root)))
 
@@ -431,6 +475,11 @@ def snapshot_refresh(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def refresh_from_responses(spark: SparkSession, root: str) -> DataFrame:
+    """Load saved responses into cleaned tables and analyses; returns the per-sector figures."""
+    return snapshot.refresh_from_responses(spark, saved_responses(spark, root), work_folder(spark, "response-load"))["sector_performance"]
+
+
 def dashboard_refresh(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)
     snap = work_folder(spark, "snapshot")

@@ -616,6 +616,79 @@ STAGE_TRANSITION_COUNTS_SQL = f"""SELECT from_stage, to_stage, count(*) AS moves
 WHERE prev_at IS NOT NULL AND from_stage IS DISTINCT FROM to_stage GROUP BY from_stage, to_stage"""
 
 
+STAGE_DWELL_TIME_SQL = f"""SELECT deal_stage,
+  median(date_diff('microsecond', valid_from, valid_to) / 86400000000.0) AS median_days,
+  count(valid_to) AS completed_stays, count(*) - count(valid_to) AS open_stays
+FROM (SELECT stage AS deal_stage, fetched_at AS valid_from, lead(fetched_at) OVER (PARTITION BY item_id ORDER BY fetched_at) AS valid_to
+  FROM (SELECT *, lag(stage) OVER w AS before, lag(fetched_at) OVER w AS before_at FROM ({_STAGE_VERSIONS})
+    WINDOW w AS (PARTITION BY item_id ORDER BY fetched_at))
+  WHERE before_at IS NULL OR before IS DISTINCT FROM stage)
+WHERE deal_stage IS NOT NULL GROUP BY deal_stage"""
+
+ORPHAN_REMATCHES_SQL = _with(
+    f"""SELECT w.row_ord, w.item_id, w.deal_code, w.billed_value_excl_gst, count(*) AS matching_deals, arg_min(d.deal_code, d.row_ord) AS matched_code
+FROM work_orders w JOIN deals d ON lower({_strip('w.deal_code')}) = lower({_strip('d.deal_code')})
+WHERE {_strip('w.deal_code')} != '' AND w.deal_code NOT IN (SELECT deal_code FROM deals WHERE deal_code IS NOT NULL)
+GROUP BY ALL"""
+)
+
+
+def _cell_usage(board: str, table: str) -> str:
+    return f"""SELECT '{board}' AS board, column_id, count(*) AS items_with_cell, count(*) FILTER (first_text != '') AS items_filled,
+  count(*) FILTER (cells > 1) AS items_repeated
+FROM (SELECT item_id, c.id AS column_id, count(*) AS cells, coalesce(arg_min_null(c.text, i), '') AS first_text
+  FROM (SELECT item_id, unnest(column_values) AS c, generate_subscripts(column_values, 1) AS i FROM (
+    SELECT * FROM {table} QUALIFY row_number() OVER (PARTITION BY item_id ORDER BY fetched_at DESC, page_id DESC, pos DESC) = 1)
+    WHERE state = 'active')
+  WHERE c.id IS NOT NULL GROUP BY item_id, c.id) GROUP BY column_id"""
+
+
+_TARGETS = ", ".join(
+    f"('{board}', '{cell_id}', '{target}')"
+    for board, mapping in (("deals", DEAL_MAPPING), ("work_orders", ORDER_MAPPING))
+    for target, cell_id in mapping.items()
+)
+CELL_USAGE_PROFILE_SQL = f"""SELECT board, column_id, title, type AS catalogue_type, target_column,
+  coalesce(items_with_cell, 0) AS items_with_cell, coalesce(items_filled, 0) AS items_filled, coalesce(items_repeated, 0) AS items_repeated
+FROM (SELECT DISTINCT board, column_id, title, type FROM board_columns)
+FULL JOIN ({_cell_usage('deals', 'deal_items')} UNION ALL {_cell_usage('work_orders', 'order_items')}) USING (board, column_id)
+LEFT JOIN (VALUES {_TARGETS}) t(board, column_id, target_column) USING (board, column_id)"""
+
+# Deals as they stood at the start of each month and of the next, compared item by item.
+OPEN_VALUE_BRIDGE_SQL = f"""WITH months AS (
+  SELECT CAST(unnest(generate_series(date_trunc('month', min(fetched_at)), date_trunc('month', max(fetched_at)), INTERVAL 1 MONTH)) AS DATE) AS month_start
+  FROM deal_items),
+edges AS (SELECT month_start AS edge FROM months UNION SELECT CAST(month_start + INTERVAL 1 MONTH AS DATE) FROM months),
+standing AS (
+  SELECT edge, item_id, lower({_cell_value('status')}) AS status, coalesce({_money(_strip(_cell_value('amount')))}, 0) AS amount
+  FROM (SELECT edge, item_id, state, list_filter(column_values, lambda x: x.id = '{DEAL_MAPPING["deal_status"]}')[1] AS status,
+      list_filter(column_values, lambda x: x.id = '{DEAL_MAPPING["deal_value"]}')[1] AS amount
+    FROM edges JOIN deal_items ON fetched_at < edge
+    QUALIFY row_number() OVER (PARTITION BY edge, item_id ORDER BY fetched_at DESC, page_id DESC, pos DESC) = 1)
+  WHERE state = 'active'),
+pairs AS (
+  SELECT m.month_start, b.amount AS b, coalesce(b.status = 'open', false) AS was, a.amount AS a, coalesce(a.status = 'open', false) AS is_open, a.status
+  FROM months m CROSS JOIN (SELECT DISTINCT item_id FROM deal_items) i
+  LEFT JOIN standing b ON b.edge = m.month_start AND b.item_id = i.item_id
+  LEFT JOIN standing a ON a.edge = m.month_start + INTERVAL 1 MONTH AND a.item_id = i.item_id)
+SELECT month_start, coalesce(sum(b) FILTER (was), 0)::DOUBLE AS opening,
+  coalesce(sum(a) FILTER (is_open AND NOT was), 0)::DOUBLE AS added,
+  coalesce(sum(a - b) FILTER (is_open AND was AND a > b), 0)::DOUBLE AS increased,
+  coalesce(sum(b - a) FILTER (is_open AND was AND a < b), 0)::DOUBLE AS decreased,
+  coalesce(sum(b) FILTER (was AND NOT is_open AND status = 'won'), 0)::DOUBLE AS won,
+  coalesce(sum(b) FILTER (was AND NOT is_open AND status = 'lost'), 0)::DOUBLE AS lost,
+  coalesce(sum(b) FILTER (was AND NOT is_open AND coalesce(status NOT IN ('won', 'lost'), true)), 0)::DOUBLE AS left_otherwise,
+  coalesce(sum(a) FILTER (is_open), 0)::DOUBLE AS closing
+FROM pairs GROUP BY month_start"""
+
+RESPONSE_ITEMS_SQL = """SELECT response_id, CAST(i - 1 AS INTEGER) AS pos, board, fetched_at, item.id AS item_id, item.name AS name, item.column_values AS column_values
+FROM (SELECT response_id, board, fetched_at, unnest(items) AS item, generate_subscripts(items, 1) AS i
+  FROM (SELECT response_id, board, fetched_at, from_json(json_extract(body, '$.data.boards[0].items_page.items'),
+      '[{"id":"VARCHAR","name":"VARCHAR","column_values":[{"id":"VARCHAR","text":"VARCHAR","value":"VARCHAR","type":"VARCHAR"}]}]') AS items
+    FROM (SELECT * FROM board_responses WHERE json_valid(body))
+    WHERE NOT coalesce(list_contains(json_keys(body), 'errors'), false)))"""
+
+
 def reference_queries() -> dict[str, str]:
     """Query name to reference SQL, for the queries whose result SQL states exactly."""
     return {
@@ -697,4 +770,9 @@ def reference_queries() -> dict[str, str]:
         "receivables_aging": RECEIVABLES_AGING_SQL,
         "owner_pipeline_by_stage": OWNER_PIPELINE_BY_STAGE_SQL,
         "stage_transition_counts": STAGE_TRANSITION_COUNTS_SQL,
+        "stage_dwell_time": STAGE_DWELL_TIME_SQL,
+        "orphan_rematches": ORPHAN_REMATCHES_SQL,
+        "cell_usage_profile": CELL_USAGE_PROFILE_SQL,
+        "open_value_bridge": OPEN_VALUE_BRIDGE_SQL,
+        "response_items": RESPONSE_ITEMS_SQL,
     }

@@ -17,14 +17,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealflow.operators import quality
-from dealflow.operators.cleaning import extract_targets, rejects_of_current, type_deals, type_work_orders
+from dealflow.operators.cleaning import extract_targets, normalize_deals, normalize_work_orders, rejects_of_current, type_deals, type_work_orders
 from dealflow.operators.landing import incomplete_landing, landing_reconciliation
 from dealflow.operators.joins import join_deals_orders, rollup_work_orders
 from dealflow.operators.versions import active_only, newest_per_key
 from dealflow.plans import analyses
 from dealflow.plans.store import latest_load, publish, read_table
-from dealflow.schemas import DEAL_MAPPING, ORDER_MAPPING
+from dealflow.schemas import DEAL_MAPPING, DEALS_BOARD, ORDER_MAPPING, WORK_ORDERS_BOARD
 from dealflow.sources.landed import board_page_errors, row_ord
+from dealflow.sources.saved_responses import as_landed_items, saved_response_items, unusable_responses
 
 log = logging.getLogger(__name__)
 
@@ -210,6 +211,29 @@ def incremental_refresh(
             df.unpersist()
 
 
+def refresh_from_responses(spark: SparkSession, responses: DataFrame, destination: str) -> dict[str, DataFrame]:
+    """Load saved API responses of both boards: cleaned tables, analyses, and responses set aside.
+
+    Writes ``deals``, ``work_orders`` and ``unusable_responses``, then from the written tables the unfiltered
+    deal and revenue analyses (``deal_*``, ``revenue_*``) and ``sector_performance``.  Returns all as written.
+    An item missing from later responses stays as last seen.
+    """
+    items = saved_response_items(responses)
+    as_of = items.agg(F.max("fetched_at")).scalar()
+    loaded = {
+        "deals": normalize_deals(as_landed_items(items, DEALS_BOARD)),
+        "work_orders": normalize_work_orders(as_landed_items(items, WORK_ORDERS_BOARD)),
+        "unusable_responses": unusable_responses(responses),
+    }
+    publish(spark, destination, loaded, as_of, listed=())
+    deals, work_orders = (read_table(spark, destination, t) for t in ("deals", "work_orders"))
+    results = {f"deal_{name}": df for name, df in analyses.deal_analysis_of(deals).items()}
+    results |= {f"revenue_{name}": df for name, df in analyses.revenue_analysis_of(work_orders).items()}
+    results["sector_performance"] = analyses.sector_analysis_of(deals, work_orders)["sector_performance"]
+    publish(spark, destination, results, as_of, listed=())
+    return {name: read_table(spark, destination, name) for name in (*loaded, *results)}
+
+
 def dashboard_refresh(spark: SparkSession, snapshot: str, destination: str, as_of) -> DataFrame:
     """Precompute the default dashboard from the current snapshot as result tables.
 

@@ -12,7 +12,7 @@ from dealflow.sources.landed import table_path
 from tests.compare import assert_same_rows, rows_of
 from tests.conftest import data_dir
 
-TABLES = ("board_pages", "deal_items", "order_items", "board_columns")
+TABLES = ("board_pages", "deal_items", "order_items", "board_columns", "board_responses")
 
 
 def job_for(name: str):
