@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 from dealflow.functions.text import strip_whitespace
 from dealflow.schemas import DEALS_COLUMNS, ORDER_MONEY_COLUMNS, WORK_ORDERS_COLUMNS
 
+# Join keys that the rows of one deal code are spread over when work orders meet deals row by row.
+CODE_SLICES = 16
+
 ROLLUP_COLUMNS = ("deal_code",) + tuple(c for c in WORK_ORDERS_COLUMNS if c not in ("row_ord", "deal_code"))
 
 
@@ -62,10 +65,17 @@ def join_deals_orders(deals: DataFrame, rollup: DataFrame) -> DataFrame:
     return d.join(r, on="deal_code", how="left").select(*COMBINED_COLUMNS)
 
 
-def orphan_work_orders(work_orders: DataFrame, deals: DataFrame) -> DataFrame:
-    """Work orders whose deal code is null ('no_code') or matches no deal exactly ('no_deal')."""
-    codes = deals.select("deal_code").where(F.col("deal_code").isNotNull()).distinct()
-    orphans = work_orders.join(codes, on="deal_code", how="left_anti")
+def orphan_work_orders(work_orders: DataFrame, deals: DataFrame, slices: int = CODE_SLICES) -> DataFrame:
+    """Work orders whose deal code is null ('no_code') or matches no deal exactly ('no_deal').
+
+    Each code's work orders are spread over ``slices`` join keys, and every distinct deal code is repeated
+    once per slice, so that a code with a large share of all rows does not end in one task.  The same
+    holds for rows without a code.
+    """
+    every_slice = F.explode(F.sequence(F.lit(0), F.lit(slices - 1)))
+    codes = deals.select("deal_code").where(F.col("deal_code").isNotNull()).distinct().select("deal_code", every_slice.alias("_slice"))
+    sliced = work_orders.withColumn("_slice", F.pmod(F.xxhash64("row_ord"), F.lit(slices)).cast("int"))
+    orphans = sliced.join(codes, on=["deal_code", "_slice"], how="left_anti")
     return orphans.select(
         "row_ord",
         "item_id",

@@ -69,6 +69,13 @@ def _work_orders(t: landed.LandedTables) -> DataFrame:
     return cleaning.normalize_work_orders(t.order_items)
 
 
+def _written(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written once to a table in the shared folder, for jobs that read it several times."""
+    path = work_folder(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def _cells(t: landed.LandedTables, columns=None) -> DataFrame:
     return cleaning.extract_cells(t.deal_items, t.order_items, columns=columns)
 
@@ -384,8 +391,9 @@ def critical_field_nulls(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """Each board is cleaned once; the checks then read only the columns they need of the written tables."""
     t = _tables(spark, root)
-    return quality.quality_report(_deals(t), _work_orders(t))
+    return quality.quality_report(_written(spark, _deals(t), "quality-deals"), _written(spark, _work_orders(t), "quality-orders"))
 
 
 # Risks ----------------------------------------------------------------------
