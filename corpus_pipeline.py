@@ -25,8 +25,12 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of documents with similar shingles, that with the smallest id; documents without an id stay."""
-    spare = jaccard.similar_groups(docs).where("doc_id != component_id").select("doc_id").distinct()
+    """Of each group of near copies, that with the smallest id; documents without an id stay.
+
+    Near copies share four fifths or more of their five-word shingles, so a copy with a passage added or cut counts, too.
+    """
+    groups = jaccard.similar_groups(docs, shingle_words=5, threshold=(80, 100))
+    spare = groups.where("doc_id != component_id").select("doc_id").distinct()
     return docs.join(spare, "doc_id", "left_anti").select(docs.columns)
 
 

@@ -25,3 +25,11 @@ def test_stages_hand_on_documents(spark, sf0001):
         kept = left
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, sf0001)
     assert {r.doc_id for r in packed.select("doc_id").distinct().collect()} == kept
+
+
+def test_copies_with_an_added_passage_are_near_duplicates(spark):
+    words = [f"w{i}" for i in range(200)]
+    # Invented texts: the second shares 100 of 122 five-word shingles with the first, the third 100 of 130.
+    texts = {1: words[:104], 2: words[:126], 3: [*words[150:180], *words[:104]], 4: words[126:150]}
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in texts.items()], "doc_id long, text string")
+    assert sorted(r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()) == [1, 3, 4]
