@@ -2,12 +2,16 @@
 
 A pass writes down on which side of random planes each vector lies and sorts the vectors by that bit
 string.  Similar vectors share a long beginning and come to stand close together, so each vector is
-compared with a bounded number of followers.  Pairs found in any pass are united.
+compared with a bounded number of followers.  Pairs found in any pass are united to groups.
+
+Larger tables take more passes, so that a lone pair is found as surely as in a small one.  Links are
+then counted by comparing all vectors of a group with each other, in pieces on several tasks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -17,9 +21,15 @@ from pyspark.sql import functions as F
 from dealflow.llm.graph import components
 from dealflow.llm.skew import attach
 
-PASSES = 20
+#: Share of the pairs just at the threshold that the passes bring together, for vectors spread evenly over all directions.
+RECALL = 0.99
+LEAST_PASSES = 20
 #: Followers each vector is compared with in a pass.
 WINDOW = 256
+#: A group is cut into pieces of this many vectors, or into ``FEW_PIECES`` larger ones, but never of more than ``MOST_ROWS``.
+PIECE_ROWS = 256
+FEW_PIECES = 8
+MOST_ROWS = 8192
 _BITS = 62
 _BLOCK = 1024
 
@@ -29,27 +39,58 @@ def _vectors(column: pa.Array) -> list[np.ndarray]:
     return np.split(values, np.cumsum(column.value_lengths().to_numpy())[:-1]) if len(column) else []
 
 
-def _project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per vector and pass, with the pass's bit string as a number."""
-    for batch in batches:
-        vectors = _vectors(batch.column("embedding"))
-        sizes = np.array([len(v) for v in vectors], np.int64)
-        for size in np.unique(sizes).tolist():
-            rows = np.flatnonzero(sizes == size)
-            stacked = np.stack([vectors[i] for i in rows])
-            for step in range(PASSES):
-                planes = np.random.default_rng((size, step)).standard_normal((size, _BITS))
-                codes = (stacked @ planes > 0) @ (1 << np.arange(_BITS - 1, -1, -1, dtype=np.int64))
+def _unit(vectors: np.ndarray) -> np.ndarray:
+    # Scaling by the largest component first keeps the norm finite and above zero.
+    vectors = vectors / np.abs(vectors).max(1, keepdims=True)
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+
+def passes_for(count: int, threshold: float) -> int:
+    """Passes after which a pair at the threshold has met with a chance of ``RECALL`` among ``count`` vectors.
+
+    About ``WINDOW`` vectors share their first log2(count / WINDOW) bits.  Two vectors meet if they agree
+    on these, and they agree on a bit unless its plane falls into the angle between them.
+    """
+    bits = math.log2(max(count / WINDOW, 1))
+    meet = (1 - math.acos(max(-1.0, min(threshold, 1.0))) / math.pi) ** bits
+    return LEAST_PASSES if meet >= RECALL else max(LEAST_PASSES, math.ceil(math.log(1 - RECALL) / math.log1p(-meet)))
+
+
+def _project(passes: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """One row per vector and pass, with the pass's bit string as a number."""
+        for batch in batches:
+            vectors = _vectors(batch.column("embedding"))
+            sizes = np.array([len(v) for v in vectors], np.int64)
+            for size in np.unique(sizes).tolist():
+                rows = np.flatnonzero(sizes == size)
+                stacked = np.stack([vectors[i] for i in rows])
                 part = batch.take(pa.array(rows))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([step] * len(rows), pa.int32()), pa.array([size] * len(rows), pa.int32()), pa.array(codes), part.column("node"), part.column("embedding")],
-                    ["step", "size", "code", "node", "embedding"],
-                )
+                for step in range(passes):
+                    planes = np.random.default_rng((size, step)).standard_normal((size, _BITS))
+                    codes = (stacked @ planes > 0) @ (1 << np.arange(_BITS - 1, -1, -1, dtype=np.int64))
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([step] * len(rows), pa.int32()), pa.array([size] * len(rows), pa.int32()), pa.array(codes), part.column("node"), part.column("embedding")],
+                        ["step", "size", "code", "node", "embedding"],
+                    )
+
+    return project
+
+
+def _leaders(a: np.ndarray, b: np.ndarray, count: int) -> np.ndarray:
+    """For each of ``count`` numbers the smallest one reachable by the links between ``a`` and ``b``."""
+    leaders = np.arange(count)
+    while len(open_links := np.flatnonzero(leaders[a] != leaders[b])):
+        x, y = leaders[a[open_links]], leaders[b[open_links]]
+        np.minimum.at(leaders, np.maximum(x, y), np.minimum(x, y))
+        while (leaders != (further := leaders[leaders])).any():
+            leaders = further
+    return leaders
 
 
 def _compare(threshold: float):
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Pairs of sorted vectors at most ``WINDOW`` places apart whose cosine reaches the threshold."""
+        """Links that tie sorted vectors at most ``WINDOW`` places apart whose cosine reaches the threshold."""
         tail: tuple[np.ndarray, np.ndarray] | None = None
         kind = None
         for batch in batches:
@@ -59,51 +100,81 @@ def _compare(threshold: float):
             for low, high in zip(edges[:-1], edges[1:], strict=True):
                 if low == high:
                     continue
-                own = np.stack(vectors[low:high])
-                # Scaling by the largest component first keeps the norm finite and above zero.
-                own = own / np.abs(own).max(1, keepdims=True)
-                own, names = own / np.linalg.norm(own, axis=1, keepdims=True), nodes[low:high]
+                own, names = _unit(np.stack(vectors[low:high])), nodes[low:high]
                 if tail is not None and kind == tuple(groups[low]):
                     own, names = np.concatenate([tail[0], own]), np.concatenate([tail[1], names])
                 for at in range(0, len(own), _BLOCK):
                     near = own[at : at + _BLOCK] @ own[at : at + _BLOCK + WINDOW].T >= threshold
                     a, b = np.nonzero(near)
                     ahead = (b > a) & (b - a <= WINDOW)
-                    a, b = names[at + a[ahead]], names[at + b[ahead]]
+                    # One link per vector ties a group as well as all its pairs do.
+                    leaders = _leaders(a[ahead], b[ahead], near.shape[1])
+                    led = np.flatnonzero(leaders != np.arange(len(leaders)))
+                    a, b = names[at + leaders[led]], names[at + led]
                     yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
                 tail, kind = (own[-WINDOW:], names[-WINDOW:]), tuple(groups[low])
 
     return compare
 
 
+def _count_links(threshold: float) -> Callable[[pa.Table], pa.Table]:
+    def count_links(rows: pa.Table) -> pa.Table:
+        """For each vector of two pieces, the rows in the other piece that hold a vector of its group it links with."""
+        rows = rows.combine_chunks()
+        piece, group, copies = (rows[c].to_numpy() for c in ("piece", "component", "copies"))
+        vectors = _unit(np.stack(_vectors(pa.concat_arrays(rows["embedding"].chunks))))
+        low, high = rows["low"][0].as_py(), rows["high"][0].as_py()
+        left, right = np.flatnonzero(piece == low), np.flatnonzero(piece == high)
+        others, ahead = np.zeros(len(piece)), vectors[right].T
+        for at in range(0, len(left), _BLOCK):
+            own = left[at : at + _BLOCK]
+            near = (vectors[own] @ ahead >= threshold) & (group[own][:, None] == group[right]) & (own[:, None] != right)
+            others[own] += near @ copies[right].astype(np.float64)
+            if low != high:
+                others[right] += copies[own].astype(np.float64) @ near
+        return pa.table({"node": rows["node"], "others": pa.array(others.astype(np.int64))})
+
+    return count_links
+
+
 def link_embeddings(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", threshold: float = 0.9) -> DataFrame:
     """One row per vector: the id, ``n_links``, ``component_id`` and ``kept``.
 
-    ``n_links`` counts the other vectors found with a cosine of ``threshold`` or more,
+    ``n_links`` counts the other vectors of the component with a cosine of ``threshold`` or more,
     ``component_id`` is the smallest id reachable by links, and ``kept`` marks the vector with that id.
     Null and zero vectors, and those with null or non-finite components, link with nothing; nor do
     vectors of different length.  Equal vectors are compared as one and linked to each other.  A row
     with a null id has no component of its own.  Other columns are ignored.
 
     No pair below the threshold is linked.  A pair above it is missed when no pass brings it
-    within the window; the tests measure how many are found.
+    within the window and no other links connect it; ``RECALL`` states how many lone pairs are found.
+    Within a component every pair is compared, so the work grows with the square of its size.
     """
     value = F.col(vector_col).cast("array<double>")
     finite = F.forall(F.col("v"), lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     usable = F.col("v").isNotNull() & finite & F.exists(F.col("v"), lambda x: x != 0)
     rows = vectors.select(F.col(id_col).alias("id"), F.col(vector_col).alias("embedding"), value.alias("v"))
     rows = rows.select("id", "embedding", F.when(usable, F.xxhash64("v")).alias("node"))
-    distinct = rows.where("node is not null").groupBy("node").agg(F.first("embedding").alias("embedding"))
-    copies = rows.where("node is not null").groupBy("node").agg(F.count(F.lit(1)).alias("copies"), F.min("id").alias("first"))
-    kind = rows.schema["embedding"].dataType.simpleString()
-    projected = distinct.mapInArrow(_project, f"step int, size int, code long, node long, embedding {kind}")
+    known = rows.where("node is not null")
+    distinct = known.groupBy("node").agg(F.first("embedding").alias("embedding"))
+    copies = known.groupBy("node").agg(F.count(F.lit(1)).alias("copies"), F.min("id").alias("first"))
+    kind, count = rows.schema["embedding"].dataType.simpleString(), copies.count()
+    projected = distinct.mapInArrow(_project(passes_for(count, threshold)), f"step int, size int, code long, node long, embedding {kind}")
     ordered = projected.repartitionByRange("step", "size", "code", "node").sortWithinPartitions("step", "size", "code", "node")
-    links = ordered.mapInArrow(_compare(threshold), "a long, b long").distinct().checkpoint()
-    both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    linked = both.join(copies.select(F.col("node").alias("b"), "copies"), "b").groupBy(F.col("a").alias("node")).agg(F.sum("copies").alias("others"))
-    led = copies.join(components(links), "node", "left").join(linked, "node", "left").withColumn("leader", F.coalesce("component", "node").cast("string"))
+    groups = components(ordered.mapInArrow(_compare(threshold), "a long, b long"))
+
+    sizes = groups.groupBy("component").agg(F.count(F.lit(1)).alias("n"))
+    pieces = F.greatest(F.least(F.lit(FEW_PIECES), F.ceil(F.col("n") / PIECE_ROWS)), F.ceil(F.col("n") / MOST_ROWS)).cast("int")
+    cut = attach(groups.withColumn("key", F.col("component").cast("string")), sizes.select(F.col("component").cast("string").alias("key"), pieces.alias("pieces")), "key")
+    members = distinct.join(cut.drop("key"), "node").join(copies.select("node", "copies"), "node").withColumn("piece", F.pmod(F.xxhash64("node"), "pieces").cast("int"))
+    # Small groups share a task's call.
+    place = F.when(F.col("pieces") == 1, F.pmod(F.xxhash64("component"), F.lit(count // _BLOCK + 1))).otherwise(F.col("component"))
+    cells = members.select("*", place.alias("place"), F.size("embedding").alias("size"), F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)).alias("other"))
+    cells = cells.select("place", "size", F.least("piece", "other").alias("low"), F.greatest("piece", "other").alias("high"), "piece", "component", "node", "copies", "embedding")
+    linked = cells.groupBy("place", "size", "low", "high").applyInArrow(_count_links(threshold), "node long, others long").groupBy("node").agg(F.sum("others").alias("others"))
+    led = copies.join(groups, "node", "left").join(linked, "node", "left").withColumn("leader", F.coalesce("component", "node").cast("string"))
     lowest = led.groupBy("leader").agg(F.min("first").alias("component_id"))
-    known = attach(led.select("node", "leader", (F.col("copies") - 1 + F.coalesce("others", F.lit(0))).alias("n_links")), lowest, "leader")
-    found = attach(rows.select("id", F.col("node").cast("string").alias("key")), known.select(F.col("node").cast("string").alias("key"), "n_links", "component_id"), "key")
+    named = attach(led.select("node", "leader", (F.col("copies") - 1 + F.coalesce("others", F.lit(0))).alias("n_links")), lowest, "leader")
+    found = attach(rows.select("id", F.col("node").cast("string").alias("key")), named.select(F.col("node").cast("string").alias("key"), "n_links", "component_id"), "key")
     component = F.coalesce("component_id", "id")
     return found.select(F.col("id").alias(id_col), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), component.alias("component_id"), F.coalesce(F.col("id") == component, F.lit(False)).alias("kept"))

@@ -97,6 +97,24 @@ def test_embedding_links_find_nearly_all_pairs_and_no_false_ones(spark):
     assert counts.sum() >= 0.9 * links.sum() > 0
 
 
+def test_all_links_of_a_large_group_are_counted(spark):
+    rng = np.random.default_rng(3)
+    # Invented vectors: a group far larger than the window, and a few small ones.
+    centres = np.repeat(rng.standard_normal((5, 16)), [4000, 3, 3, 2, 2], axis=0)
+    vectors = (centres + 0.25 * rng.standard_normal(centres.shape)).astype(np.float32)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<float>")
+    found = {r.vec_id: r.n_links for r in embeddings.link_embeddings(table).collect()}
+    unit = vectors / np.linalg.norm(vectors.astype(np.float64), axis=1, keepdims=True)
+    assert [found[i] for i in range(len(vectors))] == ((unit @ unit.T >= 0.9).sum(1) - 1).tolist()
+
+
+def test_larger_tables_take_more_passes():
+    assert embeddings.passes_for(0, 0.9) == embeddings.passes_for(2000, 0.9) == embeddings.passes_for(10**9, 1.0) == 20
+    # Simulated: 20 passes find 98% of lone pairs among a million vectors, and 71% among a hundred million.
+    assert 20 < embeddings.passes_for(10**6, 0.9) < 40
+    assert embeddings.passes_for(10**8, 0.9) > 70
+
+
 def test_odd_embeddings(spark):
     one = [1.0, 2.0, 3.0]
     rows = [(5, one), (3, one), (4, [2.0, 4.0, 6.0]), (1, [0.0, 0.0, 0.0]), (2, None), (6, [1.0, None, 3.0]), (7, [1.0, float("nan"), 3.0]), (8, [float("inf"), 1.0, 1.0]), (9, []), (10, [1.0, 2.0]), (None, one), (3, one), (11, [1e-30, 2e-30, 3e-30])]
