@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from dealflow.llm.graph import components
 from dealflow.llm.skew import attach
+from dealflow.session import checkpoint_root
 
 #: Share of the pairs just at the threshold that the passes bring together, for vectors spread evenly over all directions.
 RECALL = 0.99
@@ -88,7 +89,7 @@ def _leaders(a: np.ndarray, b: np.ndarray, count: int) -> np.ndarray:
     return leaders
 
 
-def _compare(threshold: float):
+def _compare(threshold: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Links that tie sorted vectors at most ``WINDOW`` places apart whose cosine reaches the threshold."""
         tail: tuple[np.ndarray, np.ndarray] | None = None
@@ -117,6 +118,45 @@ def _compare(threshold: float):
     return compare
 
 
+def _compare_with_ends(threshold: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The links of a partition, then its first and last ``WINDOW`` rows, each row once."""
+        first, last, seen = [], [], 0
+
+        def watched() -> Iterator[pa.RecordBatch]:
+            nonlocal first, last, seen
+            for batch in batches:
+                head = batch.slice(0, max(0, WINDOW - seen))
+                seen += len(batch)
+                first.append(head)
+                last.append(batch.slice(len(head)))
+                while sum(map(len, last[1:])) >= WINDOW:
+                    last.pop(0)
+                yield batch
+
+        for links in _compare(threshold)(watched()):
+            empty = [pa.nulls(len(links), field.type) for field in first[0].schema]
+            yield pa.RecordBatch.from_arrays([*links.columns, *empty], [*links.schema.names, *first[0].schema.names])
+        surplus = max(0, sum(map(len, last)) - WINDOW)
+        for batch in [*first, *(x.slice(surplus if i == 0 else 0) for i, x in enumerate(last))]:
+            none = pa.nulls(len(batch), pa.int64())
+            yield pa.RecordBatch.from_arrays([none, none, *batch.columns], ["a", "b", *batch.schema.names])
+
+    return compare
+
+
+def tie_neighbours(projected: DataFrame, threshold: float) -> DataFrame:
+    """Links ``a`` and ``b`` that tie vectors at most ``WINDOW`` places apart in a pass, also across partitions."""
+    checkpoint_root(projected.sparkSession)
+    order = ["step", "size", "code", "node"]
+    ordered = projected.select(*order, "embedding").repartitionByRange(*order).sortWithinPartitions(*order)
+    kind = projected.schema["embedding"].dataType.simpleString()
+    found = ordered.mapInArrow(_compare_with_ends(threshold), f"a long, b long, step int, size int, code long, node long, embedding {kind}").checkpoint()
+    # Rows near a border keep their order, and those between them that are left out only bring them closer.
+    ends = found.where("node is not null").select(*order, "embedding").repartition("step", "size").sortWithinPartitions(*order)
+    return found.where("a is not null").select("a", "b").unionByName(ends.mapInArrow(_compare(threshold), "a long, b long"))
+
+
 def _count_links(threshold: float) -> Callable[[pa.Table], pa.Table]:
     def count_links(rows: pa.Table) -> pa.Table:
         """For each vector of two pieces, the rows in the other piece that hold a vector of its group it links with."""
@@ -160,8 +200,7 @@ def link_embeddings(vectors: DataFrame, id_col: str = "vec_id", vector_col: str
     copies = known.groupBy("node").agg(F.count(F.lit(1)).alias("copies"), F.min("id").alias("first"))
     kind, count = rows.schema["embedding"].dataType.simpleString(), copies.count()
     projected = distinct.mapInArrow(_project(passes_for(count, threshold)), f"step int, size int, code long, node long, embedding {kind}")
-    ordered = projected.repartitionByRange("step", "size", "code", "node").sortWithinPartitions("step", "size", "code", "node")
-    groups = components(ordered.mapInArrow(_compare(threshold), "a long, b long"))
+    groups = components(tie_neighbours(projected, threshold))
 
     sizes = groups.groupBy("component").agg(F.count(F.lit(1)).alias("n"))
     pieces = F.greatest(F.least(F.lit(FEW_PIECES), F.ceil(F.col("n") / PIECE_ROWS)), F.ceil(F.col("n") / MOST_ROWS)).cast("int")

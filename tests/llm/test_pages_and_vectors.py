@@ -108,9 +108,24 @@ def test_all_links_of_a_large_group_are_counted(spark):
     assert [found[i] for i in range(len(vectors))] == ((unit @ unit.T >= 0.9).sum(1) - 1).tolist()
 
 
+def test_neighbours_in_different_partitions_are_tied(spark):
+    # Each vector links only with the next ones on the circle, so a gap at any border would split the chain.
+    angles = np.arange(3000) * 0.002
+    rows = [(0, 2, i, i, [float(np.cos(x)), float(np.sin(x))]) for i, x in enumerate(angles)]
+    projected = spark.createDataFrame(rows, "step int, size int, code long, node long, embedding array<double>")
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(coalesce)
+    spark.conf.set(coalesce, "false")
+    try:
+        found = components(embeddings.tie_neighbours(projected, 0.9999)).collect()
+    finally:
+        spark.conf.set(coalesce, before)
+    assert len(found) == 3000 and {r.component for r in found} == {0}
+
+
 def test_larger_tables_take_more_passes():
     assert embeddings.passes_for(0, 0.9) == embeddings.passes_for(2000, 0.9) == embeddings.passes_for(10**9, 1.0) == 20
-    # Simulated: 20 passes find 98% of lone pairs among a million vectors, and 71% among a hundred million.
+    # In a simulation with a million vectors, 20 passes brought 97% of the lone pairs together, and 27 passes 99%.
     assert 20 < embeddings.passes_for(10**6, 0.9) < 40
     assert embeddings.passes_for(10**8, 0.9) > 70
 
