@@ -11,7 +11,21 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dealflow.llm import decontamination, embeddings, jaccard, packing, quality, substrings, token_counts, url_rules, warc, word_spans
+from dealflow.llm import (
+    decontamination,
+    embeddings,
+    filter_audit,
+    histogram_packing,
+    jaccard,
+    merkle,
+    packing,
+    quality,
+    substrings,
+    token_counts,
+    url_rules,
+    warc,
+    word_spans,
+)
 from dealflow.session import work_folder
 
 
@@ -80,3 +94,21 @@ def remove_repeated_substrings(spark: SparkSession, root: str) -> DataFrame:
     """Bytes of every document that belong to strings occurring earlier, and a digest of the rest."""
     cut = substrings.remove_repeated(_table(spark, root, "documents"), work_folder(spark, "substrings"))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def verify_document_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """Manifest proofs of every document, checked against a copy in which a third of the texts lost their capitals."""
+    damaged = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(3)) == 0
+    lowered = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    return merkle.prove_records(_table(spark, root, "documents"), received={"text": F.when(damaged, lowered).otherwise(F.col("text"))})
+
+
+def pack_documents_by_length(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's tokens laid out in sequences of at most 2048 with little padding."""
+    return histogram_packing.pack_by_histogram(_table(spark, root, "documents"), _tokenizer())
+
+
+def audit_document_filters(spark: SparkSession, root: str) -> DataFrame:
+    """What five common filters remove from each source, in every order."""
+    conditions = filter_audit.text_conditions(F.coalesce("text", F.lit("")))
+    return filter_audit.audit_filters(_table(spark, root, "documents"), _table(spark, root, "labels"), conditions)
