@@ -3,8 +3,9 @@
 Documents are rows and shingles are columns of an incidence matrix; the product of the matrix with
 itself holds the overlap of every two documents.  Only few of its cells can reach the wanted
 similarity.  The columns are cut into blocks, more than two similar documents can differ in, so such
-documents agree on whole blocks.  Rows that agree on a block are brought together, and only their
-part of the product is computed, in dense pieces.
+documents agree on whole blocks.  Blocks of rare shingles are compared first, so that a passage which
+many documents quote does not bring them together.  Rows that agree on a block form a candidate group,
+and only their part of the product is computed, in dense pieces.
 """
 
 from __future__ import annotations
@@ -28,6 +29,11 @@ MOST_ROWS = 4096
 _COLUMNS = 4096
 _HASH_BITS = 48
 _LOW = np.uint64((1 << _HASH_BITS) - 1)
+#: Sets are cut into one block more for every so many that they send.
+SPARE_BLOCKS = 2
+#: Counters of common shingles take a byte each, 4 MB in all.
+_COUNTER_BITS = 22
+_STRETCH = 1 << 16
 
 
 def shingle_sets(texts: pa.Array, size: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -60,16 +66,18 @@ def size_classes(threshold: tuple[int, int], most: int) -> np.ndarray:
     return np.array(borders, np.int64)
 
 
-def block_signatures(hashes: np.ndarray, bounds: np.ndarray, threshold: tuple[int, int]) -> tuple[np.ndarray, np.ndarray]:
-    """(set, signature) of every column block of every set; similar sets share a signature.
+def block_signatures(hashes: np.ndarray, bounds: np.ndarray, threshold: tuple[int, int], levels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(set, signature) of column blocks of every set; similar sets share a signature.
 
-    Two sets of which the smaller has ``s`` members differ in at most ``s * (1 - t) / t`` of them,
-    so of two blocks more than that they agree on two.  One of them holds members unless both
-    sets lack them in two blocks, and only then do empty blocks count.
+    Two sets of which the smaller has ``s`` members differ in at most ``s * (1 - t) / t`` of them, and so in as
+    many blocks.  Of two sets that are cut into the same blocks, each can therefore leave out all but one more
+    than that, if both order blocks by the same rule.  Those without a rare shingle go last (see
+    :func:`common_shingles`), before them those with few members: they would bring unlike sets together.
     """
     sizes = np.diff(bounds)
     borders = size_classes(threshold, int(sizes.max(initial=1)))
     own = np.searchsorted(borders, sizes, "right") - 1
+    level = levels[hashes >> np.uint64(_HASH_BITS - _COUNTER_BITS)]
     owners, found = [], []
     for step in (0, 1):
         kind = own - step
@@ -80,7 +88,8 @@ def block_signatures(hashes: np.ndarray, bounds: np.ndarray, threshold: tuple[in
         sets = np.flatnonzero(differ > 0)
         if not len(sets):
             continue
-        blocks = (differ + 2)[sets]
+        sent = differ[sets] + 1
+        blocks = sent + (sent + SPARE_BLOCKS - 1) // SPARE_BLOCKS
         first = np.concatenate([[0], np.cumsum(blocks)])
         member = np.repeat(np.arange(len(sets)), sizes[sets])
         at = np.arange(len(member)) - np.repeat(np.cumsum(sizes[sets]) - sizes[sets], sizes[sets]) + np.repeat(bounds[:-1][sets], sizes[sets])
@@ -89,34 +98,85 @@ def block_signatures(hashes: np.ndarray, bounds: np.ndarray, threshold: tuple[in
         filled = np.searchsorted(block, np.arange(first[-1] + 1))
         owner = np.repeat(np.arange(len(sets)), blocks)
         number = np.arange(first[-1]) - first[owner]
-        empty = np.diff(filled) == 0
-        counted = ~empty | (np.bincount(owner, empty, len(sets)) >= 2)[owner]
         signature = mix(_sums(values, filled) + mix((number + (blocks[owner] << 32)).astype(np.uint64)))
-        owners.append(sets[owner][counted])
-        found.append(signature[counted])
+        members = np.diff(filled)
+        rarest = np.full(len(members), 31, np.uint64)
+        full = np.flatnonzero(members)
+        rarest[full] = np.minimum.reduceat(level[at], filled[full])
+        place = (rarest << np.uint64(59)) | ((31 - np.minimum(members, 31)).astype(np.uint64) << np.uint64(54)) | (signature >> np.uint64(10))
+        order = np.lexsort((place, owner))
+        order = order[number < sent[owner]]
+        owners.append(sets[owner[order]])
+        found.append(signature[order])
     if not owners:
         return np.zeros(0, np.int64), np.zeros(0, np.uint64)
     return np.concatenate(owners), np.concatenate(found)
 
 
-def _describe(docs: DataFrame, size: int, threshold: tuple[int, int], folder: str) -> DataFrame:
-    """Each document's set size, set digest (``node``) and block signatures, stored in ``folder``."""
+def _stretches(total: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """A task's counts, one row per stretch of counters: those in use and their counts, or the counts of all."""
+    for number, stretch in enumerate(np.minimum(total, 255).astype(np.uint8).reshape(-1, _STRETCH)):
+        used = np.flatnonzero(stretch)
+        if len(used):
+            columns = (used.astype(np.uint16).tobytes(), stretch[used].tobytes()) if 3 * len(used) < _STRETCH else (b"", stretch.tobytes())
+            yield pa.RecordBatch.from_arrays([pa.array([number]), *(pa.array([c], pa.binary()) for c in columns)], ["stretch", "used", "counts"])
+
+
+def _add_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sums of the tasks' counts, as the number of their binary digits; rows come sorted by stretch."""
+    current, total = None, np.zeros(_STRETCH, np.int64)
+
+    def done() -> pa.RecordBatch:
+        digits = np.ceil(np.log2(total + 1)).astype(np.uint8)
+        return pa.RecordBatch.from_arrays([pa.array([current], pa.int64()), pa.array([np.minimum(digits, 30).tobytes()])], ["stretch", "levels"])
+
+    for batch in batches:
+        for number, used, counts in zip(*(batch.column(c).to_pylist() for c in ("stretch", "used", "counts")), strict=True):
+            if number != current:
+                if current is not None:
+                    yield done()
+                current, total = number, np.zeros(_STRETCH, np.int64)
+            total[np.frombuffer(used, np.uint16) if used else slice(None)] += np.frombuffer(counts, np.uint8)
+    if current is not None:
+        yield done()
+
+
+def common_shingles(texts: DataFrame, size: int) -> np.ndarray:
+    """How common shingles are: for each of a fixed number of counters, the binary digits of its count.
+
+    Shingles share counters, so a count can be too high.  It only decides which blocks are preferred.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(1 << _COUNTER_BITS, np.uint32)
+        for batch in batches:
+            for _, hashes, _ in shingle_sets(batch.column("text"), size):
+                total += np.bincount((hashes >> np.uint64(_HASH_BITS - _COUNTER_BITS)).astype(np.int64), minlength=len(total)).astype(np.uint32)
+        yield from _stretches(total)
+
+    rows = texts.mapInArrow(count, "stretch long, used binary, counts binary").repartition("stretch").sortWithinPartitions("stretch")
+    levels = np.zeros(((1 << _COUNTER_BITS) // _STRETCH, _STRETCH), np.uint8)
+    for number, digits in rows.mapInArrow(_add_counts, "stretch long, levels binary").collect():
+        levels[number] = np.frombuffer(digits, np.uint8)
+    return levels.ravel()
+
+
+def _nodes(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """A digest of each set; equal sets are one node."""
+    return mix(_sums(hashes, bounds) + np.diff(bounds).astype(np.uint64)).view(np.int64)
+
+
+def _describe(docs: DataFrame, size: int, folder: str) -> DataFrame:
+    """Each document's set size and node (null for an empty set), stored in ``folder``."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, hashes, bounds in shingle_sets(batch.column("text"), size):
                 sizes = np.diff(bounds)
-                nodes = mix(_sums(hashes, bounds) + sizes.astype(np.uint64)).view(np.int64)
-                owner, signatures = block_signatures(hashes, bounds, threshold)
-                order = np.argsort(owner, kind="stable")
-                signatures, cuts = signatures[order], np.searchsorted(owner[order], np.arange(len(sizes) + 1))
-                blobs = [signatures[cuts[i] : cuts[i + 1]].tobytes() for i in range(len(sizes))]
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("id").slice(row, len(sizes)), pa.array(sizes), pa.array(nodes, mask=sizes == 0), pa.array(blobs, pa.binary())],
-                    ["id", "n_shingles", "node", "signatures"],
-                )
-
-    docs.mapInArrow(describe, f"id {docs.schema['id'].dataType.simpleString()}, n_shingles long, node long, signatures binary").write.parquet(folder)
+                columns = [batch.column("id").slice(row, len(sizes)), pa.array(sizes), pa.array(_nodes(hashes, bounds), mask=sizes == 0)]
+                yield pa.RecordBatch.from_arrays(columns, ["id", "n_shingles", "node"])
+
+    docs.mapInArrow(describe, f"id {docs.schema['id'].dataType.simpleString()}, n_shingles long, node long").write.parquet(folder)
     return docs.sparkSession.read.parquet(folder)
 
 
@@ -124,12 +184,11 @@ def _pair_key(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return mix(mix(a.view(np.uint64)) + b.view(np.uint64)).view(np.int64)
 
 
-def _signature_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(key, node) rows; nodes that share a signature within a batch send it once and are tied by keys of their own."""
-    for batch in batches:
-        blobs = batch.column("signatures").to_pylist()
-        keys = np.frombuffer(b"".join(blobs), np.int64)
-        nodes = np.repeat(batch.column("node").fill_null(0).to_numpy(), [len(b) // 8 for b in blobs])
+def _signature_rows(texts: pa.Array, size: int, threshold: tuple[int, int], levels: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """(key, node) rows; nodes that share a signature within a slice send it once and are tied by keys of their own."""
+    for _, hashes, bounds in shingle_sets(texts, size):
+        owner, signatures = block_signatures(hashes, bounds, threshold, levels)
+        keys, nodes = signatures.view(np.int64), _nodes(hashes, bounds)[owner]
         if len(keys):
             order = np.lexsort((nodes, keys))
             keys, nodes = keys[order], nodes[order]
@@ -198,9 +257,17 @@ def similar_groups(
     """
     spark = docs.sparkSession
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    described = _describe(source, shingle_words, threshold, work_folder(spark, "shingles"))
+    described = _describe(source, shingle_words, work_folder(spark, "shingles"))
     keyed = described.where(F.col("id").isNotNull() & F.col("node").isNotNull())
-    rows = keyed.select("node", "signatures").mapInArrow(_signature_rows, "key long, node long")
+
+    texts = source.where(F.col("id").isNotNull()).select("text")
+    levels = spark.sparkContext.broadcast(common_shingles(texts, shingle_words))
+
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from _signature_rows(batch.column("text"), shingle_words, threshold, levels.value)
+
+    rows = texts.mapInArrow(sign, "key long, node long")
     near = rows.repartition("key").sortWithinPartitions("key", "node").mapInArrow(_neighbours, "a long, b long")
     candidates = components(near)
     sizes = candidates.groupBy("component").agg(F.count(F.lit(1)).alias("n"))

@@ -12,8 +12,9 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-#: Bytes of text handled at once.
+#: Bytes of text, and texts, handled at once.
 SLICE_BYTES = 1 << 21
+SLICE_TEXTS = 1 << 15
 
 _ODD = 0x9E3779B97F4A7C15
 _rng = np.random.default_rng(20240229)
@@ -61,6 +62,7 @@ def text_slices(texts: pa.Array, most: int = SLICE_BYTES) -> Iterator[tuple[int,
     row = 0
     while row < len(texts):
         end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + most, "right")) - 1)
+        end = min(end, row + SLICE_TEXTS)
         yield row, data[offsets[row] : offsets[end]], offsets[row : end + 1] - offsets[row]
         row = end
 

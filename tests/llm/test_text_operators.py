@@ -10,6 +10,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from dealflow.llm import decontamination, jaccard, packing, substrings, token_counts, word_spans
@@ -140,6 +141,33 @@ def test_large_groups_are_compared_in_pieces(spark, monkeypatch):
     assert {r.doc_id: r.component_id for r in jaccard.similar_groups(docs).collect()} == plain_groups(plain_sets(texts))
 
 
+def test_many_short_texts_keep_their_own_sets():
+    texts = [f"a b{i % 7} c d" for i in range(70_000)]
+    sizes = np.concatenate([np.diff(bounds) for _, _, bounds in jaccard.shingle_sets(pa.array(texts), 3)])
+    assert sizes.tolist() == [2] * 70_000
+
+
+def test_texts_that_quote_one_passage_form_no_candidate_group():
+    pick = random.Random(5)
+    passage = [f"p{i}" for i in range(60)]
+    # Invented texts of 160 to 260 words that all quote the same 60.
+    texts = [" ".join([f"w{pick.randrange(10**6)}" for _ in range(pick.randint(100, 200))] + passage) for _ in range(400)]
+    near = texts[0].split()
+    near[5] = "other"
+    texts.append(" ".join(near))
+    slices = list(jaccard.shingle_sets(pa.array(texts), 5))
+    counts = sum(np.bincount((hashes >> np.uint64(26)).astype(np.int64), minlength=1 << 22) for _, hashes, _ in slices)
+    levels = np.ceil(np.log2(counts + 1)).astype(np.uint8)
+    ((_, hashes, bounds),) = slices
+    owner, signatures = jaccard.block_signatures(hashes, bounds, (80, 100), levels)
+    shared = {}
+    for text, signature in zip(owner.tolist(), signatures.tolist(), strict=True):
+        shared.setdefault(signature, set()).add(text)
+    groups = {frozenset(s) for s in shared.values() if len(s) > 1}
+    assert frozenset({0, 400}) in groups
+    assert max(map(len, groups)) <= 3
+
+
 def test_contamination_matches_a_scan_of_all_windows(spark, docs, texts, monkeypatch):
     long = [t for t in texts.values() if t and len(t) > 300]
     items = {10: " ".join(long[0].split()[5:30]), 9: long[30], 2: "one TWO", 3: " ".join(long[1].split()[:13]), 4: "", 5: None, 100: "De De De De", None: long[2]}
