@@ -26,7 +26,7 @@ DIMENSIONS = 48
 NEIGHBOURS = 25
 #: Similarities are raised to this power as voting weights.
 SHARPNESS = 8
-_BLOCK = 2048
+_BLOCK = 512
 
 _CLASSES = np.zeros(256, np.int64)  # lower-case letters and all beyond ASCII
 _CLASSES[0x41:0x5B] = 1

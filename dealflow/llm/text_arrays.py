@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Bytes of text, and texts, handled at once.
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 19
 SLICE_TEXTS = 1 << 15
 
 _ODD = 0x9E3779B97F4A7C15
