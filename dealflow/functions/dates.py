@@ -12,7 +12,7 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from dealflow.functions.sqltext import ident, quote, sql_of
+from dealflow.functions.sqltext import bind_sql, ident, quote, sql_of
 from dealflow.functions.text import strip_sql
 
 # Spreadsheet serial numbers count days from this date.
@@ -29,13 +29,12 @@ _ISO_LOCAL = r"^([0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0
 _FRACTION = r":[0-9]{2}\.[0-9]{5,}"
 # Signed or longer years and the year 0 are no dates.
 _NO_YEAR = r"^[+-]|[0-9]{5}|(^|[^0-9])0000([^0-9]|$)"
-_SLASH = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
+_DAY_AND_MONTH = r"^[0-9]{1,2}([/-])[0-9]{1,2}\1[0-9]{4}$"
 
-# Written forms tried, in order, after serials, ISO text and slashed
+# Written forms tried, in order, after serials, ISO text and numeric
 # month/day forms.  Month names are English and matched in any case.
 WRITTEN_DATE_FORMATS = (
     "yyyy/M/d",
-    "M-d-yyyy",
     "d MMM yyyy",
     "d-MMM-yyyy",
     "MMM d, yyyy",
@@ -57,7 +56,7 @@ def _on_date_sql(s: str, fmt: str) -> str:
 
 def date_sql(e: str, day_first: bool = False) -> str:
     """SQL parsing mixed date text ``e`` to timestamp_ntz (see :func:`parse_date_text`)."""
-    s = strip_sql(e)
+    s = "s"
     n = f"try_cast({s} AS DOUBLE)"
     serial = (
         f"CAST(date_add(DATE'{SERIAL_EPOCH}', CASE WHEN {n} > {SERIAL_MIN - 1} AND {n} < {SERIAL_MAX + 1} "
@@ -65,27 +64,24 @@ def date_sql(e: str, day_first: bool = False) -> str:
     )
     iso = f"try_cast(regexp_extract({s}, {quote(_ISO_LOCAL)}, 1) AS TIMESTAMP_NTZ)"
     first, second = ("d/M/yyyy", "M/d/yyyy") if day_first else ("M/d/yyyy", "d/M/yyyy")
-    slashed = f"coalesce({_on_date_sql(s, first)}, {_on_date_sql(s, second)})"
+    slashed = f"replace({s}, '-', '/')"
+    numeric = f"coalesce({_on_date_sql(slashed, first)}, {_on_date_sql(slashed, second)})"
     written = "coalesce(" + ", ".join(_on_date_sql(s, f) for f in WRITTEN_DATE_FORMATS) + ")"
-    return (
+    parsed = (
         f"CASE WHEN {s} RLIKE {quote(_NUMERIC)} THEN {serial} "
         f"WHEN {s} RLIKE {quote(_NO_YEAR)} AND NOT {s} RLIKE {quote(_FRACTION)} THEN NULL "
         f"WHEN {s} RLIKE {quote(_ISO)} THEN {iso} "
-        f"WHEN {s} RLIKE {quote(_SLASH)} THEN {slashed} "
+        f"WHEN {s} RLIKE {quote(_DAY_AND_MONTH)} THEN {numeric} "
         f"ELSE {written} END"
     )
-
-
-def serial_to_timestamp(number_text: str) -> Column:
-    """Spreadsheet serial (days since 1899-12-30, truncated toward zero) of a numeric-text column."""
-    return F.expr(date_sql(sql_of(number_text)))
+    return bind_sql(strip_sql(e), s, parsed)
 
 
 def parse_date_text(col: str, day_first: bool = False) -> Column:
     """Mixed date text to ``timestamp_ntz``; anything unreadable gives null.
 
     Numeric text is always a spreadsheet serial.  ISO dates keep their time
-    and drop any zone offset.  Slashed dates read month first (day first when
+    and drop any zone offset.  Numeric dates with slashes or dashes read month first (day first when
     ``day_first``), taking the other reading when the first is impossible.
     """
     return F.expr(date_sql(sql_of(col), day_first))

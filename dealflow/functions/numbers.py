@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from dealflow.functions.sqltext import quote, sql_of
+from dealflow.functions.sqltext import bind_sql, quote, sql_of
 from dealflow.functions.text import strip_sql
 
 # A plain number: optional sign, digits with optional point and fraction,
@@ -15,8 +15,7 @@ PLAIN_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 def money_sql(e: str) -> str:
     """SQL parsing text ``e`` as decimal(18,4); null when not a plain number."""
-    s = strip_sql(e)
-    return f"CAST(CASE WHEN {s} RLIKE {quote(PLAIN_NUMBER)} THEN try_cast({s} AS DECIMAL(18,4)) END AS DECIMAL(18,4))"
+    return bind_sql(strip_sql(e), "s", f"CASE WHEN s RLIKE {quote(PLAIN_NUMBER)} THEN try_cast(s AS DECIMAL(18,4)) END")
 
 
 def parse_money(col: str) -> Column:

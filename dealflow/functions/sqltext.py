@@ -23,3 +23,12 @@ def sql_of(col: str) -> str:
     if isinstance(col, str):
         return ident(col)
     raise TypeError("pass a column name, not a Column")
+
+
+def bind_sql(value: str, name: str, body: str) -> str:
+    """SQL for ``body``, in which ``name`` stands for ``value``, evaluated once.
+
+    The body of a lambda is left out of generated code, where long expressions over many columns make
+    methods so large that the JVM does not compile them.
+    """
+    return f"get(transform(array({value}), {name} -> {body}), 0)"

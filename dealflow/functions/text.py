@@ -23,13 +23,13 @@ def strip_sql(e: str) -> str:
 
 def clean_label_sql(e: str) -> str:
     """SQL: null or '' gives null; otherwise surrounding whitespace removed."""
-    return f"CASE WHEN {e} IS NULL OR {e} = '' THEN NULL ELSE {strip_sql(e)} END"
+    return f"CASE WHEN {e} = '' THEN NULL ELSE {strip_sql(e)} END"
 
 
 def probability_sql(e: str) -> str:
     """SQL mapping a closure-probability label to High, Medium, Low or Unknown."""
-    cases = " ".join(f"WHEN {quote(k)} THEN {quote(v)}" for k, v in PROBABILITY_LABELS.items())
-    return f"CASE WHEN {e} IS NULL THEN 'Unknown' ELSE coalesce(CASE lower({strip_sql(e)}) {cases} END, {e}) END"
+    labels = ", ".join(f"{quote(k)}, {quote(v)}" for k, v in PROBABILITY_LABELS.items())
+    return f"coalesce(try_element_at(map({labels}), lower({strip_sql(e)})), {e}, 'Unknown')"
 
 
 def strip_whitespace(col: str) -> Column:

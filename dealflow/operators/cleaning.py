@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dealflow.functions.cells import cell_ids, cell_value
+from dealflow.functions.cells import cell_ids, cell_value, cell_values
 from dealflow.functions.dates import date_text, days_floor, month_label, parse_date_text, quarter_label, timestamp_literal
 from dealflow.functions.numbers import parse_money
 from dealflow.functions.text import clean_label, standardize_probability_label, strip_whitespace
@@ -46,13 +46,10 @@ def extract_targets(items: DataFrame, mapping: Mapping[str, str], keep: tuple[st
     """Landed item rows narrowed to ``keep`` plus one raw text column per mapped target.
 
     Each target takes the value of the first cell whose id equals its cell id
-    (see :func:`dealflow.functions.cell_value`); nothing is trimmed or recased.
+    (see :func:`dealflow.functions.cells.cell_values`); nothing is trimmed or recased.
     """
-    with_ids = items.select(*keep, "column_values", cell_ids("column_values").alias("_cell_ids"))
-    return with_ids.select(
-        *keep,
-        *[cell_value("column_values", "_cell_ids", cell_id).alias(target) for target, cell_id in mapping.items()],
-    )
+    read = items.select(*keep, cell_values("column_values").alias("_values"), cell_ids("column_values").alias("_ids"))
+    return read.select(*keep, *[cell_value("_values", "_ids", cell_id).alias(target) for target, cell_id in mapping.items()])
 
 
 def extract_cells(

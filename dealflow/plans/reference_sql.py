@@ -46,7 +46,7 @@ def _date(s: str) -> str:
     THEN TRY_CAST(regexp_extract({s}, '^([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}([T ][0-9]{{2}}:[0-9]{{2}}(:[0-9]{{2}}(\\.[0-9]+)?)?)?)', 1) AS TIMESTAMP)
   WHEN regexp_full_match({s}, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}') THEN coalesce(try_strptime({s}, '%m/%d/%Y'), try_strptime({s}, '%d/%m/%Y'))
   WHEN regexp_full_match({s}, '[0-9]{{4}}/[0-9]{{1,2}}/[0-9]{{1,2}}') THEN try_strptime({s}, '%Y/%m/%d')
-  WHEN regexp_full_match({s}, '[0-9]{{1,2}}-[0-9]{{1,2}}-[0-9]{{4}}') THEN try_strptime({s}, '%m-%d-%Y')
+  WHEN regexp_full_match({s}, '[0-9]{{1,2}}-[0-9]{{1,2}}-[0-9]{{4}}') THEN coalesce(try_strptime({s}, '%m-%d-%Y'), try_strptime({s}, '%d-%m-%Y'))
   WHEN regexp_full_match({s}, '[0-9]{{1,2}} [A-Za-z]{{3}} [0-9]{{4}}') THEN try_strptime({s}, '%d %b %Y')
   WHEN regexp_full_match({s}, '[0-9]{{1,2}}-[A-Za-z]{{3}}-[0-9]{{4}}') THEN try_strptime({s}, '%d-%b-%Y')
   WHEN regexp_full_match({s}, '[A-Za-z]{{3}} [0-9]{{1,2}}, [0-9]{{4}}') THEN try_strptime({s}, '%b %d, %Y')

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from dealflow.functions.json_text import is_json_object_sql
 from dealflow.schemas import CELLS_TYPE
 
 SAVED_RESPONSE_SCHEMA = T.StructType(
@@ -45,22 +46,10 @@ ITEMS_BODY = T.StructType().add(
 )
 
 
-def _is_json_object(body: str) -> Column:
-    """Whether the text is one complete JSON object and nothing else.
-
-    The parser stops at the end of the first value.  Text after the object would have to close both a
-    list and an object around it to go unnoticed, which no text does.
-    """
-    return F.expr(
-        f"try_parse_json(concat('[', {body}, ']')) IS NOT NULL AND try_parse_json(concat('{{\"body\":', {body}, '}}')) IS NOT NULL"
-        f" AND json_object_keys({body}) IS NOT NULL"
-    )
-
-
 def _problem(body: str) -> Column:
     boards = F.from_json(F.col(body), "data struct<boards: array<string>>")["data"]["boards"]
     return (
-        F.when(~F.coalesce(_is_json_object(body), F.lit(False)), F.lit("corrupt"))
+        F.when(F.expr(f"{body} IS NULL OR NOT {is_json_object_sql(body)}"), F.lit("corrupt"))
         .when(F.array_contains(F.json_object_keys(F.col(body)), "errors"), F.lit("errors"))
         .when(F.coalesce(F.size(boards), F.lit(0)) < 1, F.lit("no_board"))
     )

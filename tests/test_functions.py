@@ -32,6 +32,9 @@ DATE_CASES = [
     ("mar 4, 2025", D(2025, 3, 4)),
     ("2025/3/4", D(2025, 3, 4)),
     ("3-4-2025", D(2025, 3, 4)),
+    ("25-12-2025", D(2025, 12, 25)),
+    ("12-25-2025", D(2025, 12, 25)),
+    ("3/4-2025", None),
     ("2025-02-30", None),
     ("4 Mar 25", None),
     ("nan", None),
@@ -51,9 +54,9 @@ def test_date_parsing(spark):
 
 
 def test_day_first_reading(spark):
-    df = spark.createDataFrame([("01/12/2025",), ("13/12/2025",), ("12/13/2025",)], "v string")
+    df = spark.createDataFrame([("01/12/2025",), ("13/12/2025",), ("12/13/2025",), ("03-04-2025",), ("12-25-2025",)], "v string")
     got = [r.p for r in df.select(parse_date_text("v", day_first=True).alias("p")).collect()]
-    assert got == [D(2025, 12, 1), D(2025, 12, 13), D(2025, 12, 13)]
+    assert got == [D(2025, 12, 1), D(2025, 12, 13), D(2025, 12, 13), D(2025, 4, 3), D(2025, 12, 25)]
 
 
 def test_dates_do_not_depend_on_session_zone(spark):

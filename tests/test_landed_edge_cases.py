@@ -8,7 +8,7 @@ import logging
 import pytest
 from pyspark.sql import functions as F
 
-from dealflow.functions.cells import cell_ids, cell_value
+from dealflow.functions.cells import cell_ids, cell_value, cell_values
 from dealflow.functions.dates import date_text, month_label, parse_date_text
 from dealflow.operators import landing, metrics, risk
 from dealflow.operators.cleaning import extract_cells, normalize_deals, normalize_work_orders
@@ -49,11 +49,13 @@ def test_cells_are_narrowed_before_the_shuffle(spark):
 
 
 def test_only_valid_json_gives_a_date(spark):
-    values = ['{"date":"2025-01-01"}', "{'date':'2025-01-01'}", '{"date":"2025-01-01"} junk', '{"date":null}', '{"date":"2025-01-01"']
+    good = ['{"date":"2025-01-01"}', '{"x":1,"x":2,"date":"2025-01-01"}', '{"date":"2025-01-01","it\'s":"\\"\'"}', ' {"a":{"date":3},"date":"2025-01-01"}\n']
+    bad = ["{'date':'2025-01-01'}", '{"date":"2025-01-01"} junk', '{"date":"2025-01-01"},1', '{"date":"2025-01-01"}]', '{"date":"2025-01-01"', '[{"date":"2025-01-01"}]', '{"a":{"date":3}}']
+    values = [*good, '{"date":null}', *bad]
     rows = [([("d", "text", v, "date")],) for v in values]
     df = spark.createDataFrame(rows, "cells array<struct<id:string,text:string,value:string,type:string>>")
-    got = df.withColumn("ids", cell_ids("cells")).select(cell_value("cells", "ids", "d").alias("v")).collect()
-    assert [r.v for r in got] == ["2025-01-01", "text", "text", None, "text"]
+    got = df.select(cell_ids("cells").alias("ids"), cell_values("cells").alias("values")).select(cell_value("values", "ids", "d").alias("v")).collect()
+    assert [r.v for r in got] == ["2025-01-01"] * len(good) + [None] + ["text"] * len(bad)
 
 
 @pytest.mark.parametrize(
