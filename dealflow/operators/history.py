@@ -10,10 +10,11 @@ from pyspark.sql.window import Window
 
 from dealflow.functions.dates import MICROS_PER_DAY, epoch_micros
 from dealflow.functions.numbers import parse_money
-from dealflow.operators.cleaning import extract_targets, normalize_deals
+from dealflow.operators.cleaning import deal_columns, extract_targets, normalize_deals
 from dealflow.operators.ranking import number_rows
 from dealflow.operators.versions import newest_per_key
 from dealflow.schemas import DEAL_MAPPING
+from dealflow.sources.landed import row_ord
 
 CHANGE_FIELDS = ("deal_status", "closure_probability", "deal_value", "deal_stage", "close_date")
 
@@ -184,3 +185,32 @@ def open_value_bridge(deal_items: DataFrame, mapping: Mapping[str, str] = DEAL_M
         *[F.col(c).cast("double").alias(c) for c in parts],
         F.col("closing").cast("double").alias("closing"),
     )
+
+
+def deal_periods(deal_items: DataFrame, mapping: Mapping[str, str] = DEAL_MAPPING) -> DataFrame:
+    """The cleaned deals row of every version of every active deal, from ``version_at`` until before ``replaced_at``.
+
+    ``replaced_at`` is null for the newest version.  At any moment these rows are those of :func:`deals_as_of`.
+    """
+    narrow = extract_targets(deal_items, mapping)
+    versions = newest_per_key(narrow, ["item_id", "fetched_at"], order=("page_id", "pos"))
+    following = F.lead("fetched_at").over(Window.partitionBy("item_id").orderBy("fetched_at"))
+    periods = versions.withColumn("replaced_at", following).where(F.col("state") == "active").withColumn("row_ord", row_ord())
+    typed = [e.alias(c) for c, e in deal_columns().items()]
+    return periods.select(*typed, F.col("fetched_at").alias("version_at"), "replaced_at")
+
+
+def orders_with_deal_version(work_orders: DataFrame, deal_items: DataFrame, mapping: Mapping[str, str] = DEAL_MAPPING) -> DataFrame:
+    """Every work order with the owner, stage and sector its deal had at the PO date.
+
+    The deal is the one with the order's exact code at that moment, of several that of the smallest
+    ``row_ord``; without one, the deal's columns are null.  Each pair of code and PO date is looked up once,
+    so a code with very many work orders adds no more than the days of the calendar.
+    """
+    kept = {"deal_item_id": "item_id", "deal_owner": "owner_code", "deal_stage": "deal_stage", "deal_sector": "sector", "version_at": "version_at"}
+    periods = deal_periods(deal_items, mapping).select("deal_code", "row_ord", "replaced_at", *[F.col(c).alias(name) for name, c in kept.items()])
+    moments = work_orders.select("deal_code", "po_date").where(F.col("deal_code").isNotNull() & F.col("po_date").isNotNull()).distinct()
+    held = (F.col("version_at") <= F.col("po_date")) & (F.col("replaced_at").isNull() | (F.col("po_date") < F.col("replaced_at")))
+    found = moments.join(periods, "deal_code").where(held).groupBy("deal_code", "po_date").agg(F.min_by(F.struct(*kept), "row_ord").alias("deal"))
+    own = work_orders.select("row_ord", "item_id", "deal_code", "po_date", "billed_value_excl_gst")
+    return own.join(found, ["deal_code", "po_date"], "left").select(*own.columns, *[F.col("deal")[c].alias(c) for c in kept])

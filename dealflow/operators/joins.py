@@ -9,7 +9,7 @@ the strategy from measured sizes (a broadcast only when the rollup is small).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dealflow.functions.text import strip_whitespace
@@ -102,3 +102,40 @@ def orphan_rematches(work_orders: DataFrame, deals: DataFrame) -> DataFrame:
     return orphans.join(codes, "_code").select(
         "row_ord", "item_id", "deal_code", "billed_value_excl_gst", "matching_deals", "matched_code"
     )
+
+
+def _one_deletion(code: str) -> Column:
+    """The text and every text that leaves out one of its characters; texts one edit apart share one of these."""
+    shorter = f"transform(sequence(1, char_length({code})), i -> concat(substring({code}, 1, i - 1), substring({code}, i + 1)))"
+    return F.expr(f"array_distinct(array_append({shorter}, {code}))")
+
+
+def typo_rematches(work_orders: DataFrame, deals: DataFrame) -> DataFrame:
+    """Orphan work orders whose deal code is one mistyped, missing or extra character from that of a deal.
+
+    Codes are compared without case and padding; those that match a deal so are left to
+    :func:`orphan_rematches`.  ``candidate_codes`` lists all codes one edit away, ``matching_deals`` counts
+    their deals, and ``matched_code`` is the deal's own code when there is one candidate.  Only codes that share
+    a text with one character left out are compared, so the work grows with the codes, not with their pairs.
+    """
+    folded = F.lower(strip_whitespace("deal_code"))
+    codes = (
+        deals.select(folded.alias("_deal"), "deal_code", "row_ord")
+        .where(F.col("_deal") != "")
+        .groupBy("_deal")
+        .agg(F.count(F.lit(1)).alias("_deals"), F.min_by("deal_code", "row_ord").alias("_written"))
+    )
+    orphans = orphan_work_orders(work_orders, deals).drop("reason").withColumn("_code", folded)
+    unknown = orphans.select("_code").where(F.col("_code") != "").distinct().join(codes, F.col("_code") == F.col("_deal"), "left_anti")
+    index = codes.select("_deal", "_deals", "_written", F.explode(_one_deletion("_deal")).alias("_part"))
+    near = (
+        unknown.select("_code", F.explode(_one_deletion("_code")).alias("_part"))
+        .join(index, "_part")
+        .where(F.levenshtein("_code", "_deal") == 1)
+        .groupBy("_code", "_deal")
+        .agg(F.first("_deals").alias("_deals"), F.first("_written").alias("_written"))
+        .groupBy("_code")
+        .agg(F.array_sort(F.collect_list("_deal")).alias("candidate_codes"), F.sum("_deals").alias("matching_deals"), F.first("_written").alias("_written"))
+    )
+    matched = F.when(F.size("candidate_codes") == 1, F.col("_written")).alias("matched_code")
+    return orphans.join(near, "_code").select("row_ord", "item_id", "deal_code", "billed_value_excl_gst", "candidate_codes", "matching_deals", matched)

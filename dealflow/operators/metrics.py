@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from dealflow.functions.dates import days_floor, month_label, quarter_label
+from dealflow.functions.dates import days_floor, month_label, quarter_label, timestamp_literal
 from dealflow.functions.text import strip_whitespace
 from dealflow.operators.joins import sum0
 from dealflow.operators.ranking import approximate_quantiles
@@ -533,3 +533,42 @@ def owner_pipeline_by_stage(deals: DataFrame) -> DataFrame:
         )
         .orderBy("owner", "deal_stage")
     )
+
+
+# Drill-down and survival -----------------------------------------------------
+
+
+def deal_facets(deals: DataFrame, columns: tuple[str, ...] = ("deal_stage", "sector", "owner_code")) -> DataFrame:
+    """Deal count, value and valued deals for every combination of ``columns``, from none to all of them.
+
+    A column left out of a combination is null, which means 'all'.  Deals without a value in a chosen column
+    are left out there.  The row over all deals exists even without deals.
+    """
+    chosen = [(F.grouping(c) == 0).alias(f"_by_{c}") for c in columns]
+    measures = {"deal_count": F.count(F.lit(1)), "deal_value": sum0("deal_value").cast("decimal(38,4)"), "valued_deals": F.count("deal_value")}
+    facets = deals.cube(*columns).agg(*[m.alias(n) for n, m in measures.items()], *chosen)
+    for c in columns:
+        facets = facets.where(~F.col(f"_by_{c}") | F.col(c).isNotNull())
+    # Grouping no rows gives none, so an empty one is added to the row over all deals.
+    none = deals.sparkSession.range(1).select(*[F.lit(None).cast("string").alias(c) for c in columns], *[F.lit(0).alias(m) for m in measures])
+    rows = facets.select(*columns, *measures).unionByName(none).groupBy(*columns)
+    return rows.agg(F.sum("deal_count").alias("deal_count"), F.sum("deal_value").cast("double").alias("deal_value"), F.sum("valued_deals").alias("valued_deals"))
+
+
+def close_time_survival(deals: DataFrame, as_of) -> DataFrame:
+    """Share of deals still open after each number of days at which a deal closed (Kaplan-Meier estimate).
+
+    Open deals count for as long as they have been open by ``as_of``.  Deals that are neither closed by then
+    nor open have no known length and are left out, as are negative lengths.
+    """
+    moment = timestamp_literal(as_of)
+    timed = deals.where(F.col("created_date").isNotNull()).withColumn("_as_of", moment)
+    closed = F.coalesce(F.col("close_date") <= F.col("_as_of"), F.lit(False))
+    still_open = (F.col("close_date") > F.col("_as_of")) | (F.col("close_date").isNull() & (F.lower("deal_status") == "open"))
+    end = F.when(closed, F.col("close_date")).when(still_open, F.col("_as_of"))
+    lengths = timed.select(closed.alias("_closed"), end.alias("_end"), "created_date").select("_closed", days_floor("created_date", "_end").alias("days")).where("days >= 0")
+    # From here on there is one row per number of days, which the calendar bounds.
+    per_day = lengths.groupBy("days").agg(F.count(F.lit(1)).alias("_deals"), F.count_if("_closed").alias("closed"))
+    at_risk = per_day.withColumn("at_risk", F.sum("_deals").over(Window.orderBy(F.desc("days")))).where("closed > 0")
+    left = F.product(1 - F.col("closed") / F.col("at_risk")).over(Window.orderBy("days"))
+    return at_risk.select("days", "at_risk", "closed", left.alias("still_open"))

@@ -166,6 +166,13 @@ def join_fanout(work_orders: DataFrame) -> DataFrame:
     )
 
 
+def null_warning(field: str, nulls: str, rows: str) -> Column:
+    """Text such as 'deal_value: 12.5% missing (3 records)' when more than 10% of the rows lack the field, else null."""
+    pct = F.lit(100.0) * F.col(nulls) / F.col(rows)
+    text = F.concat(F.col(field), F.lit(": "), format_percent(pct, 1), F.lit("% missing ("), F.col(nulls).cast("string"), F.lit(" records)"))
+    return F.when(pct > CRITICAL_WARN_PCT, text)
+
+
 def critical_field_nulls(df: DataFrame, fields: Sequence[str], analysis: str | None = None) -> DataFrame:
     """Nulls per field over the given rows, with a warning when more than 10% are null.
 
@@ -174,18 +181,7 @@ def critical_field_nulls(df: DataFrame, fields: Sequence[str], analysis: str | N
     """
     present = [f for f in fields if f in df.columns]
     counts = _null_counts(df, present)
-    pct = F.lit(100.0) * F.col("nulls") / F.col("_rows")
-    warning = F.when(
-        pct > CRITICAL_WARN_PCT,
-        F.concat(
-            F.col("column_name"),
-            F.lit(": "),
-            format_percent(pct, 1),
-            F.lit("% missing ("),
-            F.col("nulls").cast("string"),
-            F.lit(" records)"),
-        ),
-    )
+    warning = null_warning("column_name", "nulls", "_rows")
     head = [F.lit(analysis).alias("analysis")] if analysis is not None else []
     return counts.where(F.col("nulls") > 0).select(
         *head,

@@ -22,7 +22,7 @@ from dealflow.operators.filters import (
     filter_sector,
     filter_status,
 )
-from dealflow.plans import analyses, snapshot
+from dealflow.plans import analyses, scheduled, snapshot
 from dealflow.schemas import (
     DATE_COLUMNS,
     DEAL_MAPPING,
@@ -234,6 +234,16 @@ def orphan_rematches(spark: SparkSession, root: str) -> DataFrame:
     return joins.orphan_rematches(_work_orders(t), _deals(t))
 
 
+def typo_rematches(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return joins.typo_rematches(_work_orders(t), _deals(t))
+
+
+def orders_with_deal_version(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return history.orders_with_deal_version(_work_orders(t), t.deal_items)
+
+
 def deals_as_of(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)
     return history.deals_as_of(t.deal_items, previous_deal_fetch(t))
@@ -358,6 +368,15 @@ def monthly_deal_trend(spark: SparkSession, root: str) -> DataFrame:
     return metrics.monthly_deal_trend(_deals(_tables(spark, root)))
 
 
+def deal_facets(spark: SparkSession, root: str) -> DataFrame:
+    return metrics.deal_facets(_deals(_tables(spark, root)))
+
+
+def close_time_survival(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return metrics.close_time_survival(_deals(t), latest_fetch(t))
+
+
 def deal_value_quantiles_approx(spark: SparkSession, root: str) -> DataFrame:
     return metrics.deal_value_quantiles_approx(_deals(_tables(spark, root)))
 
@@ -472,6 +491,13 @@ def operational_metrics(spark: SparkSession, root: str) -> DataFrame:
     return analyses.operational_metrics(_tables(spark, root).deal_items)
 
 
+def scheduled_reports(spark: SparkSession, root: str) -> DataFrame:
+    """All requested reports of the folder's ``report_requests``, each with its own filters."""
+    t = _tables(spark, root)
+    requests = spark.read.parquet(landed.table_path(root, "report_requests"))
+    return scheduled.scheduled_reports(spark, requests, _deals(t), _work_orders(t), latest_fetch(t), work_folder(spark, "reports"))
+
+
 # Loads ----------------------------------------------------------------------
 
 
