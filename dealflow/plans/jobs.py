@@ -10,6 +10,8 @@ values; the operators take any value.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -76,6 +78,14 @@ def _written(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def _delivered(spark: SparkSession, results: Mapping[str, DataFrame], purpose: str) -> DataFrame:
+    """All tables of an analysis, each written under its name to one folder; returns the first as written."""
+    folder = work_folder(spark, purpose)
+    for name, df in results.items():
+        df.write.parquet(f"{folder}/{name}")
+    return spark.read.parquet(f"{folder}/{next(iter(results))}")
+
+
 def _cells(t: landed.LandedTables, columns=None) -> DataFrame:
     return cleaning.extract_cells(t.deal_items, t.order_items, columns=columns)
 
@@ -448,12 +458,13 @@ def risk_register(spark: SparkSession, root: str) -> DataFrame:
 
 def risk_summary(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)
-    return risk.risk_summary(risk.risk_rows(_deals(t), _work_orders(t), latest_fetch(t)))
+    deals = _written(spark, _deals(t), "risk-deals")
+    return risk.risk_summary(risk.risk_rows(deals, _work_orders(t), latest_fetch(t)))
 
 
 def owner_risk_exposure(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)
-    deals = _deals(t)
+    deals = _written(spark, _deals(t), "risk-deals")
     return risk.owner_risk_exposure(risk.risk_rows(deals, _work_orders(t), latest_fetch(t)), deals)
 
 
@@ -466,25 +477,33 @@ def overdue_open_deals(spark: SparkSession, root: str) -> DataFrame:
 
 
 def deal_analysis(spark: SparkSession, root: str) -> DataFrame:
-    return analyses.deal_analysis(_tables(spark, root).deal_items)["summary"]
+    """Headline of the deal funnel; breakdowns, trend, top deals and warnings are written beside it."""
+    deals = _written(spark, _deals(_tables(spark, root)), "analysis-deals")
+    return _delivered(spark, analyses.deal_analysis_of(deals), "deal-analysis")
 
 
 def revenue_analysis(spark: SparkSession, root: str) -> DataFrame:
-    return analyses.revenue_analysis(_tables(spark, root).order_items)["summary"]
+    """Billing totals; sector split, monthly trend and warnings are written beside them."""
+    work_orders = _written(spark, _work_orders(_tables(spark, root)), "analysis-orders")
+    return _delivered(spark, analyses.revenue_analysis_of(work_orders), "revenue-analysis")
 
 
 def risk_assessment(spark: SparkSession, root: str) -> DataFrame:
+    """The risk register; its severity summary is written beside it."""
     t = _tables(spark, root)
-    return analyses.risk_assessment(t.deal_items, t.order_items, latest_fetch(t))["risk_register"]
+    deals, work_orders = _written(spark, _deals(t), "analysis-deals"), _written(spark, _work_orders(t), "analysis-orders")
+    return _delivered(spark, analyses.risk_assessment_of(deals, work_orders, latest_fetch(t)), "risk-assessment")
 
 
 def sector_analysis(spark: SparkSession, root: str) -> DataFrame:
+    """Figures per sector; their totals are written beside them."""
     t = _tables(spark, root)
-    return analyses.sector_analysis(t.deal_items, t.order_items)["sector_performance"]
+    return _delivered(spark, analyses.sector_analysis_of(_deals(t), _work_orders(t)), "sector-analysis")
 
 
 def resource_utilization(spark: SparkSession, root: str) -> DataFrame:
-    return analyses.resource_utilization(_tables(spark, root).deal_items)["owner_performance"]
+    """Figures per owner; the workload summary is written beside them."""
+    return _delivered(spark, analyses.resource_utilization_of(_deals(_tables(spark, root))), "owner-analysis")
 
 
 def operational_metrics(spark: SparkSession, root: str) -> DataFrame:

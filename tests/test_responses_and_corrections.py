@@ -36,9 +36,10 @@ def test_unusable_responses_are_set_aside_with_their_problem(spark):
         "no_board": ["{}", '{"data": null}', '{"data": {"boards": []}}', '{"data": {"boards": null}}'],
     }
     rows = [(problem, text) for problem, texts in bad.items() for text in texts]
-    df = responses(spark, (1000, "deals", good), *[(i, "deals", text) for i, (_, text) in enumerate(rows)])
+    repeated = good.replace('"account_id": 1', '"account_id": 1, "account_id": 2')
+    df = responses(spark, (1000, "deals", good), (1001, "deals", repeated), *[(i, "deals", text) for i, (_, text) in enumerate(rows)])
     assert {r.response_id: r.problem for r in unusable_responses(df).collect()} == {i: p for i, (p, _) in enumerate(rows)}
-    assert [(r.response_id, r.pos, r.item_id, r.name) for r in saved_response_items(df).collect()] == [(1000, 0, "1", "DL-é")]
+    assert [(r.response_id, r.pos, r.item_id, r.name) for r in saved_response_items(df).collect()] == [(1000, 0, "1", "DL-é"), (1001, 0, "1", "DL-é")]
 
 
 def test_load_from_responses_keeps_the_latest_version_of_each_item(spark):
