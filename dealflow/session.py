@@ -36,3 +36,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_folder(spark: SparkSession, purpose: str) -> str:
     """A new folder under the shared checkpoint folder for one job run."""
     return f"{checkpoint_root(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+
+
+def kept_folder(spark: SparkSession, purpose: str) -> str:
+    """A folder that later sessions find again, for results worth keeping between runs.
+
+    A local session without ``spark.checkpoint.dir`` keeps it for as long as the session lasts.
+    """
+    root = checkpoint_root(spark)
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    return f"{(configured or root).rstrip('/')}/{purpose}"
