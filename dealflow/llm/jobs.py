@@ -26,7 +26,7 @@ from dealflow.llm import (
     warc,
     word_spans,
 )
-from dealflow.session import work_folder
+from dealflow.session import kept_folder, work_folder
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -43,8 +43,8 @@ def judge_page_urls(spark: SparkSession, root: str) -> DataFrame:
 
 
 def count_document_tokens(spark: SparkSession, root: str) -> DataFrame:
-    """Bytes and tokens of every document, and whether it exceeds 512 tokens."""
-    return token_counts.count_tokens(_table(spark, root, "documents"), _tokenizer(), work_folder(spark, "token-counts"))
+    """Bytes and tokens of every document, and whether it exceeds 512 tokens; texts counted by earlier runs are looked up."""
+    return token_counts.count_tokens(_table(spark, root, "documents"), _tokenizer(), kept_folder(spark, "token-counts"))
 
 
 def pack_document_tokens(spark: SparkSession, root: str) -> DataFrame:

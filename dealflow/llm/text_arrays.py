@@ -24,6 +24,8 @@ _powers = {0: np.ones(1, np.uint64), 1: np.ones(1, np.uint64)}
 
 WHITE_SPACE = np.zeros(256, bool)
 WHITE_SPACE[[0x20, *range(0x09, 0x0E)]] = True
+#: Longer words are hashed in pieces of this many bytes: a power sum alone maps some repetitive long words to one value.
+_PIECE = 128
 #: Bytes of words that white space separates.
 SPACED = ~WHITE_SPACE
 #: Bytes of words made of ASCII letters, digits and all other characters beyond ASCII.
@@ -50,7 +52,7 @@ def power_table(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers[0][:n], _powers[1][:n]
 
 
-def text_slices(texts: pa.Array, most: int = SLICE_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def text_slices(texts: pa.Array, most: int = SLICE_BYTES, most_texts: int = SLICE_TEXTS) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Runs of texts, or of binary values, as (first row, bytes, offsets of each one's start and the end); null is empty."""
     wide = texts.cast(pa.large_binary())
     wide = wide.fill_null(b"") if wide.null_count else wide
@@ -62,7 +64,7 @@ def text_slices(texts: pa.Array, most: int = SLICE_BYTES) -> Iterator[tuple[int,
     row = 0
     while row < len(texts):
         end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + most, "right")) - 1)
-        end = min(end, row + SLICE_TEXTS)
+        end = min(end, row + most_texts)
         yield row, data[offsets[row] : offsets[end]], offsets[row : end + 1] - offsets[row]
         row = end
 
@@ -97,7 +99,23 @@ def words_of(data: np.ndarray, offsets: np.ndarray, kind: np.ndarray, lower: boo
     np.multiply(codes[data], powers[:-1], out=values[:-1])
     edges = np.empty(2 * len(starts), np.int64)
     edges[::2], edges[1::2] = starts, ends
-    return Words(starts, ends, text, mix(np.add.reduceat(values, edges)[::2] * inverse[starts]), bounds)
+    hashes = mix(np.add.reduceat(values, edges)[::2] * inverse[starts])
+    long = np.flatnonzero(ends - starts > _PIECE)
+    if len(long):
+        hashes[long] = _piecewise(values, inverse, starts[long], ends[long])
+    return Words(starts, ends, text, hashes, bounds)
+
+
+def _piecewise(values: np.ndarray, inverse: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of long words from the scrambled hashes of their pieces and the pieces' places."""
+    count = -(-(ends - starts) // _PIECE)
+    first = np.cumsum(count) - count
+    number = np.arange(count.sum()) - np.repeat(first, count)
+    at = np.repeat(starts, count) + number * _PIECE
+    edges = np.empty(2 * len(at), np.int64)
+    edges[::2], edges[1::2] = at, np.minimum(at + _PIECE, np.repeat(ends, count))
+    pieces = mix(np.add.reduceat(values, edges)[::2] * inverse[at])
+    return mix(np.add.reduceat(mix(pieces + number.astype(np.uint64) * np.uint64(_ODD)), first))
 
 
 def gram_hashes(hashes: np.ndarray, size: int) -> np.ndarray:

@@ -6,6 +6,7 @@ documents with the same text, only look it up.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -23,7 +24,7 @@ def read_cache(docs: DataFrame, cache_path: str) -> DataFrame:
     """The cached counts, or an empty table when the cache does not exist yet."""
     spark = docs.sparkSession
     try:
-        return spark.read.schema(CACHE_SCHEMA).parquet(cache_path)
+        return spark.read.schema(CACHE_SCHEMA).option("recursiveFileLookup", "true").parquet(cache_path)
     except AnalysisException as e:
         if e.getCondition() != "PATH_NOT_FOUND":
             raise
@@ -44,6 +45,7 @@ def count_tokens(
     normalisation of a text is null to empty, since any other would change its count.  Repeated
     rows each keep their row; other columns of ``docs`` are ignored.  ``cache_path`` is a folder that
     all executors share; missing counts are encoded and appended to it before this returns.
+    Each run adds a folder of its own, so several may fill one cache at the same time.
     """
     file = TokenizerFile(tokenizer_path)
     text = F.coalesce(F.col(text_col), F.lit(""))
@@ -63,7 +65,7 @@ def count_tokens(
                 ["content_digest", "tokenizer_digest", "n_tokens"],
             )
 
-    misses.mapInArrow(encode, CACHE_SCHEMA).write.mode("append").parquet(cache_path)
+    misses.mapInArrow(encode, CACHE_SCHEMA).write.parquet(f"{cache_path.rstrip('/')}/{uuid.uuid4().hex}")
     # A text counted by two runs at once is in the cache twice, with the same count.
     known = read_cache(docs, cache_path).where(F.col("tokenizer_digest") == file.digest).groupBy("content_digest").agg(F.max("n_tokens").alias("n_tokens"))
     return attach(rows, known, "content_digest").select(

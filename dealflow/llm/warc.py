@@ -35,16 +35,20 @@ def _header(fields: list[tuple[str, str]]) -> bytes:
 
 
 def record_bytes(page_id: str | None, url: str | None, payload: bytes, digest: str, refers_to: str | None) -> bytes:
-    """One gzipped WARC record; ``refers_to`` makes it a revisit, which holds no payload of its own."""
+    """One gzipped WARC record of an HTTP response; ``refers_to`` makes it a revisit, which leaves the payload out.
+
+    The crawl keeps no status lines, so every response states 200 and the length and type of its payload.
+    """
     name = f"<{_ID}{page_id}>" if page_id is not None else f"<urn:uuid:{uuid.uuid4()}>"
-    body = payload if refers_to is None else b""
+    answer = ["HTTP/1.1 200 OK", "Content-Type: text/html; charset=utf-8", f"Content-Length: {len(payload)}", "", ""]
+    body = "\r\n".join(answer).encode() + (payload if refers_to is None else b"")
     fields = [
         ("WARC-Type", "response" if refers_to is None else "revisit"),
         ("WARC-Record-ID", name),
         ("WARC-Date", "1970-01-01T00:00:00Z"),
         ("WARC-Payload-Digest", f"sha1:{digest}"),
         ("X-Payload-Length", str(len(payload))),
-        ("Content-Type", "text/html; charset=utf-8"),
+        ("Content-Type", "application/http; msgtype=response"),
         ("Content-Length", str(len(body))),
     ]
     if url is not None:
@@ -56,10 +60,10 @@ def record_bytes(page_id: str | None, url: str | None, payload: bytes, digest: s
 
 
 def parse_record(data: bytes) -> tuple[dict[str, str], bytes]:
-    """Header fields and payload of one gzipped record."""
+    """WARC header fields and payload of one gzipped record."""
     head, _, rest = gzip.decompress(data).partition(b"\r\n\r\n")
     fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
-    return fields, rest[: int(fields["Content-Length"])]
+    return fields, rest[: int(fields["Content-Length"])].partition(b"\r\n\r\n")[2]
 
 
 def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
@@ -77,7 +81,7 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
     marked = attach(rows, first, "digest")
     ready = marked.select(
         F.col("id").cast("string").alias("id"), "url", "html", "digest",
-        F.when((F.octet_length("html") >= REVISIT_BYTES) & (F.col("first") != F.coalesce("id", F.col("first") - 1)), F.col("first").cast("string")).alias("refers_to"),
+        F.when((F.octet_length("html") >= REVISIT_BYTES) & F.col("first").isNotNull() & ~F.col("first").eqNullSafe(F.col("id")), F.col("first").cast("string")).alias("refers_to"),
     )
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -72,6 +74,22 @@ def test_archives_hold_every_page_once(spark):
     assert warc.archive_pages(pages.where("false"), work_folder(spark, "archives")).count() == 0
 
 
+def test_pages_with_text_ids(spark):
+    pages = spark.createDataFrame([("a1", "http://x/", "y" * 1200), ("b2", None, "y" * 1200), (None, "http://x/", "short")], "page_id string, url string, html string")
+    found = warc.archive_pages(pages, work_folder(spark, "archives")).collect()
+    assert sorted((str(r.page_id), r.record_type, r.refers_to) for r in found) == [("None", "response", None), ("a1", "revisit", "b2"), ("b2", "response", None)]
+
+
+def test_records_hold_an_http_response():
+    data = warc.record_bytes("7", "http://x/", b"<p>\r\n\r\n</p>", "d", None)
+    head, answer, body = gzip.decompress(data).split(b"\r\n\r\n", 2)
+    assert b"Content-Type: application/http; msgtype=response" in head
+    assert answer.startswith(b"HTTP/1.1 200 OK\r\n") and answer.endswith(b"Content-Length: 11")
+    assert f"Content-Length: {len(answer) + 4 + 11}".encode() in head
+    assert body == b"<p>\r\n\r\n</p>\r\n\r\n"
+    assert warc.parse_record(data)[1] == b"<p>\r\n\r\n</p>"
+
+
 def test_neighbouring_records_share_a_read():
     rows = [("a", 0, 10), ("a", 10, 5), ("a", 40, 5), ("a", 10**6, 5), ("b", 10**6 + 5, 5)]
     assert [len(run) for run in warc._runs(rows)] == [3, 1, 1]
@@ -159,6 +177,17 @@ def test_quality_on_held_out_documents(spark):
     assert {r.score for r in quality.score_documents(table, nothing).collect()} == {0.5}
 
 
+def test_quality_can_depend_on_wording_alone():
+    pick = random.Random(6)
+    # Invented words of one length: both kinds of text are written alike and share most of their words.
+    words = ["".join(pick.choices("abcdefghijklmnop", k=6)) for _ in range(1000)]
+    labels = np.array([pick.randrange(2) for _ in range(900)])
+    texts = [" ".join(pick.choice(words[:100] if label else words[100:200]) if pick.random() < 0.3 else pick.choice(words[200:]) for _ in range(100)) for label in labels]
+    counts = np.concatenate(list(quality.term_counts(pa.array(texts))))
+    voters = quality.Voters.fit(counts[:600], labels[:600])
+    assert ((voters.score(counts[600:]) >= 0.5) == labels[600:]).mean() > 0.9
+
+
 @pytest.mark.parametrize("task_links", [40, 250_000])
 def test_components_match_a_plain_search(spark, monkeypatch, task_links):
     monkeypatch.setattr(graph, "TASK_LINKS", task_links)

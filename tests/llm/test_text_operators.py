@@ -13,7 +13,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from dealflow.llm import decontamination, jaccard, packing, substrings, token_counts, word_spans
+from dealflow.llm import decontamination, jaccard, jobs, packing, substrings, text_arrays, token_counts, word_spans
+from dealflow.llm.text_arrays import text_slices, words_of
 from dealflow.session import work_folder
 
 SPACED = re.compile(r"[^\x20\x09-\x0D]+")
@@ -189,12 +190,22 @@ def test_contamination_matches_a_scan_of_all_windows(spark, docs, texts, monkeyp
                     found.add(str(item))
         digest = hashlib.sha256(",".join(sorted(found)).encode()).hexdigest()
         expected[i] = (len(own), len(hit), len(found), digest, bool(hit) and 20 * len(hit) >= len(own))
-    for block in (decontamination.BLOCK_BYTES, 50):
-        monkeypatch.setattr(decontamination, "BLOCK_BYTES", block)
+    # With 64 bits nearly every fingerprint passes the bitmap and only the joins decide.
+    for bits in (decontamination.BITMAP_BITS, 6):
+        monkeypatch.setattr(decontamination, "BITMAP_BITS", bits)
         rows = decontamination.find_contamination(docs, benchmark, keep=["doc_id", "n_words"]).collect()
         assert {r.doc_id: (r.n_words, r.n_hit, r.n_items, r.items_sha256, r.contaminated) for r in rows} == expected
 
 
+def test_long_repetitive_words_have_different_hashes():
+    # A Thue-Morse word and its complement: their power sums are equal from 1,024 bytes on.
+    word = b"".join(b"ab"[i.bit_count() % 2 :][:1] for i in range(4096))
+    texts = pa.array([word.decode(), word.translate(bytes.maketrans(b"ab", b"ba")).decode(), word.decode() + "a", "b " + word.decode()])
+    ((_, data, offsets),) = text_slices(texts)
+    hashes = words_of(data, offsets, text_arrays.SPACED, lower=True).hashes
+    assert hashes[0] == hashes[4] and len(set(hashes.tolist())) == 4
+
+
 def test_token_counts_match_the_library_and_fill_the_cache(spark, docs, texts, tokenizer):
     from tokenizers import Tokenizer
 
@@ -213,6 +224,16 @@ def test_token_counts_match_the_library_and_fill_the_cache(spark, docs, texts, t
     assert token_counts.read_cache(docs, cache).count() == stored
 
 
+def test_a_second_run_encodes_no_text_again(spark, sf0001, tokenizer, monkeypatch):
+    first = sorted(jobs.count_document_tokens(spark, sf0001).collect())
+
+    def refuse(*_):
+        raise AssertionError("a cached text was encoded")
+
+    monkeypatch.setattr(token_counts.TokenizerFile, "encoder", lambda self: refuse)
+    assert sorted(jobs.count_document_tokens(spark, sf0001).collect()) == first
+
+
 def test_encoder_gives_the_ids_of_the_tokenizers_library(tokenizer):
     from tokenizers import Tokenizer
 
