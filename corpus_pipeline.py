@@ -6,11 +6,12 @@ tables.  All but the last return documents with their usual columns.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealflow.llm import decontamination, jaccard, quality, substrings
 from dealflow.llm.jobs import pack_texts
+from dealflow.llm.skew import attach
 from dealflow.session import work_folder
 
 
@@ -25,21 +26,38 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near copies, that with the smallest id; documents without an id stay.
+    """Of each group of near copies, the row with the smallest id; documents without words stay.
 
     Near copies share four fifths or more of their five-word shingles, so a copy with a passage added or cut counts, too.
+    Rows are told apart by a number of their own, since ids can be missing or repeat.
     """
-    groups = jaccard.similar_groups(docs, shingle_words=5, threshold=(80, 100))
-    spare = groups.where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(spare, "doc_id", "left_anti").select(docs.columns)
+    folder = work_folder(spark, "numbered")
+    docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")).write.parquet(folder)
+    numbered = spark.read.parquet(folder)
+    texts = numbered.select("row", F.col("doc.text").alias("text"))
+    groups = jaccard.similar_groups(texts, id_col="row", shingle_words=5, threshold=(80, 100))
+    members = groups.select("row", F.col("component_id").cast("string").alias("group")).join(numbered.select("row", F.col("doc.doc_id").alias("id")), "row")
+    first = members.groupBy("group").agg(F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "row"))["row"].alias("first"))
+    spare = attach(members, first, "group").where("row != first").select("row")
+    return numbered.join(spare, "row", "left_anti").select("doc.*")
+
+
+def _whole_characters(kept: Column) -> Column:
+    """Bytes as text without those of characters that a cut has split; replacement characters of the text itself stay."""
+    mark, replaced = "\ufffe", "\ufffd"
+
+    def swap(text: Column, old: str, new: str) -> Column:
+        return F.replace(text, F.lit(old), F.lit(new))
+
+    escaped = swap(swap(kept.cast("string"), mark, f"{mark}a"), replaced, f"{mark}b")
+    whole = swap(F.make_valid_utf8(escaped), replaced, "")
+    return swap(swap(whole, f"{mark}b", replaced), f"{mark}a", mark)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the strings that occur earlier; those of which nothing is left go."""
     cut = substrings.remove_repeated(docs, work_folder(spark, "substrings"), keep=docs.columns)
-    # A cut can fall inside a character; its remaining bytes go, too.
-    text = F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "�", "")
-    cut = cut.withColumn("text", F.when(F.col("n_removed") > 0, text).otherwise(F.col("text")))
+    cut = cut.withColumn("text", F.when(F.col("n_removed") > 0, _whole_characters(F.col("kept"))).otherwise(F.col("text")))
     cut = cut.where((F.col("n_removed") == 0) | (F.trim("text") != ""))
     return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
