@@ -4,13 +4,12 @@ A pass writes down on which side of random planes each vector lies and sorts the
 string.  Similar vectors share a long beginning and come to stand close together, so each vector is
 compared with a bounded number of followers.  Pairs found in any pass are united to groups.
 
-Larger tables take more passes, so that a lone pair is found as surely as in a small one.  Links are
+Larger and more crowded tables take more passes: trial pairs show how many bring lone pairs together.  Links are
 then counted by comparing all vectors of a group with each other, in pieces on several tasks.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -22,9 +21,15 @@ from dealflow.llm.graph import components
 from dealflow.llm.skew import attach
 from dealflow.session import checkpoint_root
 
-#: Share of the pairs just at the threshold that the passes bring together, for vectors spread evenly over all directions.
+#: Share of trial pairs just at the threshold that the passes bring together.
 RECALL = 0.99
 LEAST_PASSES = 20
+#: The search for the number of passes ends here, whatever the share.
+MOST_PASSES = 480
+#: Vectors looked at to choose trial pairs, and the number of pairs.
+SAMPLE = 4000
+PROBES = 400
+_TRIAL = 32
 #: Followers each vector is compared with in a pass.
 WINDOW = 256
 #: A group is cut into pieces of this many vectors, or into ``FEW_PIECES`` larger ones, but never of more than ``MOST_ROWS``.
@@ -46,15 +51,61 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def passes_for(count: int, threshold: float) -> int:
-    """Passes after which a pair at the threshold has met with a chance of ``RECALL`` among ``count`` vectors.
+def _codes(vectors: np.ndarray, step: int) -> np.ndarray:
+    """The sides of a pass's random planes on which vectors lie, as numbers."""
+    size = vectors.shape[1]
+    planes = np.random.default_rng((size, step)).standard_normal((size, _BITS))
+    return (vectors @ planes > 0) @ (1 << np.arange(_BITS - 1, -1, -1, dtype=np.int64))
 
-    About ``WINDOW`` vectors share their first log2(count / WINDOW) bits.  Two vectors meet if they agree
-    on these, and they agree on a bit unless its plane falls into the angle between them.
+
+def _partners(vectors: np.ndarray, threshold: float) -> np.ndarray:
+    """For each unit vector another one at exactly the threshold, in a random direction."""
+    noise = np.random.default_rng(1).standard_normal(vectors.shape)
+    noise -= (noise * vectors).sum(1, keepdims=True) * vectors
+    return threshold * vectors + np.sqrt(1 - threshold**2) * noise / np.maximum(np.linalg.norm(noise, axis=1, keepdims=True), 1e-12)
+
+
+def passes_needed(vectors: DataFrame, count: int, threshold: float) -> int:
+    """Passes after which ``RECALL`` of the lone pairs at the threshold have met among these ``count`` vectors.
+
+    A sample of vectors gets invented partners at exactly the threshold.  The table's vectors that would
+    stand between the two are counted in every pass, so crowded tables take more passes than
+    spread ones.  Sampled vectors with more than ``WINDOW`` links of their own are left out: their group
+    has many members that a partner can meet.  Vectors of the most frequent length decide.
     """
-    bits = math.log2(max(count / WINDOW, 1))
-    meet = (1 - math.acos(max(-1.0, min(threshold, 1.0))) / math.pi) ** bits
-    return LEAST_PASSES if meet >= RECALL else max(LEAST_PASSES, math.ceil(math.log(1 - RECALL) / math.log1p(-meet)))
+    found = vectors.select("node", "embedding").orderBy("node").limit(SAMPLE).toArrow()
+    lists = _vectors(found["embedding"].combine_chunks()) if count > WINDOW else []
+    if not lists:
+        return LEAST_PASSES
+    size = int(np.bincount([len(v) for v in lists]).argmax())
+    sample = _unit(np.stack([v for v in lists if len(v) == size]))
+    links = ((sample @ sample.T >= threshold).sum(1) - 1) * count / len(lists)
+    probes = sample[links <= WINDOW][:PROBES]
+    partners, met = _partners(probes, threshold), np.zeros(len(probes), bool)
+    if not len(probes):
+        return LEAST_PASSES
+    for first in range(0, MOST_PASSES, _TRIAL):
+        steps = range(first, min(first + _TRIAL, MOST_PASSES))
+        ends = np.sort([[_codes(probes, step), _codes(partners, step)] for step in steps], axis=1)
+
+        def count_between(batches: Iterator[pa.RecordBatch], steps: range = steps, ends: np.ndarray = ends) -> Iterator[pa.RecordBatch]:
+            total = np.zeros((len(steps), ends.shape[2]), np.int64)
+            for batch in batches:
+                own = [v for v in _vectors(batch.column("embedding")) if len(v) == size]
+                for at, step in enumerate(steps if own else ()):
+                    codes = np.sort(_codes(np.stack(own), step))
+                    low, high = ends[at]
+                    total[at] += np.maximum(np.searchsorted(codes, high, "left") - np.searchsorted(codes, low, "right"), 0)
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(total.size)), pa.array(total.ravel())], ["at", "n"])
+
+        counts = vectors.select("embedding").mapInArrow(count_between, "at long, n long").groupBy("at").agg(F.sum("n").alias("n")).toArrow()
+        between = np.zeros((len(steps), len(probes)), np.int64)
+        between.flat[counts["at"].to_numpy()] = counts["n"].to_numpy()
+        for step, near in zip(steps, between < WINDOW, strict=True):
+            met |= near
+            if met.mean() >= RECALL:
+                return max(LEAST_PASSES, step + 1)
+    return MOST_PASSES
 
 
 def _project(passes: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -68,10 +119,8 @@ def _project(passes: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Re
                 stacked = np.stack([vectors[i] for i in rows])
                 part = batch.take(pa.array(rows))
                 for step in range(passes):
-                    planes = np.random.default_rng((size, step)).standard_normal((size, _BITS))
-                    codes = (stacked @ planes > 0) @ (1 << np.arange(_BITS - 1, -1, -1, dtype=np.int64))
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array([step] * len(rows), pa.int32()), pa.array([size] * len(rows), pa.int32()), pa.array(codes), part.column("node"), part.column("embedding")],
+                        [pa.array([step] * len(rows), pa.int32()), pa.array([size] * len(rows), pa.int32()), pa.array(_codes(stacked, step)), part.column("node"), part.column("embedding")],
                         ["step", "size", "code", "node", "embedding"],
                     )
 
@@ -187,7 +236,8 @@ def link_embeddings(vectors: DataFrame, id_col: str = "vec_id", vector_col: str
     with a null id has no component of its own.  Other columns are ignored.
 
     No pair below the threshold is linked.  A pair above it is missed when no pass brings it
-    within the window and no other links connect it; ``RECALL`` states how many lone pairs are found.
+    within the window and no other links connect it; ``RECALL`` states how many lone pairs are found
+    unless the table is so crowded that ``MOST_PASSES`` do not reach it.
     Within a component every pair is compared, so the work grows with the square of its size.
     """
     value = F.col(vector_col).cast("array<double>")
@@ -199,7 +249,7 @@ def link_embeddings(vectors: DataFrame, id_col: str = "vec_id", vector_col: str
     distinct = known.groupBy("node").agg(F.first("embedding").alias("embedding"))
     copies = known.groupBy("node").agg(F.count(F.lit(1)).alias("copies"), F.min("id").alias("first"))
     kind, count = rows.schema["embedding"].dataType.simpleString(), copies.count()
-    projected = distinct.mapInArrow(_project(passes_for(count, threshold)), f"step int, size int, code long, node long, embedding {kind}")
+    projected = distinct.mapInArrow(_project(passes_needed(distinct, count, threshold)), f"step int, size int, code long, node long, embedding {kind}")
     groups = components(tie_neighbours(projected, threshold))
 
     sizes = groups.groupBy("component").agg(F.count(F.lit(1)).alias("n"))

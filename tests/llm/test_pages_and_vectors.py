@@ -141,11 +141,19 @@ def test_neighbours_in_different_partitions_are_tied(spark):
     assert len(found) == 3000 and {r.component for r in found} == {0}
 
 
-def test_larger_tables_take_more_passes():
-    assert embeddings.passes_for(0, 0.9) == embeddings.passes_for(2000, 0.9) == embeddings.passes_for(10**9, 1.0) == 20
-    # In a simulation with a million vectors, 20 passes brought 97% of the lone pairs together, and 27 passes 99%.
-    assert 20 < embeddings.passes_for(10**6, 0.9) < 40
-    assert embeddings.passes_for(10**8, 0.9) > 70
+def test_lone_pairs_are_found_among_crowded_vectors(spark, monkeypatch):
+    rng = np.random.default_rng(8)
+    # Invented vectors with a mean cosine of 0.7, and 300 partners at cosines of 0.90 to 0.92.
+    crowd = np.sqrt(0.3 / 64) * rng.standard_normal((12_000, 64)) + np.sqrt(0.7 / 64)
+    crowd /= np.linalg.norm(crowd, axis=1, keepdims=True)
+    partners = np.concatenate([embeddings._partners(crowd[i : i + 1], 0.9001 + i / 15_000) for i in range(300)])
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(np.concatenate([crowd, partners]))], "vec_id long, embedding array<double>").repartition(8)
+    spread = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(rng.standard_normal((12_000, 64)))], "node long, embedding array<double>")
+    with monkeypatch.context() as patch:
+        patch.setattr(embeddings, "LEAST_PASSES", 1)
+        assert embeddings.passes_needed(spread, 12_000, 0.9) < embeddings.passes_needed(table.withColumnRenamed("vec_id", "node"), 12_300, 0.9)
+    found = {r.vec_id: r.component_id for r in embeddings.link_embeddings(table).collect()}
+    assert sum(found[12_000 + i] == found[i] for i in range(300)) >= 285
 
 
 def test_odd_embeddings(spark):
