@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from dealflow.llm.skew import attach
-from dealflow.llm.text_arrays import ALPHANUMERIC, Words, gram_hashes, sliding, text_slices, words_of
+from dealflow.llm.text_arrays import ALPHANUMERIC, Words, gram_hashes, limit_batches, sliding, text_slices, words_of
 from dealflow.session import work_folder
 
 WINDOW_WORDS = 13
@@ -154,6 +154,7 @@ def find_contamination(
     in twenty is.  Null texts have no words; items with a null id or text are ignored, and items that
     share an id count once.  The new columns replace kept ones of the same name.
     """
+    limit_batches(docs.sparkSession)
     new = ("n_words", "n_hit", "n_items", "items_sha256", "contaminated")
     digest = F.sha2(F.coalesce(F.col(text_col), F.lit("")), 256).alias("digest")
     items = benchmark.where(F.col(item_id_col).isNotNull() & F.col(item_text_col).isNotNull()).select(

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from dealflow.llm.graph import DisjointSets, components
 from dealflow.llm.skew import attach
-from dealflow.llm.text_arrays import SPACED, gram_hashes, mix, text_slices, words_of
+from dealflow.llm.text_arrays import SPACED, gram_hashes, limit_batches, mix, text_slices, words_of
 from dealflow.session import work_folder
 
 #: A group is cut into pieces of this many rows, or into ``FEW_PIECES`` larger ones, but never of more than ``MOST_ROWS``.
@@ -256,6 +256,7 @@ def similar_groups(
     differ from each other.
     """
     spark = docs.sparkSession
+    limit_batches(spark)
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     described = _describe(source, shingle_words, work_folder(spark, "shingles"))
     keyed = described.where(F.col("id").isNotNull() & F.col("node").isNotNull())

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
-from dealflow.llm.text_arrays import SPACED, mix, text_slices, words_of
+from dealflow.llm.text_arrays import SPACED, limit_batches, mix, text_slices, words_of
 
 #: Most labelled documents that the classifier learns from.
 LABELLED_SAMPLE = 4000
@@ -142,6 +142,7 @@ def score_documents(docs: DataFrame, voters: Voters, keep: Sequence[str] = ("doc
     Only the text counts, all of it.  A null or empty text, like any text without terms, gets the
     labelled documents' mean.  The new columns replace kept ones of the same name.
     """
+    limit_batches(docs.sparkSession)
     kept = [c for c in keep if c not in ("score", "predicted")]
     rows = docs.select(F.struct(*kept).alias("row"), *([] if text_col in kept else [F.col(text_col).alias("text")]))
     sent = docs.sparkSession.sparkContext.broadcast(voters)

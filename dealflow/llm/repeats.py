@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dealflow.llm.text_arrays import mix, power_table, sliding, text_slices
+from dealflow.llm.text_arrays import limit_batches, mix, power_table, sliding, text_slices
 
 
 _PLACE = np.uint64((1 << 30) - 1)
@@ -221,6 +221,7 @@ def repeated_windows(docs: DataFrame, windows: Windows, folder: str) -> DataFram
     stored in ``folder``.  Rounds after the first work on the undecided regions alone.
     """
     spark = docs.sparkSession
+    limit_batches(spark)
     regions = docs.select("doc", "tag", F.lit(0).cast("long").alias("start"), F.col("text").alias("body"))
     repeated = []
     for step, gram in enumerate(windows.grams):

@@ -11,11 +11,16 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
 
 #: Bytes of text, and texts, handled at once.
 SLICE_BYTES = 1 << 19
 SLICE_TEXTS = 1 << 15
 
+#: Bytes of rows that travel to Python at once, unless the session sets its own bound.
+BATCH_BYTES = 8 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 _ODD = 0x9E3779B97F4A7C15
 _rng = np.random.default_rng(20240229)
 BYTE_CODES = _rng.integers(1, 2**63, (2, 256), dtype=np.uint64) | np.uint64(1)
@@ -35,6 +40,15 @@ _LOWER = np.arange(256)
 _LOWER[0x41:0x5B] += 32
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Bound the batches of texts that this session sends to Python from now on.
+
+    Spark's own bound lets 10,000 long texts travel together, which an executor holds several times over.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+
+
 def mix(h: np.ndarray) -> np.ndarray:
     """A one-to-one scrambling of 64-bit values, so that each bit depends on all others."""
     h = (h ^ (h >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)

@@ -197,6 +197,29 @@ def test_contamination_matches_a_scan_of_all_windows(spark, docs, texts, monkeyp
         assert {r.doc_id: (r.n_words, r.n_hit, r.n_items, r.items_sha256, r.contaminated) for r in rows} == expected
 
 
+def test_long_texts_travel_in_small_batches(spark):
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(setting, None)
+    texts = spark.range(0, 3000, 1, 1).selectExpr("repeat('long text ', 1000) as text")
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.nbytes])], ["size"])
+
+    try:
+        spark.conf.unset(setting)
+        text_arrays.limit_batches(spark)
+        found = [r.size for r in texts.mapInArrow(sizes, "size long").collect()]
+        assert sum(found) > 3000 * 10_000 and max(found) < 1.1 * text_arrays.BATCH_BYTES
+        spark.conf.set(setting, "1m")
+        text_arrays.limit_batches(spark)
+        assert spark.conf.get(setting) == "1m"
+    finally:
+        spark.conf.unset(setting)
+        if before is not None:
+            spark.conf.set(setting, before)
+
+
 def test_long_repetitive_words_have_different_hashes():
     # A Thue-Morse word and its complement: their power sums are equal from 1,024 bytes on.
     word = b"".join(b"ab"[i.bit_count() % 2 :][:1] for i in range(4096))
