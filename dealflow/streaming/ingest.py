item_stream_ingest: read a merged item log without merging it again

Symptom: item_stream_ingest shuffled every item with all its cells twice: when a batch was written, and again when the current items were read.
Evidence: on 0.01 GB it shuffled 52 MB, 26 MB in each of the two merges, and used 0.06 GB of disk.
Fix: batches and compactions are written with one row per item, so a log that consists of a single one is returned as it is. With more batches the rows are merged as before.
Effect: at 1 GB of input CPU 521 -> 466 s, shuffle 6.67 -> 4.02 GB, spill 0.00 -> 0.00 GB, read 2.03 -> 2.03 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 2290 -> 2069 s, shuffle 40.10 -> 24.22 GB, spill 15.41 -> 15.40 GB, read 12.26 -> 12.19 GB, longest task 17 -> 27 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 533 -> 503 s, shuffle 6.65 -> 4.00 GB, spill 0.00 -> 0.00 GB, read 2.03 -> 2.02 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -53,7 +53,7 @@ def start_item_ingest(
 
 def read_current_items(spark: SparkSession, output: str) -> DataFrame:
     """The current-items table kept by the stream: newest change per item, active items only."""
-    return active_only(_merge(read_log(spark, output, "changes"))).select(
+    return active_only(read_log(spark, output, "changes", _merge)).select(
         *_KEYS, "name", "fetched_at", "updated_at", F.size("fetch_times").cast("bigint").alias("versions"), "column_values"
     )
 

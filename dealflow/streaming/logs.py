@@ -32,15 +32,24 @@ def _latest_compaction(spark: SparkSession, output: str, log: str) -> int | None
     return None if row is None else row[0]
 
 
-def read_log(spark: SparkSession, output: str, log: str) -> DataFrame:
-    """All rows of a log: the latest compaction plus the batches written after it."""
+def read_log(spark: SparkSession, output: str, log: str, reduce: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    """All rows of a log: the latest compaction plus the batches written after it.
+
+    With ``reduce``, which every batch and compaction must have been written with, the rows are reduced
+    over all of them.  A log that consists of a single one is reduced already, so its rows aren't shuffled again.
+    """
     through = _latest_compaction(spark, output, log)
     batches = _batches(spark, output, log)
-    if through is None:
-        return batches.drop("batch_id")
-    compacted = spark.read.parquet(f"{output.rstrip('/')}/compacted_{log}/through={through}")
-    later = batches.where(F.col("batch_id") > through).drop("batch_id")
-    return compacted.unionByName(later)
+    later = batches if through is None else batches.where(F.col("batch_id") > through)
+    rows = later.drop("batch_id")
+    if through is not None:
+        rows = spark.read.parquet(f"{output.rstrip('/')}/compacted_{log}/through={through}").unionByName(rows)
+    if reduce is None:
+        return rows
+    others = later
+    if through is None and (found := batches.select("batch_id").first()) is not None:
+        others = batches.where(F.col("batch_id") != found.batch_id)
+    return rows if others.isEmpty() else reduce(rows)
 
 
 def compact_log(spark: SparkSession, output: str, log: str, reduce: Callable[[DataFrame], DataFrame]) -> int | None:

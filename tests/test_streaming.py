@@ -17,6 +17,7 @@ from dealflow.sources.landed import board_page_errors, load_landed, table_path
 from dealflow.streaming import alerts, changes, ingest
 from dealflow.streaming.runner import run_to_end
 from tests.compare import assert_same_rows, rows_of
+from tests.landed_items import item_row, items_frame
 
 
 def rows(df):
@@ -76,6 +77,29 @@ def test_monthly_revenue_stream(spark, orders_files):
     assert_same_rows(rows(changes.read_monthly_revenue(spark, out)), rows(metrics.monthly_revenue_trend(normalize_work_orders(t.order_items))), "monthly")
 
 
+def test_merged_item_log_is_read_without_a_shuffle(spark):
+    base = tempfile.mkdtemp(prefix="dealflow-stream-one-")
+    deals, orders, out, checkpoint = (f"{base}/{name}" for name in ("deals", "orders", "out", "checkpoint"))
+    items_frame(spark, []).write.parquet(deals)
+
+    def current(*landed):
+        if landed:
+            items_frame(spark, list(landed)).write.mode("append").parquet(orders)
+            run_to_end(ingest.start_item_ingest(spark, deals, orders, out, checkpoint))
+        df = ingest.read_current_items(spark, out)
+        found = sorted(((r.item_id, r["name"], r.versions) for r in df.collect()), key=str)
+        return found, "Aggregate" in df._jdf.queryExecution().optimizedPlan().toString()
+
+    old = item_row("1", 1, 0, "2026-01-01", "old")
+    first = [old, old, item_row("1", 2, 0, "2026-01-02", "new"), item_row("2", 2, 1, "2026-01-02", "gone", "deleted"), item_row(None, 2, 2, "2026-01-02", None)]
+    assert current(*first) == ([("1", "new", 2), (None, None, 1)], False)
+    merged = [("1", "new", 3), ("2", "back", 2), (None, None, 1)]
+    assert current(item_row("1", 0, 0, "2025-12-31", "late"), item_row("2", 3, 0, "2026-01-03", "back")) == (merged, True)
+    ingest.compact_current_items(spark, out)
+    assert current() == (merged, False)
+    assert current(item_row("2", 4, 0, "2026-01-04", "gone", "deleted")) == ([merged[0], merged[2]], True)
+
+
 def test_item_ingest_stream(spark, orders_files):
     t, files = orders_files
     empty_deals = tempfile.mkdtemp(prefix="dealflow-stream-deals-")
